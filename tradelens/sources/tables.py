@@ -8,3 +8,26 @@ import os
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` inside ``tables_dir`` (``<dir>/<name>.parquet``)."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def work_folder(spark, job: str) -> str:
+    """A new folder for the working tables of one run of ``job``.
+
+    It lies in the shared folder the session names for checkpoints
+    (``spark.checkpoint.dir`` / ``setCheckpointDir``), or else in the session's
+    warehouse folder, under ``tradelens-work/<job>/<run id>``.
+    """
+    import uuid
+
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/tradelens-work/{job}/{uuid.uuid4().hex}"
