@@ -91,11 +91,18 @@ def _two_decimals_udf(values: pd.Series) -> pd.Series:
     return _format_series(values, two_decimals_text)
 
 
+def _nullable(udf, c: Column | str) -> Column:
+    # Arrow hands nulls of a double column to pandas as NaN, so nulls are
+    # kept apart on the JVM side.
+    value = F.col(c) if isinstance(c, str) else c
+    return F.when(value.isNotNull(), udf(value))
+
+
 def double_text(c: Column | str) -> Column:
-    """Report text of a mean (see module docstring)."""
-    return _double_text_udf(F.col(c) if isinstance(c, str) else c)
+    """Report text of a mean (see module docstring); null stays null."""
+    return _nullable(_double_text_udf, c)
 
 
 def cents_text(c: Column | str) -> Column:
-    """Report text of a range bound: two decimals, rounded half up."""
-    return _two_decimals_udf(F.col(c) if isinstance(c, str) else c)
+    """Report text of a range bound: two decimals, rounded half up; null stays null."""
+    return _nullable(_two_decimals_udf, c)

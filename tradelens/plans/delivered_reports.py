@@ -242,9 +242,16 @@ def report_files_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_text_lines(all_reports_one_scan(spark, tables_dir))
 
 
-def write_reports(all_reports: DataFrame, output_dir: str, names=REPORT_NAMES) -> dict[str, str]:
+def write_reports(
+    all_reports: DataFrame,
+    output_dir: str,
+    names=REPORT_NAMES,
+    folder_names: dict[str, str] | None = None,
+) -> dict[str, str]:
     """Write each report to ``output_dir/<report name>``; refuses existing folders.
 
+    ``folder_names`` renames a report's folder.
+
     ``all_reports`` is aggregated, so it is cached once and each report is a
     small write over the cached rows; the input is read a single time.
     """
@@ -254,7 +261,7 @@ def write_reports(all_reports: DataFrame, output_dir: str, names=REPORT_NAMES) -
     try:
         paths = {}
         for name in names:
-            path = os.path.join(output_dir, name)
+            path = os.path.join(output_dir, (folder_names or {}).get(name, name))
             lines = texts.where(F.col("report") == name).select("seq", "line")
             write_report(lines, path, ["seq"])
             paths[name] = path
