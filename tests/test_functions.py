@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tradelens.functions.formatting import cents_text, double_text, shortest_double_text, two_decimals_text
 from tradelens.functions.numbers import parse_number

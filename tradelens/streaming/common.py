@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tradelens.sources.lines import FIELDS
@@ -60,11 +59,31 @@ def publish_complete_result(output_dir: str):
     return publish
 
 
+def published_batches(spark: SparkSession, output_dir: str) -> list[int]:
+    """Batch ids with a committed result under ``output_dir`` (folder listing only)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(output_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    batches = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                batches.append(int(name.split("=", 1)[1]))
+    return sorted(batches)
+
+
 def latest_published(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The most recently published full result under ``output_dir``."""
-    published = spark.read.parquet(output_dir)
-    last = published.agg(F.max("batch").alias("_last"))
-    return published.join(last, published["batch"] == last["_last"]).drop("batch", "_last")
+    """The most recently published full result under ``output_dir``.
+
+    Only the newest committed batch folder is read.
+    """
+    batches = published_batches(spark, output_dir)
+    if not batches:
+        raise FileNotFoundError(f"no published result under {output_dir}")
+    return spark.read.parquet(os.path.join(output_dir, f"batch={batches[-1]}"))
 
 
 def run_until_caught_up(writer, checkpoint_dir: str, timeout_seconds: int | None = None) -> None:
