@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from tests.conftest import tables
 from tradelens.operators.versions import current_version
 from tradelens.sources.records import ALL_COLUMNS, read_trade_records
@@ -18,15 +20,16 @@ def _expected(records):
     return {k: (latest[k], versions[k]) for k in latest}
 
 
-def test_stop_resume_and_reapply(spark, scratch_dir):
+@pytest.mark.parametrize("compact_every", [1, 2, 16])
+def test_stop_resume_and_reapply(spark, scratch_dir, compact_every):
     records = read_trade_records(spark, tables("odd"))
     table = os.path.join(scratch_dir, "current")
-    assert merge_batches(spark, records, table, max_batches=1) == 1
+    assert merge_batches(spark, records, table, max_batches=1, compact_every=compact_every) == 1
     first = current_table(spark, table)
     assert first.count() == records.where(f"batch_id = {first.first().batch_id}").select("record_id").distinct().count()
-    applied = merge_batches(spark, records, table)
+    applied = merge_batches(spark, records, table, compact_every=compact_every)
     assert applied == records.select("batch_id").distinct().count() - 1
-    assert merge_batches(spark, records, table) == 0
+    assert merge_batches(spark, records, table, compact_every=compact_every) == 0
     got = {r.record_id: (r.batch_id, r.n_versions) for r in merged_records(spark, table).collect()}
     assert got == _expected(records)
     # Applying an already applied batch again changes nothing.

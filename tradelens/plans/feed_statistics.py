@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.numbers import parse_number
 from tradelens.functions.text import folded
 from tradelens.operators.cleaning import non_blank
+from tradelens.operators.lineage import cut_lineage
 from tradelens.operators.statistics import exact_median_by, iterative_trimmed_mean_by
 from tradelens.sources.records import read_trade_records, trimmed_record_fields
 
@@ -81,9 +82,13 @@ def price_outlier_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose price is more than 5 median absolute deviations from the
     median of its (category, year)."""
     keys = ["category", "year"]
-    rows = _finite_prices(
-        spark, tables_dir, ("category", "year"), keep=("record_id", "batch_id")
-    ).where(non_blank("category", "year"))
+    # The cleaned projection is read by both median passes and the final
+    # join; it is materialized once instead of re-scanning the feed.
+    rows = cut_lineage(
+        _finite_prices(spark, tables_dir, ("category", "year"), keep=("record_id", "batch_id")).where(
+            non_blank("category", "year")
+        )
+    )
     med = exact_median_by(rows, keys, "price", alias="med")
     deviations = rows.join(med, keys).select(
         *keys, F.abs(F.col("price") - F.col("med")).alias("dev")

@@ -1,16 +1,21 @@
 """Batch-by-batch upsert of the feed into a current table keyed by record.
 
 Load batches are applied in the order of their first load time (ties by
-batch_id). Applying a batch joins it with the current table on record_id:
-a record's row is replaced when the batch holds a later version (greater
-loaded_at, then greater batch_id) and inserted when new, and the set of batch
-ids seen per record is kept, so applying the same batch again changes
-nothing.
-
-Each applied batch writes a new snapshot ``<table>/snapshot=<step>`` and then
-a ledger entry ``<table>/_ledger/step=<step>`` naming the batch. A run reads
-the ledger, continues with the first batch not yet applied, and a step
-interrupted before its ledger entry is simply written again.
+batch_id). The current table is log-structured so that applying a batch
+costs the batch's own size, not a rewrite of the table:
+
+* ``<table>/log/batch=<id>`` holds one row per record of an applied batch;
+* ``<table>/base=<step>`` is a compacted current table as of ledger step
+  ``step``, written every ``compact_every`` batches;
+* ``<table>/_ledger/step=<n>`` names the batch applied at step ``n``.
+
+The current table is the base folded with the batches applied after it: per
+record_id the row with the greatest (loaded_at, batch_id) wins -- a later
+version replaces the row, a new record is inserted -- and the set of batch
+ids seen per record is kept. Folding is idempotent, so a batch applied twice
+changes nothing; a step interrupted before its ledger entry rewrites its own
+log folder on the next run, which then continues with the first batch the
+ledger does not name.
 """
 
 from __future__ import annotations
@@ -19,22 +24,28 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from tradelens.sources.records import ALL_COLUMNS
 from tradelens.sources.tables import path_exists
 
-
-def _snapshot(table_dir: str, step: int) -> str:
-    return os.path.join(table_dir, f"snapshot={step}")
+COMPACT_EVERY = 16
 
 
 def _ledger_dir(table_dir: str) -> str:
     return os.path.join(table_dir, "_ledger")
 
 
+def _log_dir(table_dir: str, batch_id: int | None = None) -> str:
+    log = os.path.join(table_dir, "log")
+    return log if batch_id is None else os.path.join(log, f"batch={batch_id}")
+
+
+def _base_dir(table_dir: str, step: int) -> str:
+    return os.path.join(table_dir, f"base={step}")
+
+
 def applied_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Ledger rows (step, batch_id), or None before the first batch."""
+    """Ledger rows (step, batch_id, base), or None before the first batch."""
     ledger = _ledger_dir(table_dir)
     if not path_exists(spark, ledger):
         return None
@@ -46,29 +57,53 @@ def batch_order(records: DataFrame) -> DataFrame:
     return records.groupBy("batch_id").agg(F.min("loaded_at").alias("first_loaded_at"))
 
 
+def fold(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Latest version per record_id over ``current`` and ``incoming`` rows.
+
+    ``current`` carries ``batch_ids`` (versions seen); ``incoming`` has the
+    fourteen feed columns, or ``batch_ids`` too. One shuffle by record_id.
+    """
+    if "batch_ids" not in incoming.columns:
+        incoming = incoming.select(*ALL_COLUMNS, F.array(F.col("batch_id")).alias("batch_ids"))
+    rows = incoming if current is None else current.select(*ALL_COLUMNS, "batch_ids").unionByName(incoming)
+    rest = [c for c in ALL_COLUMNS if c not in ("record_id", "loaded_at", "batch_id")]
+    folded = rows.groupBy("record_id").agg(
+        F.max(F.struct("loaded_at", "batch_id", *rest)).alias("_row"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("batch_ids")))).alias("batch_ids"),
+    )
+    return folded.select(
+        "record_id", *[F.col(f"_row.{c}").alias(c) for c in ALL_COLUMNS if c != "record_id"], "batch_ids"
+    ).select(*ALL_COLUMNS, "batch_ids")
+
+
 def apply_batch(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """The current table after merging one batch's rows (idempotent)."""
-    rows = incoming.dropDuplicates(["record_id"]).select(*ALL_COLUMNS)
-    if current is None:
-        return rows.withColumn("batch_ids", F.array(F.col("batch_id")))
-    cur = current.select(*[F.col(c).alias(f"c_{c}") for c in ALL_COLUMNS], F.col("batch_ids").alias("c_batch_ids"))
-    new = rows.select(*[F.col(c).alias(f"n_{c}") for c in ALL_COLUMNS])
-    joined = cur.join(new, F.col("c_record_id") == F.col("n_record_id"), "full_outer")
-    take_new = F.col("c_record_id").isNull() | (
-        F.col("n_record_id").isNotNull()
-        & (F.struct("n_loaded_at", "n_batch_id") > F.struct("c_loaded_at", "c_batch_id"))
-    )
-    none = F.array().cast(ArrayType(LongType()))
-    seen = F.array_sort(
-        F.array_union(
-            F.coalesce(F.col("c_batch_ids"), none),
-            F.when(F.col("n_record_id").isNotNull(), F.array(F.col("n_batch_id"))).otherwise(none),
-        )
-    )
-    return joined.select(
-        *[F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(f"c_{c}")).alias(c) for c in ALL_COLUMNS],
-        seen.alias("batch_ids"),
-    )
+    return fold(current, incoming.select(*ALL_COLUMNS))
+
+
+def _state(spark: SparkSession, table_dir: str) -> tuple[int, int, list[int]]:
+    """(last step, step of the newest base, batches applied after that base)."""
+    ledger = applied_batches(spark, table_dir)
+    if ledger is None:
+        return 0, 0, []
+    last = ledger.agg(F.max("step")).first()[0]
+    bases = ledger.where(F.col("base")).agg(F.max("step")).first()[0] or 0
+    if bases and not path_exists(spark, os.path.join(_base_dir(table_dir, bases), "_SUCCESS")):
+        bases = 0
+    tail = [r.batch_id for r in ledger.where(F.col("step") > bases).orderBy("step").select("batch_id").collect()]
+    return last, bases, tail
+
+
+def current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The current table: newest base folded with the batches logged after it."""
+    last, base_step, tail = _state(spark, table_dir)
+    if last == 0:
+        return None
+    base = spark.read.parquet(_base_dir(table_dir, base_step)) if base_step else None
+    if not tail:
+        return base
+    log = spark.read.parquet(*[_log_dir(table_dir, b) for b in tail]).select(*ALL_COLUMNS)
+    return fold(base, log)
 
 
 def merge_batches(
@@ -77,6 +112,7 @@ def merge_batches(
     table_dir: str,
     *,
     max_batches: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> int:
     """Apply pending batches in load order; returns how many were applied.
 
@@ -92,32 +128,29 @@ def merge_batches(
         if not nxt:
             break
         batch_id = nxt[0][0]
-        current = spark.read.parquet(_snapshot(table_dir, step)) if step > 0 else None
-        merged = apply_batch(current, records.where(F.col("batch_id") == batch_id))
-        merged.write.mode("overwrite").parquet(_snapshot(table_dir, step + 1))
-        spark.createDataFrame([(step + 1, batch_id)], "step long, batch_id long").write.mode(
-            "overwrite"
-        ).parquet(os.path.join(_ledger_dir(table_dir), f"step={step + 1}"))
+        rows = records.where(F.col("batch_id") == batch_id).dropDuplicates(["record_id"]).select(*ALL_COLUMNS)
+        rows.write.mode("overwrite").parquet(_log_dir(table_dir, batch_id))
         step += 1
+        compact = step % compact_every == 0
+        if compact:
+            _write_ledger(spark, table_dir, step, batch_id, base=False)
+            current_table(spark, table_dir).write.mode("overwrite").parquet(_base_dir(table_dir, step))
+        _write_ledger(spark, table_dir, step, batch_id, base=compact)
         done += 1
         pending = pending.where(F.col("batch_id") != batch_id)
     return done
 
 
+def _write_ledger(spark: SparkSession, table_dir: str, step: int, batch_id: int, *, base: bool) -> None:
+    entry = spark.createDataFrame([(step, batch_id, base)], "step long, batch_id long, base boolean")
+    entry.write.mode("overwrite").parquet(os.path.join(_ledger_dir(table_dir), f"step={step}"))
+
+
 def reapply_batch(spark: SparkSession, records: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
     """The current table with an already applied batch merged once more."""
     return apply_batch(current_table(spark, table_dir), records.where(F.col("batch_id") == batch_id))
 
 
-def current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest snapshot, or None before the first batch."""
-    ledger = applied_batches(spark, table_dir)
-    if ledger is None:
-        return None
-    step = ledger.agg(F.max("step")).first()[0]
-    return spark.read.parquet(_snapshot(table_dir, step))
-
-
 def merged_records(spark: SparkSession, table_dir: str) -> DataFrame:
     """record_id, batch_id of the held row, and the number of versions seen."""
     table = current_table(spark, table_dir)
