@@ -145,3 +145,14 @@ def test_forecast_follows_the_fitted_line(spark, feed):
             assert math.isclose(row.forecast_n, max(0.0, intercept + slope * row.forecast_year), rel_tol=1e-6, abs_tol=1e-6)
         else:
             assert row.forecast_n == float(per_year.iloc[0])
+
+
+def test_distributed_rounds_equal_task_local_rounds(spark):
+    """Groups too large for one task take distributed rounds with the same result."""
+    from tradelens.operators.statistics import iterative_trimmed_mean_by
+
+    rows = fs._finite_prices(spark, tables("odd"), ("category",)).where("category <> ''")
+    local = sorted(tuple(r) for r in iterative_trimmed_mean_by(rows, "category", "price").collect())
+    spread = sorted(tuple(r) for r in iterative_trimmed_mean_by(rows, "category", "price", local_limit=0).collect())
+    assert [r[:3] for r in local] == [r[:3] for r in spread]
+    assert all(math.isclose(a[3], b[3], rel_tol=1e-12) for a, b in zip(local, spread))

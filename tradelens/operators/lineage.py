@@ -28,9 +28,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` and return a DataFrame that no longer replays its plan."""
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
+    """Materialize ``df`` and return a DataFrame that no longer replays its plan.
+
+    The rows are cached while the checkpoint is written, so they are computed
+    once rather than once for the count and again for the checkpoint files.
+    """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    if checkpoint_dir(df.sparkSession) is None:
+        kept.count()
+        return kept
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

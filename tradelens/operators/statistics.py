@@ -9,7 +9,8 @@ practically impossible) is ranked over its full range instead, so the result
 is always exact.
 
 ``iterative_trimmed_mean_by`` repeats mean / standard deviation rounds per
-group until no value is removed; each round is one pass over the persisted
+group until no value is removed. Groups that fit one task finish all rounds
+there; larger groups run distributed rounds, each one pass over the persisted
 values joined with a small per-group state that records every round's
 (mean, deviation) pair.
 """
@@ -18,12 +19,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.functions.shipping import ship_by_value
 from tradelens.operators.lineage import cut_lineage
 
+ship_by_value(__name__)
+
 SKETCH_ACCURACY = 1_000_000
 
 
@@ -80,42 +86,102 @@ def exact_median_by(
     )
 
 
+LOCAL_GROUP_LIMIT = 2_000_000
+
+_TRIMMED_SCHEMA = "n_kept long, n_rounds int, trimmed_mean double"
+
+
+def _trim_group_locally(width: float):
+    """pandas function trimming one group completely inside one task."""
+
+    def trim(group: pd.DataFrame) -> pd.DataFrame:
+        values = group.iloc[:, 1].to_numpy(dtype=float)
+        rounds = 0
+        while True:
+            mean, deviation = values.mean(), values.std()
+            kept = values[np.abs(values - mean) <= width * deviation]
+            if len(kept) == len(values):
+                break
+            values, rounds = kept, rounds + 1
+        return pd.DataFrame(
+            {
+                group.columns[0]: [group.iloc[0, 0]],
+                "n_kept": [len(values)],
+                "n_rounds": [rounds],
+                "trimmed_mean": [float(values.mean())],
+            }
+        )
+
+    return trim
+
+
 def iterative_trimmed_mean_by(
-    df: DataFrame, key: str, value: str, *, width: float = 3.0
+    df: DataFrame, key: str, value: str, *, width: float = 3.0, local_limit: int = LOCAL_GROUP_LIMIT
 ) -> DataFrame:
     """Per ``key``: remove values more than ``width`` population standard
     deviations from the mean, recompute, and stop when a round removes nothing.
 
     Returns key, n_kept, n_rounds (rounds that removed something), trimmed_mean.
+
+    Groups of at most ``local_limit`` values (known from the first pass's
+    counts) run all their rounds inside one task with ``applyInPandas``.
+    Larger groups are never gathered: they go through distributed rounds,
+    each one pass over the values joined with a small per-group state.
     """
     values = df.select(key, value).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        first = values.groupBy(key).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg(value).alias("m"),
-            F.stddev_pop(value).alias("s"),
+        first = cut_lineage(
+            values.groupBy(key).agg(
+                F.count(F.lit(1)).alias("n"),
+                F.avg(value).alias("m"),
+                F.stddev_pop(value).alias("s"),
+            )
         )
-        state = cut_lineage(first.select(
+        small = first.where(F.col("n") <= local_limit).select(key)
+        local_schema = f"{key} {df.schema[key].dataType.simpleString()}, {_TRIMMED_SCHEMA}"
+        local = (
+            values.join(small, key)
+            .groupBy(key)
+            .applyInPandas(_trim_group_locally(width), local_schema)
+        )
+        large = first.where(F.col("n") > local_limit)
+        if large.limit(1).count() == 0:
+            return cut_lineage(local)
+        distributed = _trimmed_rounds(values.join(large.select(key), key), large, key, value, width)
+        return cut_lineage(local.unionByName(distributed))
+    finally:
+        values.unpersist()
+
+
+def _trimmed_rounds(values: DataFrame, first: DataFrame, key: str, value: str, width: float) -> DataFrame:
+    """Distributed rounds for groups too large for one task."""
+    state = cut_lineage(
+        first.select(
             key,
             "n",
             "m",
             F.array(F.struct("m", "s")).alias("rounds"),
             F.lit(0).alias("n_rounds"),
             F.lit(True).alias("active"),
-        ))
-        while state.where("active").limit(1).count() > 0:
-            active = state.where("active").select(key, "rounds")
-            kept = values.join(active, key).where(
-                F.forall("rounds", lambda r: F.abs(F.col(value) - r["m"]) <= F.lit(width) * r["s"])
-            )
-            stats = kept.groupBy(key).agg(
-                F.count(F.lit(1)).alias("n2"),
-                F.avg(value).alias("m2"),
-                F.stddev_pop(value).alias("s2"),
-            )
-            merged = state.join(stats, key, "left")
-            removed = F.col("active") & (F.coalesce(F.col("n2"), F.lit(0)) < F.col("n"))
-            state = cut_lineage(merged.select(
+        )
+    )
+    # Each round's state refers to the previous state twice, so its plan
+    # would double every round; the lineage is cut after every round.
+    active_groups = state.where("active").count()
+    while active_groups > 0:
+        active = state.where("active").select(key, "rounds")
+        kept = values.join(active, key).where(
+            F.forall("rounds", lambda r: F.abs(F.col(value) - r["m"]) <= F.lit(width) * r["s"])
+        )
+        stats = kept.groupBy(key).agg(
+            F.count(F.lit(1)).alias("n2"),
+            F.avg(value).alias("m2"),
+            F.stddev_pop(value).alias("s2"),
+        )
+        merged = state.join(stats, key, "left")
+        removed = F.col("active") & (F.coalesce(F.col("n2"), F.lit(0)) < F.col("n"))
+        state = cut_lineage(
+            merged.select(
                 key,
                 F.when(removed, F.col("n2")).otherwise(F.col("n")).alias("n"),
                 F.when(removed, F.col("m2")).otherwise(F.col("m")).alias("m"),
@@ -124,12 +190,12 @@ def iterative_trimmed_mean_by(
                 .alias("rounds"),
                 (F.col("n_rounds") + F.when(removed, 1).otherwise(0)).alias("n_rounds"),
                 removed.alias("active"),
-            ))
-        return state.select(
-            key,
-            F.col("n").cast("bigint").alias("n_kept"),
-            F.col("n_rounds").cast("int").alias("n_rounds"),
-            F.col("m").alias("trimmed_mean"),
+            )
         )
-    finally:
-        values.unpersist()
+        active_groups = state.where("active").count()
+    return state.select(
+        key,
+        F.col("n").cast("bigint").alias("n_kept"),
+        F.col("n_rounds").cast("int").alias("n_rounds"),
+        F.col("m").alias("trimmed_mean"),
+    )
