@@ -156,3 +156,16 @@ def test_distributed_rounds_equal_task_local_rounds(spark):
     spread = sorted(tuple(r) for r in iterative_trimmed_mean_by(rows, "category", "price", local_limit=0).collect())
     assert [r[:3] for r in local] == [r[:3] for r in spread]
     assert all(math.isclose(a[3], b[3], rel_tol=1e-12) for a, b in zip(local, spread))
+
+
+def test_distributed_outliers_equal_task_local_outliers(spark):
+    """Groups too large for one task take exact distributed medians with the same flags."""
+    from tradelens.operators.statistics import robust_outliers_by
+
+    rows = fs._finite_prices(spark, tables("odd"), ("category", "year"), keep=("record_id", "batch_id")).where(
+        "category <> '' and year <> ''"
+    )
+    local = sorted(tuple(r) for r in robust_outliers_by(rows, ["category", "year"]).collect())
+    spread = sorted(tuple(r) for r in robust_outliers_by(rows, ["category", "year"], local_limit=0).collect())
+    assert [r[:5] for r in local] == [r[:5] for r in spread]
+    assert all(math.isclose(a[5], b[5], rel_tol=1e-9) for a, b in zip(local, spread))

@@ -199,3 +199,57 @@ def _trimmed_rounds(values: DataFrame, first: DataFrame, key: str, value: str, w
         F.col("n_rounds").cast("int").alias("n_rounds"),
         F.col("m").alias("trimmed_mean"),
     )
+
+
+_OUTLIER_SCHEMA = "record_id long, batch_id long, {keys}, price double, robust_z double"
+
+
+def _flag_group_locally(keys: list[str], distance: float):
+    """pandas function flagging one group's outliers inside one task."""
+
+    def flag(group: pd.DataFrame) -> pd.DataFrame:
+        prices = group["price"].to_numpy(dtype=float)
+        med = float(np.median(prices))
+        mad = float(np.median(np.abs(prices - med)))
+        if not mad > 0:
+            return group.iloc[0:0][["record_id", "batch_id", *keys, "price"]].assign(robust_z=[])
+        far = np.abs(prices - med) > distance * mad
+        out = group.loc[far, ["record_id", "batch_id", *keys, "price"]].copy()
+        out["robust_z"] = (out["price"].to_numpy(dtype=float) - med) / mad
+        return out
+
+    return flag
+
+
+def robust_outliers_by(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    distance: float = 5.0,
+    local_limit: int = LOCAL_GROUP_LIMIT,
+) -> DataFrame:
+    """Rows whose ``price`` is more than ``distance`` median absolute
+    deviations from its group's median, with ``robust_z``.
+
+    ``rows`` holds record_id, batch_id, the string ``keys`` and ``price``.
+    Groups of at most ``local_limit`` rows are scored inside one task; larger
+    groups take exact distributed medians (``exact_median_by``).
+    """
+    keys = list(keys)
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    small = sizes.where(F.col("_n") <= local_limit).select(*keys)
+    large = sizes.where(F.col("_n") > local_limit).select(*keys)
+    schema = _OUTLIER_SCHEMA.format(keys=", ".join(f"{k} string" for k in keys))
+    local = rows.join(small, keys).groupBy(*keys).applyInPandas(_flag_group_locally(keys, distance), schema)
+    if large.limit(1).count() == 0:
+        return local
+    big = rows.join(large, keys)
+    med = exact_median_by(big, keys, "price", alias="_med")
+    deviations = big.join(med, keys).select(*keys, F.abs(F.col("price") - F.col("_med")).alias("_dev"))
+    mad = exact_median_by(deviations, keys, "_dev", alias="_mad")
+    scored = big.join(med, keys).join(mad, keys)
+    gap = F.abs(F.col("price") - F.col("_med"))
+    distributed = scored.where((F.col("_mad") > 0) & (gap > F.lit(distance) * F.col("_mad"))).select(
+        "record_id", "batch_id", *keys, "price", ((F.col("price") - F.col("_med")) / F.col("_mad")).alias("robust_z")
+    )
+    return local.unionByName(distributed)

@@ -19,7 +19,7 @@ from tradelens.functions.numbers import parse_number
 from tradelens.functions.text import folded
 from tradelens.operators.cleaning import non_blank
 from tradelens.operators.lineage import cut_lineage
-from tradelens.operators.statistics import exact_median_by, iterative_trimmed_mean_by
+from tradelens.operators.statistics import iterative_trimmed_mean_by, robust_outliers_by
 from tradelens.sources.records import read_trade_records, trimmed_record_fields
 
 MEDIAN_ACCURACY = 10_000
@@ -82,27 +82,13 @@ def price_outlier_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose price is more than 5 median absolute deviations from the
     median of its (category, year)."""
     keys = ["category", "year"]
-    # The cleaned projection is read by both median passes and the final
-    # join; it is materialized once instead of re-scanning the feed.
+    # The cleaned projection is read by the group sizing and by the scoring
+    # passes; it is materialized once instead of re-scanning the feed.
     rows = cut_lineage(
         _finite_prices(spark, tables_dir, ("category", "year"), keep=("record_id", "batch_id")).where(
             non_blank("category", "year")
         )
     )
-    med = exact_median_by(rows, keys, "price", alias="med")
-    deviations = rows.join(med, keys).select(
-        *keys, F.abs(F.col("price") - F.col("med")).alias("dev")
-    )
-    mad = exact_median_by(deviations, keys, "dev", alias="mad")
-    scored = rows.join(med, keys).join(mad, keys)
-    distance = F.abs(F.col("price") - F.col("med"))
-    return scored.where(
-        (F.col("mad") > 0) & (distance > F.lit(OUTLIER_DISTANCE) * F.col("mad"))
-    ).select(
-        "record_id",
-        "batch_id",
-        "category",
-        "year",
-        "price",
-        ((F.col("price") - F.col("med")) / F.col("mad")).alias("robust_z"),
+    return robust_outliers_by(rows, keys, distance=OUTLIER_DISTANCE).select(
+        "record_id", "batch_id", "category", "year", "price", "robust_z"
     )
