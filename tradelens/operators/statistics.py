@@ -1,12 +1,13 @@
 """Robust and iterative statistics as distributed Spark jobs.
 
-``exact_median_by`` selects exact medians per group without gathering a
-group in one task: an approximate quantile sketch (mergeable, built with
-partial aggregation) brackets the middle ranks, the rows below the bracket
-are counted, and only the few rows inside the bracket are ranked exactly.
-A group whose bracket misses the middle (the sketch's error bound makes that
-practically impossible) is ranked over its full range instead, so the result
-is always exact.
+``exact_median_by`` gives exact medians per group. Groups that fit one task
+use Spark's exact ``percentile`` aggregate; a larger group is never gathered:
+an approximate quantile sketch (mergeable, built with partial aggregation)
+brackets the middle ranks, the rows below the bracket are counted, and only
+the few rows inside the bracket are ranked exactly. A group whose bracket
+misses the middle (the sketch's error bound makes that practically
+impossible) is ranked over its full range instead, so the result is always
+exact.
 
 ``iterative_trimmed_mean_by`` repeats mean / standard deviation rounds per
 group until no value is removed. Groups that fit one task finish all rounds
@@ -34,10 +35,32 @@ SKETCH_ACCURACY = 1_000_000
 
 
 def exact_median_by(
-    df: DataFrame, keys: Sequence[str], value: str, *, alias: str = "median"
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    *,
+    alias: str = "median",
+    local_limit: int | None = None,
 ) -> DataFrame:
-    """Exact median of ``value`` per group (mean of the two middle values when even)."""
+    """Exact median of ``value`` per group (mean of the two middle values when even).
+
+    Groups of at most ``local_limit`` values use Spark's exact ``percentile``
+    aggregate, which holds a group's distinct values in one task; larger
+    groups are selected through a quantile-sketch bracket and never gathered.
+    """
     keys = list(keys)
+    limit = LOCAL_GROUP_LIMIT if local_limit is None else local_limit
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    small = sizes.where(F.col("_n") <= limit).select(*keys)
+    local = df.join(small, keys).groupBy(*keys).agg(F.percentile(value, 0.5).alias(alias))
+    large = sizes.where(F.col("_n") > limit).select(*keys)
+    if large.limit(1).count() == 0:
+        return local
+    return local.unionByName(_bracketed_median_by(df.join(large, keys), keys, value, alias))
+
+
+def _bracketed_median_by(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
+    """Exact medians of large groups through a quantile-sketch bracket."""
     half_band = 4.0 / SKETCH_ACCURACY
     sketch = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -201,55 +224,24 @@ def _trimmed_rounds(values: DataFrame, first: DataFrame, key: str, value: str, w
     )
 
 
-_OUTLIER_SCHEMA = "record_id long, batch_id long, {keys}, price double, robust_z double"
-
-
-def _flag_group_locally(keys: list[str], distance: float):
-    """pandas function flagging one group's outliers inside one task."""
-
-    def flag(group: pd.DataFrame) -> pd.DataFrame:
-        prices = group["price"].to_numpy(dtype=float)
-        med = float(np.median(prices))
-        mad = float(np.median(np.abs(prices - med)))
-        if not mad > 0:
-            return group.iloc[0:0][["record_id", "batch_id", *keys, "price"]].assign(robust_z=[])
-        far = np.abs(prices - med) > distance * mad
-        out = group.loc[far, ["record_id", "batch_id", *keys, "price"]].copy()
-        out["robust_z"] = (out["price"].to_numpy(dtype=float) - med) / mad
-        return out
-
-    return flag
-
-
 def robust_outliers_by(
     rows: DataFrame,
     keys: Sequence[str],
     *,
     distance: float = 5.0,
-    local_limit: int = LOCAL_GROUP_LIMIT,
+    local_limit: int | None = None,
 ) -> DataFrame:
     """Rows whose ``price`` is more than ``distance`` median absolute
     deviations from its group's median, with ``robust_z``.
 
-    ``rows`` holds record_id, batch_id, the string ``keys`` and ``price``.
-    Groups of at most ``local_limit`` rows are scored inside one task; larger
-    groups take exact distributed medians (``exact_median_by``).
+    ``rows`` holds record_id, batch_id, the ``keys`` and ``price``.
     """
     keys = list(keys)
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    small = sizes.where(F.col("_n") <= local_limit).select(*keys)
-    large = sizes.where(F.col("_n") > local_limit).select(*keys)
-    schema = _OUTLIER_SCHEMA.format(keys=", ".join(f"{k} string" for k in keys))
-    local = rows.join(small, keys).groupBy(*keys).applyInPandas(_flag_group_locally(keys, distance), schema)
-    if large.limit(1).count() == 0:
-        return local
-    big = rows.join(large, keys)
-    med = exact_median_by(big, keys, "price", alias="_med")
-    deviations = big.join(med, keys).select(*keys, F.abs(F.col("price") - F.col("_med")).alias("_dev"))
-    mad = exact_median_by(deviations, keys, "_dev", alias="_mad")
-    scored = big.join(med, keys).join(mad, keys)
+    med = exact_median_by(rows, keys, "price", alias="_med", local_limit=local_limit)
+    deviations = rows.join(med, keys).select(*keys, F.abs(F.col("price") - F.col("_med")).alias("_dev"))
+    mad = exact_median_by(deviations, keys, "_dev", alias="_mad", local_limit=local_limit)
+    scored = rows.join(med, keys).join(mad, keys)
     gap = F.abs(F.col("price") - F.col("_med"))
-    distributed = scored.where((F.col("_mad") > 0) & (gap > F.lit(distance) * F.col("_mad"))).select(
+    return scored.where((F.col("_mad") > 0) & (gap > F.lit(distance) * F.col("_mad"))).select(
         "record_id", "batch_id", *keys, "price", ((F.col("price") - F.col("_med")) / F.col("_mad")).alias("robust_z")
     )
-    return local.unionByName(distributed)
