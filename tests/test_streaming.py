@@ -101,3 +101,19 @@ def test_dedup_stream_keeps_first_copy_only(spark, scratch_dir):
         feed.run_record_dedup(spark, landing, table, ckpt)
     got = sorted((r.record_id, r.batch_id) for r in spark.read.parquet(table).collect())
     assert got == [(1, 1), (1, 2), (2, 1), (3, 2)]
+
+
+def test_running_reports_from_text_files(spark, scratch_dir):
+    """Delivered files landing as plain text give the same running reports."""
+    landing = os.path.join(scratch_dir, "text")
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    for wave, files in enumerate(WAVES):
+        folder = os.path.join(landing, f"wave{wave}")
+        os.makedirs(folder)
+        for fid, lines in files:
+            with open(os.path.join(folder, f"tx_{fid}.csv"), "w", encoding="utf-8") as handle:
+                handle.write("\n".join(lines) + "\n")
+        delivered.run_delivered_report(spark, "amount_ranges", landing, out, ckpt, source="text", max_files_per_trigger=1)
+    expected = analyses.amount_range_by_country_year(delivered_fields(_all_lines(spark)))
+    got = delivered.current_amount_ranges(spark, out)
+    assert same_rows(_rows(got.select(*expected.columns)), _rows(expected)) is None

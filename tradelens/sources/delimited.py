@@ -26,10 +26,10 @@ from tradelens.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-_LINES_SCHEMA = "file_path string, line string"
+FILE_LINES_SCHEMA = "file_path string, line string"
 
 
-def _drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the first line of each file from a task's ordered rows.
 
     Rows arrive as (file_path, block_start, line) in file order; a new
@@ -67,4 +67,4 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
     )
-    return raw.mapInArrow(_drop_first_lines, _LINES_SCHEMA)
+    return raw.mapInArrow(drop_first_lines, FILE_LINES_SCHEMA)

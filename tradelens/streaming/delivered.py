@@ -1,8 +1,10 @@
 """Running reports over delivered files read as a stream.
 
-Delivered files land in a folder as Parquet files of their lines (file_id,
-line_no, line), in delivery order. The stream drops each file's first line,
-splits and trims the fields exactly as the batch reports do, and keeps the
+Delivered files land in a folder in delivery order, either as the
+';'-separated text files themselves (``source="text"``) or as Parquet files
+of their lines (file_id, line_no, line; ``source="lines"``). The stream drops
+each file's first line, splits and trims the fields exactly as the batch
+reports do, and keeps the
 running aggregate in Spark's state store: counts per year, (sum, count) per
 year for the mean export price, and (min, max, NaN seen) per country and
 year for the amount range. Each micro-batch publishes the updated result.
@@ -19,6 +21,8 @@ from tradelens.functions.numbers import parse_number
 from tradelens.functions.text import equals_ignore_case
 from tradelens.operators.aggregates import nan_propagating_range
 from tradelens.plans.delivered_reports import COUNTRY, FLOW, delivered_fields
+from tradelens.sources.delimited import FILE_LINES_SCHEMA, drop_first_lines
+from tradelens.sources.lines import trimmed_line_fields
 from tradelens.streaming.common import (
     LINE_SCHEMA,
     landing_stream,
@@ -31,21 +35,56 @@ from tradelens.streaming.common import (
 def delivered_line_stream(
     spark: SparkSession, landing_dir: str, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Lines of delivered files as they land."""
+    """Lines of delivered files as they land (Parquet files of file_id, line_no, line)."""
     return landing_stream(spark, landing_dir, LINE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
 
-def running_transactions_by_year(lines: DataFrame) -> DataFrame:
+def delivered_text_stream(
+    spark: SparkSession, landing_dir: str, *, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Lines of delivered text files as they land, each file's first line dropped.
+
+    Files in subfolders are found too. The first-line test is the one of
+    ``sources.delimited``, applied to each micro-batch's own rows.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.text(landing_dir).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+    )
+    return raw.mapInArrow(drop_first_lines, FILE_LINES_SCHEMA)
+
+
+def delivered_field_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    fields: tuple[str, ...],
+    *,
+    source: str = "lines",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Trimmed ``fields`` of every delivered line after its file's first."""
+    if source == "text":
+        text = delivered_text_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
+        return trimmed_line_fields(text, fields)
+    if source == "lines":
+        lines = delivered_line_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
+        return delivered_fields(lines, fields)
+    raise ValueError(f"unknown source {source!r}")
+
+
+def running_transactions_by_year(fields: DataFrame) -> DataFrame:
     """Counts per non-blank trimmed year, kept in streaming state."""
-    fields = delivered_fields(lines, ("year",))
     return fields.where(F.col("year") != "").groupBy("year").agg(
         F.count(F.lit(1)).alias("n_transactions")
     )
 
 
-def running_export_price_sums(lines: DataFrame) -> DataFrame:
+def running_export_price_sums(fields: DataFrame) -> DataFrame:
     """Sum and count of Brazil's valid export prices per year, in state."""
-    fields = delivered_fields(lines, ("country", "flow", "year", "price"))
     price = parse_number(F.col("price"), is_trimmed=True)
     rows = fields.where(
         equals_ignore_case("country", COUNTRY) & equals_ignore_case("flow", FLOW)
@@ -55,9 +94,8 @@ def running_export_price_sums(lines: DataFrame) -> DataFrame:
     )
 
 
-def running_amount_ranges(lines: DataFrame) -> DataFrame:
+def running_amount_ranges(fields: DataFrame) -> DataFrame:
     """Amount range per (country, year) with NaN propagation, in state."""
-    fields = delivered_fields(lines, ("country", "year", "amount"))
     amount = parse_number(F.col("amount"), is_trimmed=True)
     rows = fields.where((F.col("country") != "") & (F.col("year") != "")).select(
         "country", "year", amount.alias("amount")
@@ -67,9 +105,9 @@ def running_amount_ranges(lines: DataFrame) -> DataFrame:
 
 
 RUNNING = {
-    "transactions_by_year": running_transactions_by_year,
-    "export_price_sums": running_export_price_sums,
-    "amount_ranges": running_amount_ranges,
+    "transactions_by_year": (running_transactions_by_year, ("year",)),
+    "export_price_sums": (running_export_price_sums, ("country", "flow", "year", "price")),
+    "amount_ranges": (running_amount_ranges, ("country", "year", "amount")),
 }
 
 
@@ -80,11 +118,15 @@ def run_delivered_report(
     output_dir: str,
     checkpoint_dir: str,
     *,
+    source: str = "lines",
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Process all files landed so far into the running report ``kind``."""
-    lines = delivered_line_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
-    running = RUNNING[kind](lines)
+    aggregate, needed = RUNNING[kind]
+    fields = delivered_field_stream(
+        spark, landing_dir, needed, source=source, max_files_per_trigger=max_files_per_trigger
+    )
+    running = aggregate(fields)
     writer = running.writeStream.outputMode("complete").foreachBatch(publish_complete_result(output_dir))
     run_until_caught_up(writer, checkpoint_dir)
 
