@@ -15,11 +15,11 @@ import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tradelens.plans.delivered_reports import REPORT_NAMES, all_reports_from_fields, write_reports
+from tradelens.plans.delivered_reports import REPORT_NAMES, all_reports_from_fields, report_rows, write_reports
 from tradelens.sources.delimited import read_delivered_files
 from tradelens.sources.lines import FIELDS, trimmed_line_fields
+from tradelens.session import session_builder
 from tradelens.sources.tables import path_exists
 
 USAGE = f"usage: python -m tradelens <{'|'.join(REPORT_NAMES)}|all> <input> <output>"
@@ -37,13 +37,11 @@ def run(spark: SparkSession, report: str, input_path: str, output_path: str) ->
         raise ValueError(f"unknown report {report!r}")
     if path_exists(spark, output_path):
         raise FileExistsError(f"output folder already exists: {output_path}")
-    rows = delivered_report_rows(spark, input_path)
     if report == "all":
-        return write_reports(rows, output_path)
+        return write_reports(delivered_report_rows(spark, input_path), output_path)
+    fields = trimmed_line_fields(read_delivered_files(spark, input_path), FIELDS)
     parent, name = os.path.split(output_path.rstrip("/"))
-    only = rows.where(F.col("report") == report)
-    written = write_reports(only, parent or ".", names=(report,), folder_names={report: name})
-    return written
+    return write_reports(report_rows(report, fields), parent or ".", names=(report,), folder_names={report: name})
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -52,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         print(USAGE, file=sys.stderr)
         return 2
     report, input_path, output_path = args
-    spark = SparkSession.builder.appName(f"tradelens {report}").getOrCreate()
+    spark = session_builder(f"tradelens {report}").getOrCreate()
     try:
         run(spark, report, input_path, output_path)
     except Exception as error:  # report any failure through the exit status

@@ -190,6 +190,37 @@ def all_reports_from_fields(fields: DataFrame) -> DataFrame:
     )
 
 
+def report_rows(name: str, fields: DataFrame) -> DataFrame:
+    """One report's rows in the layout of ``all_reports_from_fields``, computed
+    with that report's own analysis only."""
+    null_text = F.lit(None).cast("string")
+    null_count = F.lit(None).cast("bigint")
+    null_value = F.lit(None).cast("double")
+    if name == "brazil_transaction_count":
+        df = analyses.country_transaction_count(fields, COUNTRY)
+        cols = [F.col("country"), null_text, F.col("n_transactions"), null_value, null_value]
+    elif name in ("transactions_by_year", "transactions_by_category", "transactions_by_flow"):
+        key = SPECS[name].keys[0]
+        df = analyses.transactions_by(fields, key)
+        cols = [F.col(key), null_text, F.col("n_transactions"), null_value, null_value]
+    elif name == "brazil_avg_price_by_year":
+        df = analyses.country_avg_price_by_year(fields, COUNTRY)
+        cols = [F.col("year"), null_text, null_count, F.col("avg_price"), null_value]
+    elif name == "brazil_export_avg_price_by_year":
+        df = analyses.country_flow_avg_price_by_year(fields, COUNTRY, FLOW)
+        cols = [F.col("year"), null_text, null_count, F.col("avg_price"), null_value]
+    elif name == "brazil_price_range_2016":
+        df = analyses.country_year_price_range(fields, COUNTRY, YEAR)
+        cols = [F.col("label"), null_text, null_count, F.col("min_price"), F.col("max_price")]
+    elif name == "amount_range_by_country_year":
+        df = analyses.amount_range_by_country_year(fields)
+        cols = [F.col("country"), F.col("year"), null_count, F.col("min_amount"), F.col("max_amount")]
+    else:
+        raise ValueError(f"unknown report {name!r}")
+    names = ["key_1", "key_2", "n_transactions", "value_1", "value_2"]
+    return df.select(F.lit(name).alias("report"), *[c.alias(n) for c, n in zip(cols, names)])
+
+
 def all_reports_one_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight delivered-file reports from a single read of the lines."""
     return all_reports_from_fields(_fields(spark, tables_dir, FIELDS))
