@@ -47,3 +47,16 @@ def test_split_writes_clean_and_quarantine_tables(spark, scratch_dir):
     assert {r[0] for r in quarantine.select("reason").distinct().collect()} <= {"empty", "no_values", "short", "long"}
     ten = clean.select(F.size(F.split("line", ";", -1)).alias("n")).distinct().collect()
     assert [r.n for r in ten] == [10]
+
+
+def test_read_transactions_splits_raw_fields(spark, scratch_dir):
+    from tradelens.sources.delimited import read_transactions
+
+    folder = os.path.join(scratch_dir, "files")
+    os.makedirs(folder)
+    # Made-up delivered file: header, a quoted ';', a short line, an extra field.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as handle:
+        handle.write('h\nPeru;2014;x;"a;b";Export;5;x;x;6;fish\n Brazil \nChile;2016;x;x;Import;9;x;x;-8;fish;extra\n')
+    rows = read_transactions(spark, folder).drop("file_path").collect()
+    got = sorted((r.n_fields, r.country, r.field_3, r.flow, r.category) for r in rows)
+    assert got == [(1, " Brazil ", None, None, None), (11, "Chile", "x", "Import", "fish"), (11, "Peru", '"a', 'b"', "6")]

@@ -68,3 +68,16 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     return raw.mapInArrow(drop_first_lines, FILE_LINES_SCHEMA)
+
+
+def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered files as records: file_path, n_fields and the ten text fields.
+
+    Each file's first line is dropped; fields are split at every ';' with
+    quotes as ordinary characters, kept untrimmed, and null when empty or
+    beyond the end of the line. Short lines keep the fields they have and
+    fields after the tenth are ignored.
+    """
+    from tradelens.sources.lines import split_fields
+
+    return split_fields(read_delivered_files(spark, path), keep=("file_path",))
