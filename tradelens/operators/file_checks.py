@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.numbers import is_number
 from tradelens.functions.text import WHITESPACE, trimmed
+from tradelens.operators.lineage import cut_lineage
 from tradelens.sources.lines import FIELDS
 
 DAY_MICROS = 86_400 * 1_000_000
@@ -65,17 +66,21 @@ def duplicate_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     """(file_id, original_file_id) for every file whose content repeats an
     earlier delivered file exactly; the original is the earliest delivered,
     ties by smallest file_id."""
-    prints = file_fingerprints(lines).join(files.select("file_id", "delivered_at"), "file_id")
+    # One row per file: materialized once, then read by both uses below.
+    prints = cut_lineage(file_fingerprints(lines).join(files.select("file_id", "delivered_at"), "file_id"))
     group = ["n_lines", "h64", "h32"]
     originals = prints.groupBy(*group).agg(
         F.min(F.struct("delivered_at", "file_id")).alias("_first"),
         F.count(F.lit(1)).alias("_members"),
     ).where(F.col("_members") > 1)
-    candidates = prints.join(originals, group).where(
-        F.col("file_id") != F.col("_first.file_id")
-    ).select("file_id", F.col("_first.file_id").alias("original_file_id"), "n_lines")
+    candidates = cut_lineage(
+        prints.join(originals, group)
+        .where(F.col("file_id") != F.col("_first.file_id"))
+        .select("file_id", F.col("_first.file_id").alias("original_file_id"), "n_lines")
+    )
     copy_lines = lines.join(candidates.select("file_id", "original_file_id"), "file_id")
-    first_lines = lines.select(
+    wanted = candidates.select(F.col("original_file_id").alias("file_id")).distinct()
+    first_lines = lines.join(wanted, "file_id").select(
         F.col("file_id").alias("original_file_id"), "line_no", F.col("line").alias("_original_line")
     )
     agreeing = (

@@ -35,13 +35,14 @@ def sequence_numbers(
     buckets is what gets ordered in one task, so pick a bucket whose count is
     bounded (countries, days), never a row identifier.
     """
-    sizes = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    inside = Window.partitionBy(bucket).orderBy(*order)
+    numbered = df.withColumn("_inside", F.row_number().over(inside))
+    # Sizes come from the numbered rows, so both branches share one shuffle.
+    sizes = numbered.groupBy(bucket).agg(F.max("_inside").alias("_bucket_rows"))
     before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         bucket, F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset")
     )
-    inside = Window.partitionBy(bucket).orderBy(*order)
-    numbered = df.withColumn("_inside", F.row_number().over(inside))
     return numbered.join(offsets, bucket).select(
         *df.columns, (F.col("_offset") + F.col("_inside")).cast("bigint").alias(alias)
     ).drop("_offset", "_inside")

@@ -20,6 +20,7 @@ from tradelens.functions.text import equals_ignore_case, folded, trimmed
 from tradelens.operators import analyses
 from tradelens.operators.aggregates import count_by
 from tradelens.operators.cleaning import non_blank
+from tradelens.operators.lineage import cut_lineage
 from tradelens.operators.ordering import sequence_numbers
 from tradelens.sources.records import TEXT_FIELDS, read_trade_records, trimmed_record_fields
 
@@ -170,7 +171,9 @@ def price_range_by_country_year(spark: SparkSession, tables_dir: str) -> DataFra
 
 def country_year_sort_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct non-blank (country, year) with its 1-based report position."""
-    pairs = (
+    # Distinct pairs are few; they are materialized once because numbering
+    # reads them twice (positions inside a country, sizes of countries).
+    pairs = cut_lineage(
         _fields(spark, tables_dir, ("country", "year"))
         .where(non_blank("country", "year"))
         .select("country", "year")
