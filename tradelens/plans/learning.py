@@ -31,7 +31,7 @@ from tradelens.sources.records import read_trade_records, trimmed_record_fields
 
 HOLD_OUT_EVERY = 5
 VOCABULARY = 1 << 16
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 30
 REGULARIZATION = 1e-4
 CLUSTERS = 6
 CLUSTER_SEED = 7
@@ -49,7 +49,16 @@ def _held_out() -> F.Column:
 
 
 def fit_category_model(labelled: DataFrame):
-    """Pipeline model predicting ``category`` from ``description``."""
+    """Pipeline model predicting ``category`` from ``description``.
+
+    Every optimizer iteration passes over the training rows, so training rows
+    that arrive in fewer partitions than the cluster's parallelism are spread
+    out once (only their two text columns move).
+    """
+    parallelism = labelled.sparkSession.sparkContext.defaultParallelism
+    labelled = labelled.select("description", "category")
+    if labelled.rdd.getNumPartitions() < parallelism:
+        labelled = labelled.repartition(parallelism)
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip")
     tokens = RegexTokenizer(inputCol="description", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
     terms = CountVectorizer(
