@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.numbers import is_number
 from tradelens.functions.text import WHITESPACE, trimmed
+from tradelens.operators.joins import small_side
 from tradelens.operators.lineage import cut_lineage
 from tradelens.sources.lines import FIELDS
 
@@ -78,8 +79,8 @@ def duplicate_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.col("file_id") != F.col("_first.file_id"))
         .select("file_id", F.col("_first.file_id").alias("original_file_id"), "n_lines")
     )
-    copy_lines = lines.join(candidates.select("file_id", "original_file_id"), "file_id")
-    wanted = candidates.select(F.col("original_file_id").alias("file_id")).distinct()
+    copy_lines = lines.join(small_side(candidates.select("file_id", "original_file_id")), "file_id")
+    wanted = small_side(candidates.select(F.col("original_file_id").alias("file_id")).distinct())
     first_lines = lines.join(wanted, "file_id").select(
         F.col("file_id").alias("original_file_id"), "line_no", F.col("line").alias("_original_line")
     )

@@ -1,0 +1,24 @@
+"""Joining large row sets with small per-group tables.
+
+Several jobs join every row with a table holding one row per group (group
+sizes, medians, quantile brackets, trimming state, duplicate candidates).
+Such a table is materialized first, its rows are counted, and it is
+broadcast only when the count is within a bound; beyond it the join is left
+to Spark's shuffle join, where adaptive execution splits skewed partitions.
+A hot group then never moves all its rows to one task because of the join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tradelens.operators.lineage import cut_lineage
+
+BROADCAST_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` materialized, with a broadcast hint when it has at most ``max_rows`` rows."""
+    kept = cut_lineage(df)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.shipping import ship_by_value
+from tradelens.operators.joins import BROADCAST_ROWS, small_side
 from tradelens.operators.lineage import cut_lineage
 
 ship_by_value(__name__)
@@ -50,13 +51,14 @@ def exact_median_by(
     """
     keys = list(keys)
     limit = LOCAL_GROUP_LIMIT if local_limit is None else local_limit
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    small = sizes.where(F.col("_n") <= limit).select(*keys)
-    local = df.join(small, keys).groupBy(*keys).agg(F.percentile(value, 0.5).alias(alias))
+    sizes = cut_lineage(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
     large = sizes.where(F.col("_n") > limit).select(*keys)
     if large.limit(1).count() == 0:
-        return local
-    return local.unionByName(_bracketed_median_by(df.join(large, keys), keys, value, alias))
+        return df.groupBy(*keys).agg(F.percentile(value, 0.5).alias(alias))
+    small = small_side(sizes.where(F.col("_n") <= limit).select(*keys))
+    local = df.join(small, keys).groupBy(*keys).agg(F.percentile(value, 0.5).alias(alias))
+    big = df.join(small_side(large), keys)
+    return local.unionByName(_bracketed_median_by(big, keys, value, alias))
 
 
 def _bracketed_median_by(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
@@ -77,6 +79,7 @@ def _bracketed_median_by(df: DataFrame, keys: list[str], value: str, alias: str)
         (F.floor(F.col("_n") / 2) + 1).alias("_r2"),
     )
     v = F.col(value)
+    bracket = small_side(bracket)
     tagged = df.select(*keys, value).join(bracket, keys)
     placed = tagged.groupBy(*keys).agg(
         F.first("_lo").alias("_lo"),
@@ -95,7 +98,7 @@ def _bracketed_median_by(df: DataFrame, keys: list[str], value: str, alias: str)
         F.when(ok, F.col("_r1") - F.col("_below")).otherwise(F.col("_r1")).alias("_p1"),
         F.when(ok, F.col("_r2") - F.col("_below")).otherwise(F.col("_r2")).alias("_p2"),
     )
-    inside = df.select(*keys, value).join(window_bounds, keys).where(
+    inside = df.select(*keys, value).join(small_side(window_bounds), keys).where(
         (v >= F.col("_lo")) & (v <= F.col("_hi"))
     )
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(value))
@@ -160,7 +163,7 @@ def iterative_trimmed_mean_by(
                 F.stddev_pop(value).alias("s"),
             )
         )
-        small = first.where(F.col("n") <= local_limit).select(key)
+        small = small_side(first.where(F.col("n") <= local_limit).select(key))
         local_schema = f"{key} {df.schema[key].dataType.simpleString()}, {_TRIMMED_SCHEMA}"
         local = (
             values.join(small, key)
@@ -170,7 +173,7 @@ def iterative_trimmed_mean_by(
         large = first.where(F.col("n") > local_limit)
         if large.limit(1).count() == 0:
             return cut_lineage(local)
-        distributed = _trimmed_rounds(values.join(large.select(key), key), large, key, value, width)
+        distributed = _trimmed_rounds(values.join(small_side(large.select(key)), key), large, key, value, width)
         return cut_lineage(local.unionByName(distributed))
     finally:
         values.unpersist()
@@ -193,6 +196,8 @@ def _trimmed_rounds(values: DataFrame, first: DataFrame, key: str, value: str, w
     active_groups = state.where("active").count()
     while active_groups > 0:
         active = state.where("active").select(key, "rounds")
+        if active_groups <= BROADCAST_ROWS:
+            active = F.broadcast(active)
         kept = values.join(active, key).where(
             F.forall("rounds", lambda r: F.abs(F.col(value) - r["m"]) <= F.lit(width) * r["s"])
         )
@@ -237,10 +242,10 @@ def robust_outliers_by(
     ``rows`` holds record_id, batch_id, the ``keys`` and ``price``.
     """
     keys = list(keys)
-    med = exact_median_by(rows, keys, "price", alias="_med", local_limit=local_limit)
+    med = small_side(exact_median_by(rows, keys, "price", alias="_med", local_limit=local_limit))
     deviations = rows.join(med, keys).select(*keys, F.abs(F.col("price") - F.col("_med")).alias("_dev"))
     mad = exact_median_by(deviations, keys, "_dev", alias="_mad", local_limit=local_limit)
-    scored = rows.join(med, keys).join(mad, keys)
+    scored = rows.join(small_side(med.join(mad, keys)), keys)
     gap = F.abs(F.col("price") - F.col("_med"))
     return scored.where((F.col("_mad") > 0) & (gap > F.lit(distance) * F.col("_mad"))).select(
         "record_id", "batch_id", *keys, "price", ((F.col("price") - F.col("_med")) / F.col("_mad")).alias("robust_z")
