@@ -24,6 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradelens.operators.joins import small_side
 from tradelens.sources.tables import path_exists
 from tradelens.streaming.common import RECORD_SCHEMA, landing_stream, run_until_caught_up
 
@@ -82,7 +83,7 @@ def split_late_rows(batch: DataFrame, carried) -> tuple[DataFrame, DataFrame]:
         "_prior_batch",
         F.greatest(F.col("_prior_batch"), prior_carried).alias("_prior"),
     )
-    flagged = batch.join(thresholds.select("loaded_at", "_prior"), "loaded_at").withColumn(
+    flagged = batch.join(small_side(thresholds.select("loaded_at", "_prior")), "loaded_at").withColumn(
         "is_late",
         F.coalesce(
             F.unix_micros("reported_at") < F.unix_micros("_prior") - F.lit(LATE_AFTER_DAYS * DAY_MICROS),
