@@ -116,18 +116,21 @@ def merge_batches(
 ) -> int:
     """Apply pending batches in load order; returns how many were applied.
 
-    ``max_batches`` bounds this run (a later run resumes where it stopped).
+    ``records`` should be laid out by batch (see ``batches_by_id``) so that a
+    step reads only its own batch. ``max_batches`` bounds this run (a later
+    run resumes where it stopped).
     """
     ledger = applied_batches(spark, table_dir)
     step = 0 if ledger is None else ledger.agg(F.max("step")).first()[0]
     order = batch_order(records)
-    pending = order if ledger is None else order.join(ledger.select("batch_id"), "batch_id", "left_anti")
-    done = 0
-    while max_batches is None or done < max_batches:
-        nxt = pending.orderBy("first_loaded_at", "batch_id").select("batch_id").limit(1).collect()
-        if not nxt:
-            break
-        batch_id = nxt[0][0]
+    if ledger is not None:
+        order = order.join(F.broadcast(ledger.select("batch_id")), "batch_id", "left_anti")
+    # One id per pending batch, in the order they are applied: the control
+    # list of this run, not data.
+    pending = [r.batch_id for r in order.orderBy("first_loaded_at", "batch_id").select("batch_id").collect()]
+    if max_batches is not None:
+        pending = pending[:max_batches]
+    for batch_id in pending:
         rows = records.where(F.col("batch_id") == batch_id).dropDuplicates(["record_id"]).select(*ALL_COLUMNS)
         rows.write.mode("overwrite").parquet(_log_dir(table_dir, batch_id))
         step += 1
@@ -136,9 +139,18 @@ def merge_batches(
             _write_ledger(spark, table_dir, step, batch_id, base=False)
             current_table(spark, table_dir).write.mode("overwrite").parquet(_base_dir(table_dir, step))
         _write_ledger(spark, table_dir, step, batch_id, base=compact)
-        done += 1
-        pending = pending.where(F.col("batch_id") != batch_id)
-    return done
+    return len(pending)
+
+
+def batches_by_id(spark: SparkSession, records: DataFrame, folder: str) -> DataFrame:
+    """The feed laid out as Parquet partitioned by batch_id under ``folder``.
+
+    Written in one pass the first time (a completed layout is reused), so a
+    merge step reads only its batch's folder instead of the whole feed.
+    """
+    if not path_exists(spark, os.path.join(folder, "_SUCCESS")):
+        records.select(*ALL_COLUMNS).write.mode("overwrite").partitionBy("batch_id").parquet(folder)
+    return spark.read.parquet(folder).select(*ALL_COLUMNS)
 
 
 def _write_ledger(spark: SparkSession, table_dir: str, step: int, batch_id: int, *, base: bool) -> None:
