@@ -31,3 +31,22 @@ def work_folder(spark, job: str) -> str:
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/tradelens-work/{job}/{uuid.uuid4().hex}"
+
+
+def is_committed(spark, path: str) -> bool:
+    """Whether a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def write_parquet_once(df, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a completed write is already there.
+
+    Used for outputs keyed by a batch or step id, whose content is fixed by
+    that id: a replay finds the committed output and keeps it. Only an
+    uncommitted partial attempt at ``path`` is replaced. Returns whether it wrote.
+    """
+    spark = df.sparkSession
+    if is_committed(spark, path):
+        return False
+    df.write.mode("overwrite").parquet(path)
+    return True

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tradelens.sources.lines import FIELDS
+from tradelens.sources.tables import write_parquet_once
 
 LINE_SCHEMA = StructType(
     [
@@ -49,12 +50,13 @@ def publish_complete_result(output_dir: str):
     """``foreachBatch`` function writing each micro-batch's full result.
 
     Micro-batch ``n`` is written to ``output_dir/batch=n``; a batch replayed
-    after a failure overwrites its own folder, so publishing is idempotent.
-    The result of a complete-mode aggregate is bounded by its distinct keys.
+    after a failure finds its committed folder and keeps it, so publishing is
+    idempotent. The result of a complete-mode aggregate is bounded by its
+    distinct keys.
     """
 
     def publish(result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(os.path.join(output_dir, f"batch={batch_id}"))
+        write_parquet_once(result, os.path.join(output_dir, f"batch={batch_id}"))
 
     return publish
 

@@ -14,7 +14,7 @@ last load time, and the greatest reported_at at it -- and resolves its own
 rows with a running maximum over its distinct load times. Counted rows
 become per-batch partial counts per UTC day, late rows go to a side table,
 and the carried summary is saved per batch; every write is keyed by the
-batch id, so a replayed batch overwrites its own output.
+batch id, and a replayed batch keeps outputs already committed.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.operators.joins import small_side
-from tradelens.sources.tables import path_exists
+from tradelens.sources.tables import path_exists, write_parquet_once
 from tradelens.streaming.common import RECORD_SCHEMA, landing_stream, run_until_caught_up
 
 DAY_MICROS = 86_400_000_000
@@ -133,13 +133,15 @@ def run_daily_counts(spark: SparkSession, landing_dir: str, output_dir: str, che
         flagged = flagged.persist()
         try:
             on_time = flagged.where(~F.col("is_late"))
-            on_time.groupBy(utc_day(F.col("reported_at")).alias("day")).agg(
+            counts = on_time.groupBy(utc_day(F.col("reported_at")).alias("day")).agg(
                 F.count(F.lit(1)).alias("n_rows")
-            ).write.mode("overwrite").parquet(os.path.join(counts_dir, f"batch={batch_id}"))
-            flagged.where(F.col("is_late")).drop("is_late").write.mode("overwrite").parquet(
-                os.path.join(late_dir, f"batch={batch_id}")
             )
-            summary.write.mode("overwrite").parquet(os.path.join(state_dir, f"batch={batch_id}"))
+            write_parquet_once(counts, os.path.join(counts_dir, f"batch={batch_id}"))
+            write_parquet_once(
+                flagged.where(F.col("is_late")).drop("is_late"), os.path.join(late_dir, f"batch={batch_id}")
+            )
+            # The carried summary is written last: it marks the batch as done.
+            write_parquet_once(summary, os.path.join(state_dir, f"batch={batch_id}"))
         finally:
             flagged.unpersist()
 

@@ -7,15 +7,17 @@ costs the batch's own size, not a rewrite of the table:
 * ``<table>/log/batch=<id>`` holds one row per record of an applied batch;
 * ``<table>/base=<step>`` is a compacted current table as of ledger step
   ``step``, written every ``compact_every`` batches;
-* ``<table>/_ledger/step=<n>`` names the batch applied at step ``n``.
+* ``<table>/_ledger/step=<n>`` names the batch applied at step ``n``;
+* ``<table>/_bases/step=<n>`` marks a completed compaction at step ``n``.
 
 The current table is the base folded with the batches applied after it: per
 record_id the row with the greatest (loaded_at, batch_id) wins -- a later
 version replaces the row, a new record is inserted -- and the set of batch
 ids seen per record is kept. Folding is idempotent, so a batch applied twice
-changes nothing; a step interrupted before its ledger entry rewrites its own
-log folder on the next run, which then continues with the first batch the
-ledger does not name.
+changes nothing. Every folder is written once: a step interrupted before its
+ledger entry finds its committed log folder on the next run (or completes an
+uncommitted one), and the run continues with the first batch the ledger does
+not name.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.sources.records import ALL_COLUMNS
-from tradelens.sources.tables import path_exists
+from tradelens.sources.tables import is_committed, path_exists, write_parquet_once
 
 COMPACT_EVERY = 16
 
@@ -44,8 +46,12 @@ def _base_dir(table_dir: str, step: int) -> str:
     return os.path.join(table_dir, f"base={step}")
 
 
+def _bases_dir(table_dir: str) -> str:
+    return os.path.join(table_dir, "_bases")
+
+
 def applied_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Ledger rows (step, batch_id, base), or None before the first batch."""
+    """Ledger rows (step, batch_id), or None before the first batch."""
     ledger = _ledger_dir(table_dir)
     if not path_exists(spark, ledger):
         return None
@@ -87,9 +93,9 @@ def _state(spark: SparkSession, table_dir: str) -> tuple[int, int, list[int]]:
     if ledger is None:
         return 0, 0, []
     last = ledger.agg(F.max("step")).first()[0]
-    bases = ledger.where(F.col("base")).agg(F.max("step")).first()[0] or 0
-    if bases and not path_exists(spark, os.path.join(_base_dir(table_dir, bases), "_SUCCESS")):
-        bases = 0
+    bases = 0
+    if path_exists(spark, _bases_dir(table_dir)):
+        bases = spark.read.parquet(_bases_dir(table_dir)).agg(F.max("step")).first()[0] or 0
     tail = [r.batch_id for r in ledger.where(F.col("step") > bases).orderBy("step").select("batch_id").collect()]
     return last, bases, tail
 
@@ -132,13 +138,12 @@ def merge_batches(
         pending = pending[:max_batches]
     for batch_id in pending:
         rows = records.where(F.col("batch_id") == batch_id).dropDuplicates(["record_id"]).select(*ALL_COLUMNS)
-        rows.write.mode("overwrite").parquet(_log_dir(table_dir, batch_id))
+        write_parquet_once(rows, _log_dir(table_dir, batch_id))
         step += 1
-        compact = step % compact_every == 0
-        if compact:
-            _write_ledger(spark, table_dir, step, batch_id, base=False)
-            current_table(spark, table_dir).write.mode("overwrite").parquet(_base_dir(table_dir, step))
-        _write_ledger(spark, table_dir, step, batch_id, base=compact)
+        _write_marker(spark, os.path.join(_ledger_dir(table_dir), f"step={step}"), step, batch_id)
+        if step % compact_every == 0:
+            write_parquet_once(current_table(spark, table_dir), _base_dir(table_dir, step))
+            _write_marker(spark, os.path.join(_bases_dir(table_dir), f"step={step}"), step, batch_id)
     return len(pending)
 
 
@@ -148,14 +153,14 @@ def batches_by_id(spark: SparkSession, records: DataFrame, folder: str) -> DataF
     Written in one pass the first time (a completed layout is reused), so a
     merge step reads only its batch's folder instead of the whole feed.
     """
-    if not path_exists(spark, os.path.join(folder, "_SUCCESS")):
+    if not is_committed(spark, folder):
         records.select(*ALL_COLUMNS).write.mode("overwrite").partitionBy("batch_id").parquet(folder)
     return spark.read.parquet(folder).select(*ALL_COLUMNS)
 
 
-def _write_ledger(spark: SparkSession, table_dir: str, step: int, batch_id: int, *, base: bool) -> None:
-    entry = spark.createDataFrame([(step, batch_id, base)], "step long, batch_id long, base boolean")
-    entry.write.mode("overwrite").parquet(os.path.join(_ledger_dir(table_dir), f"step={step}"))
+def _write_marker(spark: SparkSession, path: str, step: int, batch_id: int) -> None:
+    entry = spark.createDataFrame([(step, batch_id)], "step long, batch_id long")
+    write_parquet_once(entry, path)
 
 
 def reapply_batch(spark: SparkSession, records: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
