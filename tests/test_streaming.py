@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 
 from tests.compare import same_rows
 from tradelens.operators import analyses
@@ -117,3 +118,18 @@ def test_running_reports_from_text_files(spark, scratch_dir):
     expected = analyses.amount_range_by_country_year(delivered_fields(_all_lines(spark)))
     got = delivered.current_amount_ranges(spark, out)
     assert same_rows(_rows(got.select(*expected.columns)), _rows(expected)) is None
+
+
+def test_ingest_text_files_exactly_once(spark, scratch_dir):
+    landing, table, ckpt = (os.path.join(scratch_dir, p) for p in ("text", "table", "ckpt"))
+    for wave, files in enumerate(WAVES):
+        folder = os.path.join(landing, f"wave{wave}")
+        os.makedirs(folder)
+        for fid, lines in files:
+            with open(os.path.join(folder, f"tx_{fid}.csv"), "w", encoding="utf-8") as handle:
+                handle.write("\n".join(lines) + "\n")
+        delivered.run_incremental_ingest(spark, landing, table, ckpt, source="text")
+        delivered.run_incremental_ingest(spark, landing, table, ckpt, source="text")
+    held = spark.read.parquet(table).select(F.regexp_extract("file_path", r"tx_([0-9]+)", 1).cast("long").alias("f"))
+    counts = {r.f: r["count"] for r in held.groupBy("f").count().collect()}
+    assert counts == {1: 2, 2: 1, 3: 2, 4: 3}

@@ -152,18 +152,27 @@ def run_incremental_ingest(
     checkpoint_dir: str,
     *,
     files_per_trigger: int = 1,
+    source: str = "lines",
 ) -> None:
     """Append the parsed lines of newly landed files to a Parquet table.
 
     The file sink and the checkpoint together record which files are done,
     so a restart resumes with the first file not yet committed and no file's
     rows are written twice. Rows are those of ``read_trade_files``: the first
-    line of each file and zero-length lines are dropped.
+    line of each file and zero-length lines are dropped. Text files
+    (``source="text"``) carry their ``file_path`` instead of file_id and
+    line_no.
     """
     from tradelens.sources.lines import body_lines, split_fields
 
-    lines = delivered_line_stream(spark, landing_dir, max_files_per_trigger=files_per_trigger)
-    parsed = split_fields(body_lines(lines).where(F.length("line") > 0))
+    if source == "text":
+        text = delivered_text_stream(spark, landing_dir, max_files_per_trigger=files_per_trigger)
+        parsed = split_fields(text.where(F.length("line") > 0), keep=("file_path",))
+    elif source == "lines":
+        lines = delivered_line_stream(spark, landing_dir, max_files_per_trigger=files_per_trigger)
+        parsed = split_fields(body_lines(lines).where(F.length("line") > 0))
+    else:
+        raise ValueError(f"unknown source {source!r}")
     writer = parsed.writeStream.format("parquet").option("path", table_dir).outputMode("append")
     run_until_caught_up(writer, checkpoint_dir)
 
