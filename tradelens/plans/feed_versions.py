@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelens.operators.versions import batch_audit, current_version, exact_dedup
 from tradelens.plans.feed_reports import avg_price_by_country_year_of
@@ -27,3 +28,19 @@ def current_avg_price_by_country_year(spark: SparkSession, tables_dir: str) -> D
 def batch_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct records, repeats and revisions per load batch."""
     return batch_audit(read_trade_records(spark, tables_dir))
+
+
+LATE_LOAD_DAYS = 60
+_DAY_MICROS = 86_400_000_000
+
+
+def late_rows_by_batch(spark: SparkSession, tables_dir: str, days: int = LATE_LOAD_DAYS) -> DataFrame:
+    """Per load batch: rows, rows loaded more than ``days`` days after they
+    were reported, and the longest delay in whole days."""
+    records = read_trade_records(spark, tables_dir)
+    delay = F.unix_micros("loaded_at") - F.unix_micros("reported_at")
+    return records.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(delay > F.lit(days * _DAY_MICROS), True)).alias("n_late"),
+        F.floor(F.max(delay) / F.lit(_DAY_MICROS)).cast("bigint").alias("max_delay_days"),
+    )
