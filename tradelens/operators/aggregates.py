@@ -22,8 +22,18 @@ def count_by(df: DataFrame, keys: Keys, *, alias: str = "n_transactions") -> Dat
 
 
 def mean_by(df: DataFrame, keys: Keys, col: str, *, alias: str = "avg_price") -> DataFrame:
-    """Double sum over count of the parsed measure; NaN propagates."""
-    return df.groupBy(*keys).agg(F.avg(col).alias(alias))
+    """Double sum over count of the measure; NaN propagates.
+
+    Null values (invalid measures) are skipped, and a group without any
+    value gives no row; the condition is on groups, so the measure is parsed
+    once per row.
+    """
+    return (
+        df.groupBy(*keys)
+        .agg(F.avg(col).alias(alias), F.count(col).alias("_values"))
+        .where(F.col("_values") > 0)
+        .drop("_values")
+    )
 
 
 def nan_propagating_range(col: str) -> tuple[Column, Column]:
@@ -46,15 +56,15 @@ def range_by(
 ) -> DataFrame:
     """Lowest and highest value per key, true extremes (negatives kept).
 
-    With ``skip_nan`` NaN values are ignored and a group holding only NaN
-    gives no row; otherwise a NaN makes both bounds NaN.
+    Null values (invalid measures) are skipped. With ``skip_nan`` NaN values
+    are ignored too; otherwise a NaN makes both bounds NaN. A group left
+    without values gives no row.
     """
     low_name, high_name = names
     if skip_nan:
-        return (
-            df.where(~F.isnan(col))
-            .groupBy(*keys)
-            .agg(F.min(col).alias(low_name), F.max(col).alias(high_name))
-        )
-    low, high = nan_propagating_range(col)
-    return df.groupBy(*keys).agg(low.alias(low_name), high.alias(high_name))
+        value = F.when(~F.isnan(col), F.col(col))
+        aggregates = [F.min(value).alias(low_name), F.max(value).alias(high_name), F.count(value).alias("_values")]
+    else:
+        low, high = nan_propagating_range(col)
+        aggregates = [low.alias(low_name), high.alias(high_name), F.count(col).alias("_values")]
+    return df.groupBy(*keys).agg(*aggregates).where(F.col("_values") > 0).drop("_values")

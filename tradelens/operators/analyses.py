@@ -23,15 +23,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.functions.numbers import parse_number
 from tradelens.operators.aggregates import count_by, mean_by, range_by
 from tradelens.operators.cleaning import (
     filter_equals,
     filter_equals_ignore_case,
     filter_non_blank,
-    parse_measure,
 )
 
 
+def _parsed(df: DataFrame, col: str) -> DataFrame:
+    """``col`` as a double, null where the text is not a valid number.
+
+    Rows are not filtered here: the aggregates skip nulls and drop groups
+    without values, so each measure is parsed once per row.
+    """
+    others = [c for c in df.columns if c != col]
+    return df.select(*others, parse_number(F.col(col), is_trimmed=True).alias(col))
+
+
 def country_transaction_count(df: DataFrame, country: str = "Brazil") -> DataFrame:
     """One row (country parameter, count) or no row when nothing matches."""
     rows = filter_equals_ignore_case(df.select("country"), country=country)
@@ -58,7 +68,7 @@ def transactions_by_flow(df: DataFrame) -> DataFrame:
 def country_avg_price_by_year(df: DataFrame, country: str = "Brazil") -> DataFrame:
     """Mean price per year text (blank included) for one country, all flows."""
     rows = filter_equals_ignore_case(df.select("country", "year", "price"), country=country)
-    return mean_by(parse_measure(rows, "price"), ["year"], "price")
+    return mean_by(_parsed(rows, "price"), ["year"], "price")
 
 
 def country_flow_avg_price_by_year(
@@ -68,7 +78,7 @@ def country_flow_avg_price_by_year(
     rows = filter_equals_ignore_case(
         df.select("country", "flow", "year", "price"), country=country, flow=flow
     )
-    return mean_by(parse_measure(rows, "price"), ["year"], "price")
+    return mean_by(_parsed(rows, "price"), ["year"], "price")
 
 
 def price_range_label(country: str, year: str) -> str:
@@ -84,7 +94,7 @@ def country_year_price_range(
         year=year,
     )
     return range_by(
-        parse_measure(rows, "price"),
+        _parsed(rows, "price"),
         [F.lit(price_range_label(country, year)).alias("label")],
         "price",
         skip_nan=True,
@@ -96,7 +106,7 @@ def amount_range_by_country_year(df: DataFrame) -> DataFrame:
     """Lowest and highest amount per (country, year) texts; NaN propagates."""
     rows = filter_non_blank(df.select("country", "year", "amount"), "country", "year")
     return range_by(
-        parse_measure(rows, "amount"),
+        _parsed(rows, "amount"),
         ["country", "year"],
         "amount",
         skip_nan=False,

@@ -131,17 +131,29 @@ def count_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _priced(records: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Trimmed ``fields`` and the price as a double (null when invalid).
+
+    Rows with an invalid price are kept here; aggregates count and average
+    only non-null prices and drop groups without one, so the price text is
+    parsed once per row.
+    """
     return trimmed_record_fields(records, fields + ("price",), keep=()).select(
         *fields, parse_number(F.col("price"), is_trimmed=True).alias("price")
-    ).where(F.col("price").isNotNull())
+    )
+
+
+def _priced_mean(rows: DataFrame, *keys) -> DataFrame:
+    return (
+        rows.groupBy(*keys)
+        .agg(F.count("price").alias("n_prices"), F.avg("price").alias("avg_price"))
+        .where(F.col("n_prices") > 0)
+    )
 
 
 def avg_price_by_country_year_of(records: DataFrame) -> DataFrame:
     """Mean price per (country_key, year) over rows with a country and a valid price."""
     rows = _priced(records, ("country", "year")).where(F.col("country") != "")
-    return rows.groupBy(country_key().alias("country_key"), "year").agg(
-        F.count(F.lit(1)).alias("n_prices"), F.avg("price").alias("avg_price")
-    )
+    return _priced_mean(rows, country_key().alias("country_key"), "year")
 
 
 def avg_price_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,18 +166,18 @@ def avg_price_by_country_flow_year(spark: SparkSession, tables_dir: str) -> Data
     rows = _priced(read_trade_records(spark, tables_dir), ("country", "flow", "year")).where(
         non_blank("country", "flow")
     )
-    return rows.groupBy(
-        country_key().alias("country_key"), folded(F.col("flow")).alias("flow_key"), "year"
-    ).agg(F.count(F.lit(1)).alias("n_prices"), F.avg("price").alias("avg_price"))
+    return _priced_mean(rows, country_key().alias("country_key"), folded(F.col("flow")).alias("flow_key"), "year")
 
 
 def price_range_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest and highest non-NaN price per country (any case) and year."""
-    rows = _priced(read_trade_records(spark, tables_dir), ("country", "year")).where(
-        non_blank("country", "year") & ~F.isnan("price")
-    )
-    return rows.groupBy(country_key().alias("country_key"), "year").agg(
-        F.min("price").alias("min_price"), F.max("price").alias("max_price")
+    rows = _priced(read_trade_records(spark, tables_dir), ("country", "year")).where(non_blank("country", "year"))
+    real = F.when(~F.isnan("price"), F.col("price"))
+    return (
+        rows.groupBy(country_key().alias("country_key"), "year")
+        .agg(F.min(real).alias("min_price"), F.max(real).alias("max_price"), F.count(real).alias("_n"))
+        .where(F.col("_n") > 0)
+        .drop("_n")
     )
 
 
@@ -197,8 +209,8 @@ def brazil_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flow_totals_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export and import value (sum of finite prices) and balance per country, year."""
     rows = _priced(read_trade_records(spark, tables_dir), ("country", "year", "flow")).where(
-        non_blank("country", "year") & finite(F.col("price"))
-    )
+        non_blank("country", "year")
+    ).where(finite(F.col("price")))
     exports = equals_ignore_case("flow", "Export")
     imports = equals_ignore_case("flow", "Import")
     totals = rows.where(exports | imports).groupBy(country_key().alias("country_key"), "year").agg(
@@ -211,8 +223,8 @@ def flow_totals_by_country_year(spark: SparkSession, tables_dir: str) -> DataFra
 def price_trend_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares slope of each country's yearly mean price over the years."""
     rows = _priced(read_trade_records(spark, tables_dir), ("country", "year")).where(
-        (F.col("country") != "") & finite(F.col("price")) & F.col("year").rlike("^[0-9]{4}$")
-    )
+        (F.col("country") != "") & F.col("year").rlike("^[0-9]{4}$")
+    ).where(finite(F.col("price")))
     yearly = rows.groupBy(country_key().alias("country_key"), "year").agg(
         F.avg("price").alias("mean_price")
     )
