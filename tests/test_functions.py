@@ -72,7 +72,8 @@ def test_mean_text(value, text):
 @pytest.mark.parametrize(
     "value, text",
     [(0.125, "0.13"), (2.675, "2.68"), (299.625, "299.63"), (-0.125, "-0.13"), (-0.001, "-0.00"),
-     (1e21, "1000000000000000000000.00"), (2.82879384806159e17, "282879384806159000.00"), (math.nan, "NaN")],
+     (1e21, "1000000000000000000000.00"), (2.82879384806159e17, "282879384806159000.00"), (math.nan, "NaN"),
+     (1e30, "1" + "0" * 30 + ".00"), (-1.7976931348623157e308, "-17976931348623157" + "0" * 292 + ".00")],
 )
 def test_range_text(value, text):
     assert two_decimals_text(value) == text

@@ -18,7 +18,7 @@ UDFs. They run only on aggregated report rows, never on the raw input.
 from __future__ import annotations
 
 import math
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pandas as pd
 from pyspark.sql import Column
@@ -31,6 +31,8 @@ from tradelens.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 _CENT = Decimal("0.01")
+# Wide enough for every double written out in full with two decimals.
+_WIDE = Context(prec=400)
 
 
 def _special(x: float) -> str | None:
@@ -70,7 +72,7 @@ def two_decimals_text(x: float) -> str:
     special = _special(x)
     if special is not None:
         return special
-    value = Decimal(repr(x)).quantize(_CENT, rounding=ROUND_HALF_UP)
+    value = Decimal(repr(x)).quantize(_CENT, rounding=ROUND_HALF_UP, context=_WIDE)
     return f"{value:f}"
 
 
