@@ -99,3 +99,25 @@ def test_parsing_matches_java_grammar(spark, texts):
         else:
             assert value is not None, text
             assert (math.isnan(value) and math.isnan(expected)) or value == expected, text
+
+
+_field_text = st.text(alphabet=st.sampled_from(list('ab ";\t,.1-') + [" ", "é"]), max_size=6)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(_field_text, min_size=1, max_size=25))
+def test_split_matches_python_split(spark, lines):
+    from tradelens.sources.lines import FIELDS, split_fields, trimmed_line_fields
+
+    rows = [(1, i + 2, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_id long, line_no long, line string")
+    raw = {r.line_no: r for r in split_fields(df).collect()}
+    clean = {r.line_no: r for r in trimmed_line_fields(df, FIELDS, keep=("line_no",)).collect()}
+    blank = "".join(chr(i) for i in range(33))
+    for _, line_no, line in rows:
+        parts = line.split(";")
+        assert raw[line_no].n_fields == len(parts)
+        for i, name in enumerate(FIELDS):
+            piece = parts[i] if i < len(parts) else ""
+            assert raw[line_no][name] == (piece or None)
+            assert clean[line_no][name] == piece.strip(blank)
