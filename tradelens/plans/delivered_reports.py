@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.formatting import cents_text, double_text
-from tradelens.functions.numbers import is_number
+from tradelens.functions.numbers import parse_number
 from tradelens.functions.text import equals_ignore_case
 from tradelens.operators import analyses
 from tradelens.operators.aggregates import nan_propagating_range
@@ -136,13 +136,25 @@ def _contribution(report: str, cond: Column, key_1: Column, key_2: Column | None
 
 
 def report_contributions(fields: DataFrame) -> DataFrame:
-    """One row per (line, report it counts in): report, key_1, key_2, value."""
+    """One row per (line, report it counts in): report, key_1, key_2, value.
+
+    Parsed numbers and the country/flow tests are computed once per line in a
+    projection; the expansion into report rows only combines them.
+    """
     c, y, fl, cat = F.col("country"), F.col("year"), F.col("flow"), F.col("category")
-    price_ok = is_number(F.col("price"))
-    amount_ok = is_number(F.col("amount"))
-    price = F.when(price_ok, F.col("price").try_cast("double"))
-    amount = F.when(amount_ok, F.col("amount").try_cast("double"))
-    brazil = equals_ignore_case(c, COUNTRY)
+    prepared = fields.select(
+        "country",
+        "year",
+        "flow",
+        "category",
+        parse_number(F.col("price"), is_trimmed=True).alias("_price"),
+        parse_number(F.col("amount"), is_trimmed=True).alias("_amount"),
+        equals_ignore_case(c, COUNTRY).alias("_brazil"),
+        equals_ignore_case(fl, FLOW).alias("_export"),
+    )
+    price, amount = F.col("_price"), F.col("_amount")
+    price_ok, amount_ok = price.isNotNull(), amount.isNotNull()
+    brazil = F.col("_brazil")
     parts = F.array(
         _contribution("brazil_transaction_count", brazil, F.lit(COUNTRY), None, None),
         _contribution("transactions_by_year", y != "", y, None, None),
@@ -156,16 +168,10 @@ def report_contributions(fields: DataFrame) -> DataFrame:
             None,
             price,
         ),
-        _contribution(
-            "brazil_export_avg_price_by_year",
-            brazil & equals_ignore_case(fl, FLOW) & price_ok,
-            y,
-            None,
-            price,
-        ),
+        _contribution("brazil_export_avg_price_by_year", brazil & F.col("_export") & price_ok, y, None, price),
         _contribution("amount_range_by_country_year", (c != "") & (y != "") & amount_ok, c, y, amount),
     )
-    return fields.select(F.inline(F.filter(parts, lambda p: p.isNotNull())))
+    return prepared.select(F.inline(F.filter(parts, lambda p: p.isNotNull())))
 
 
 def all_reports_from_fields(fields: DataFrame) -> DataFrame:
