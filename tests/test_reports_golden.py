@@ -154,3 +154,20 @@ def test_existing_output_is_refused(spark, scratch_dir):
 def test_usage_errors_exit_non_zero(spark, scratch_dir):
     assert main(["transactions_by_year"]) == 2
     assert main(["no_such_report", scratch_dir, os.path.join(scratch_dir, "x")]) == 1
+
+
+def test_module_entry_point_runs_as_a_job(scratch_dir):
+    """``python -m tradelens`` in its own process: report written, then refused."""
+    import subprocess
+    import sys
+
+    source = _write(os.path.join(scratch_dir, "edge"), {"a.csv": EDGE_A, "b.csv": EDGE_B})
+    out = os.path.join(scratch_dir, "by_flow")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo, PYSPARK_SUBMIT_ARGS="--master local[2] --conf spark.ui.enabled=false pyspark-shell")
+    command = [sys.executable, "-m", "tradelens", "transactions_by_flow", source, out]
+    first = subprocess.run(command, env=env, capture_output=True, text=True, timeout=600)
+    assert first.returncode == 0, first.stderr[-2000:]
+    assert read_report(out) == EDGE_EXPECTED["transactions_by_flow"]
+    second = subprocess.run(command, env=env, capture_output=True, text=True, timeout=600)
+    assert second.returncode == 1 and "already exists" in second.stderr
