@@ -169,3 +169,23 @@ def test_distributed_outliers_equal_task_local_outliers(spark):
     spread = sorted(tuple(r) for r in robust_outliers_by(rows, ["category", "year"], local_limit=0).collect())
     assert [r[:5] for r in local] == [r[:5] for r in spread]
     assert all(math.isclose(a[5], b[5], rel_tol=1e-9) for a, b in zip(local, spread))
+
+
+def test_clusters_are_a_fixed_point(spark, feed):
+    """Every country is nearest to the mean of its own cluster (k-means has converged)."""
+    folder, rows, _ = feed
+    result = {r.country_key: r.cluster for r in learning.country_trade_profile_clusters(spark, folder).collect()}
+    chosen = rows[(rows.country != "") & (rows.category != "")].copy()
+    chosen["key"] = chosen.country.str.lower()
+    shares = chosen.groupby(["key", "category"]).size().unstack(fill_value=0)
+    shares = shares.div(shares.sum(axis=1), axis=0)
+    vectors = shares.div(np.sqrt((shares ** 2).sum(axis=1)), axis=0)
+    labels = np.array([result[k] for k in vectors.index])
+    centers = {c: vectors[labels == c].mean(axis=0).to_numpy() for c in set(labels)}
+    data = vectors.to_numpy()
+    misplaced = 0
+    for i, label in enumerate(labels):
+        distances = {c: float(((data[i] - center) ** 2).sum()) for c, center in centers.items()}
+        if distances[label] > min(distances.values()) + 1e-9:
+            misplaced += 1
+    assert misplaced == 0
