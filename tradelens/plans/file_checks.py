@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.operators import file_checks as checks
@@ -69,3 +69,31 @@ def split_malformed_lines(lines: DataFrame, output_dir: str) -> dict[str, str]:
         "clean": os.path.join(output_dir, "outcome=clean"),
         "quarantine": os.path.join(output_dir, "outcome=quarantine"),
     }
+
+
+def transactions_by_year_and_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery month and year text: lines, and the change from the
+    previous delivery month that had that year.
+
+    The delivery month is the month of the YYYYMMDD date after 'tx_' in the
+    file name; files without a valid date are left out. Lines count as in
+    transactions_by_year (first line of each file dropped, non-blank year).
+    """
+    files = read_trade_files_table(spark, tables_dir)
+    day = F.date_from_unix_date((checks.period_start_micros(F.col("file_name")) / F.lit(checks.DAY_MICROS)).cast("int"))
+    periods = files.select("file_id", F.trunc(day, "month").alias("period")).where(F.col("period").isNotNull())
+    fields = checks.trimmed_fields_of(body_lines(read_trade_lines(spark, tables_dir)), ("year",))
+    counts = (
+        fields.where(F.col("year") != "")
+        .join(periods, "file_id")
+        .groupBy("period", "year")
+        .agg(F.count(F.lit(1)).alias("n_transactions"))
+    )
+    earlier = Window.partitionBy("year").orderBy("period")
+    return counts.select(
+        "period",
+        "year",
+        "n_transactions",
+        F.lag("period").over(earlier).alias("previous_period"),
+        (F.col("n_transactions") - F.lag("n_transactions").over(earlier)).alias("change"),
+    )
