@@ -135,14 +135,16 @@ def _contribution(report: str, cond: Column, key_1: Column, key_2: Column | None
     )
 
 
-def report_contributions(fields: DataFrame) -> DataFrame:
-    """One row per (line, report it counts in): report, key_1, key_2, value.
+def report_contributions(fields: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (line, report it counts in): ``carry`` columns, report,
+    key_1, key_2, value.
 
     Parsed numbers and the country/flow tests are computed once per line in a
     projection; the expansion into report rows only combines them.
     """
     c, y, fl, cat = F.col("country"), F.col("year"), F.col("flow"), F.col("category")
     prepared = fields.select(
+        *carry,
         "country",
         "year",
         "flow",
@@ -171,22 +173,28 @@ def report_contributions(fields: DataFrame) -> DataFrame:
         _contribution("brazil_export_avg_price_by_year", brazil & F.col("_export") & price_ok, y, None, price),
         _contribution("amount_range_by_country_year", (c != "") & (y != "") & amount_ok, c, y, amount),
     )
-    return prepared.select(F.inline(F.filter(parts, lambda p: p.isNotNull())))
+    return prepared.select(*carry, F.inline(F.filter(parts, lambda p: p.isNotNull())))
 
 
 def all_reports_from_fields(fields: DataFrame) -> DataFrame:
     """Every report row of the eight reports from one pass over ``fields``."""
+    return _reports_by(fields, [])
+
+
+def _reports_by(fields: DataFrame, extra: list[str]) -> DataFrame:
+    """The eight reports from one pass, also grouped by the ``extra`` columns."""
     kind = F.col("report")
     counts = kind.isin([s.name for s in REPORTS if s.kind == "count"])
     means = kind.isin([s.name for s in REPORTS if s.kind == "mean"])
     low, high = nan_propagating_range("value")
-    grouped = report_contributions(fields).groupBy("report", "key_1", "key_2").agg(
+    grouped = report_contributions(fields, tuple(extra)).groupBy(*extra, "report", "key_1", "key_2").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("value").alias("mean"),
         low.alias("low"),
         high.alias("high"),
     )
     return grouped.select(
+        *extra,
         "report",
         "key_1",
         "key_2",
@@ -305,3 +313,40 @@ def write_reports(
         return paths
     finally:
         texts.unpersist()
+
+
+def report_changes_between_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight reports per delivery month, with the change from the
+    previous delivery month that had the same report key.
+
+    The delivery month comes from the YYYYMMDD date after 'tx_' in the file
+    name; files without a valid date are left out. All eight reports are
+    computed in one pass (contributions keyed by month), and the lag window
+    runs over aggregated rows, partitioned by report key.
+    """
+    from tradelens.operators.file_checks import DAY_MICROS, period_start_micros
+    from tradelens.operators.joins import small_side
+    from tradelens.sources.lines import read_trade_files_table
+
+    files = read_trade_files_table(spark, tables_dir)
+    day = F.date_from_unix_date((period_start_micros(F.col("file_name")) / F.lit(DAY_MICROS)).cast("int"))
+    periods = small_side(
+        files.select("file_id", F.trunc(day, "month").alias("period")).where(F.col("period").isNotNull())
+    )
+    lines = body_lines(read_trade_lines(spark, tables_dir)).join(periods, "file_id")
+    fields = trimmed_line_fields(lines, FIELDS, keep=("period",))
+    per_month = _reports_by(fields, ["period"])
+    earlier = Window.partitionBy("report", "key_1", "key_2").orderBy("period")
+    return per_month.select(
+        "period",
+        "report",
+        "key_1",
+        "key_2",
+        "n_transactions",
+        "value_1",
+        "value_2",
+        F.lag("period").over(earlier).alias("previous_period"),
+        (F.coalesce(F.col("n_transactions").cast("double"), F.col("value_1"))
+         - F.lag(F.coalesce(F.col("n_transactions").cast("double"), F.col("value_1"))).over(earlier)).alias("change_1"),
+        (F.col("value_2") - F.lag("value_2").over(earlier)).alias("change_2"),
+    )
