@@ -58,17 +58,18 @@ def test_later_load_wins_ties_by_batch(spark):
     assert got == {1: (11, [10, 11]), 2: (10, [10, 12])}
 
 
-def test_resume_after_a_step_died_before_its_ledger_entry(spark, scratch_dir):
-    from tradelens.sources.tables import write_parquet_once
+def test_resume_after_a_step_was_interrupted(spark, scratch_dir):
     from tradelens.streaming.merge import _log_dir, batch_order
 
     records = read_trade_records(spark, tables("odd"))
     table = os.path.join(scratch_dir, "current")
     merge_batches(spark, records, table, max_batches=1, compact_every=2)
-    # The second batch's log folder is written, then the run stops.
+    # The second step stops mid-write: its folder holds a stray part file and no commit marker.
     second = [r.batch_id for r in batch_order(records).orderBy("first_loaded_at", "batch_id").collect()][1]
-    rows = records.where(f"batch_id = {second}").dropDuplicates(["record_id"]).select(*ALL_COLUMNS)
-    write_parquet_once(rows, _log_dir(table, second))
+    partial = _log_dir(table, 2, second)
+    os.makedirs(partial)
+    with open(os.path.join(partial, "part-00000-unfinished.parquet"), "wb") as handle:
+        handle.write(b"not a parquet file")
     merge_batches(spark, records, table, compact_every=2)
     got = {r.record_id: (r.batch_id, r.n_versions) for r in merged_records(spark, table).collect()}
     assert got == _expected(records)

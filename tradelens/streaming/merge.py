@@ -4,20 +4,18 @@ Load batches are applied in the order of their first load time (ties by
 batch_id). The current table is log-structured so that applying a batch
 costs the batch's own size, not a rewrite of the table:
 
-* ``<table>/log/batch=<id>`` holds one row per record of an applied batch;
-* ``<table>/base=<step>`` is a compacted current table as of ledger step
-  ``step``, written every ``compact_every`` batches;
-* ``<table>/_ledger/step=<n>`` names the batch applied at step ``n``;
-* ``<table>/_bases/step=<n>`` marks a completed compaction at step ``n``.
+* ``<table>/log/<step>-<batch_id>`` holds one row per record of the batch
+  applied at ``step``; its committed folders are the ledger of applied batches;
+* ``<table>/base=<step>`` is a compacted current table as of ``step``,
+  written every ``compact_every`` batches.
 
 The current table is the base folded with the batches applied after it: per
 record_id the row with the greatest (loaded_at, batch_id) wins -- a later
 version replaces the row, a new record is inserted -- and the set of batch
 ids seen per record is kept. Folding is idempotent, so a batch applied twice
-changes nothing. Every folder is written once: a step interrupted before its
-ledger entry finds its committed log folder on the next run (or completes an
-uncommitted one), and the run continues with the first batch the ledger does
-not name.
+changes nothing. Every folder is written once; a run lists the committed log
+folders, completes an uncommitted attempt if a stop left one, and continues
+with the first batch not yet logged.
 """
 
 from __future__ import annotations
@@ -28,34 +26,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.sources.records import ALL_COLUMNS
-from tradelens.sources.tables import is_committed, path_exists, write_parquet_once
+from tradelens.sources.tables import is_committed, write_parquet_once
 
 COMPACT_EVERY = 16
 
 
-def _ledger_dir(table_dir: str) -> str:
-    return os.path.join(table_dir, "_ledger")
+def _log_root(table_dir: str) -> str:
+    return os.path.join(table_dir, "log")
 
 
-def _log_dir(table_dir: str, batch_id: int | None = None) -> str:
-    log = os.path.join(table_dir, "log")
-    return log if batch_id is None else os.path.join(log, f"batch={batch_id}")
+def _log_dir(table_dir: str, step: int, batch_id: int) -> str:
+    return os.path.join(_log_root(table_dir), f"{step:010d}-{batch_id}")
 
 
 def _base_dir(table_dir: str, step: int) -> str:
     return os.path.join(table_dir, f"base={step}")
 
 
-def _bases_dir(table_dir: str) -> str:
-    return os.path.join(table_dir, "_bases")
+def _committed_children(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders of ``folder`` whose write completed."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = []
+    for status in fs.listStatus(root):
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            names.append(status.getPath().getName())
+    return names
 
 
-def applied_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Ledger rows (step, batch_id), or None before the first batch."""
-    ledger = _ledger_dir(table_dir)
-    if not path_exists(spark, ledger):
-        return None
-    return spark.read.parquet(ledger)
+def applied_batches(spark: SparkSession, table_dir: str) -> list[tuple[int, int]]:
+    """(step, batch_id) of every applied batch, in step order."""
+    entries = []
+    for name in _committed_children(spark, _log_root(table_dir)):
+        step, batch_id = name.split("-", 1)
+        entries.append((int(step), int(batch_id)))
+    return sorted(entries)
+
+
+def _latest_base(spark: SparkSession, table_dir: str) -> int:
+    steps = [int(n.split("=", 1)[1]) for n in _committed_children(spark, table_dir) if n.startswith("base=")]
+    return max(steps, default=0)
 
 
 def batch_order(records: DataFrame) -> DataFrame:
@@ -87,28 +100,17 @@ def apply_batch(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return fold(current, incoming.select(*ALL_COLUMNS))
 
 
-def _state(spark: SparkSession, table_dir: str) -> tuple[int, int, list[int]]:
-    """(last step, step of the newest base, batches applied after that base)."""
-    ledger = applied_batches(spark, table_dir)
-    if ledger is None:
-        return 0, 0, []
-    last = ledger.agg(F.max("step")).first()[0]
-    bases = 0
-    if path_exists(spark, _bases_dir(table_dir)):
-        bases = spark.read.parquet(_bases_dir(table_dir)).agg(F.max("step")).first()[0] or 0
-    tail = [r.batch_id for r in ledger.where(F.col("step") > bases).orderBy("step").select("batch_id").collect()]
-    return last, bases, tail
-
-
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The current table: newest base folded with the batches logged after it."""
-    last, base_step, tail = _state(spark, table_dir)
-    if last == 0:
+    applied = applied_batches(spark, table_dir)
+    if not applied:
         return None
+    base_step = _latest_base(spark, table_dir)
     base = spark.read.parquet(_base_dir(table_dir, base_step)) if base_step else None
+    tail = [(step, batch) for step, batch in applied if step > base_step]
     if not tail:
         return base
-    log = spark.read.parquet(*[_log_dir(table_dir, b) for b in tail]).select(*ALL_COLUMNS)
+    log = spark.read.parquet(*[_log_dir(table_dir, step, batch) for step, batch in tail]).select(*ALL_COLUMNS)
     return fold(base, log)
 
 
@@ -126,24 +128,21 @@ def merge_batches(
     step reads only its own batch. ``max_batches`` bounds this run (a later
     run resumes where it stopped).
     """
-    ledger = applied_batches(spark, table_dir)
-    step = 0 if ledger is None else ledger.agg(F.max("step")).first()[0]
-    order = batch_order(records)
-    if ledger is not None:
-        order = order.join(F.broadcast(ledger.select("batch_id")), "batch_id", "left_anti")
-    # One id per pending batch, in the order they are applied: the control
-    # list of this run, not data.
-    pending = [r.batch_id for r in order.orderBy("first_loaded_at", "batch_id").select("batch_id").collect()]
+    applied = applied_batches(spark, table_dir)
+    step = applied[-1][0] if applied else 0
+    done = {batch for _, batch in applied}
+    # One id per batch in the order they are applied: the control list of
+    # this run, not data.
+    order = batch_order(records).orderBy("first_loaded_at", "batch_id").select("batch_id").collect()
+    pending = [r.batch_id for r in order if r.batch_id not in done]
     if max_batches is not None:
         pending = pending[:max_batches]
     for batch_id in pending:
         rows = records.where(F.col("batch_id") == batch_id).dropDuplicates(["record_id"]).select(*ALL_COLUMNS)
-        write_parquet_once(rows, _log_dir(table_dir, batch_id))
         step += 1
-        _write_marker(spark, os.path.join(_ledger_dir(table_dir), f"step={step}"), step, batch_id)
+        write_parquet_once(rows, _log_dir(table_dir, step, batch_id))
         if step % compact_every == 0:
             write_parquet_once(current_table(spark, table_dir), _base_dir(table_dir, step))
-            _write_marker(spark, os.path.join(_bases_dir(table_dir), f"step={step}"), step, batch_id)
     return len(pending)
 
 
@@ -158,11 +157,6 @@ def batches_by_id(spark: SparkSession, records: DataFrame, folder: str) -> DataF
     return spark.read.parquet(folder).select(*ALL_COLUMNS)
 
 
-def _write_marker(spark: SparkSession, path: str, step: int, batch_id: int) -> None:
-    entry = spark.createDataFrame([(step, batch_id)], "step long, batch_id long")
-    write_parquet_once(entry, path)
-
-
 def reapply_batch(spark: SparkSession, records: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
     """The current table with an already applied batch merged once more."""
     return apply_batch(current_table(spark, table_dir), records.where(F.col("batch_id") == batch_id))
