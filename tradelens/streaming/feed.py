@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.operators.joins import small_side
-from tradelens.sources.tables import path_exists, write_parquet_once
-from tradelens.streaming.common import RECORD_SCHEMA, landing_stream, run_until_caught_up
+from tradelens.sources.tables import write_parquet_once
+from tradelens.streaming.common import RECORD_SCHEMA, landing_stream, published_batches, run_until_caught_up
 
 DAY_MICROS = 86_400_000_000
 LATE_AFTER_DAYS = 30
@@ -50,12 +50,14 @@ def utc_day(ts: F.Column) -> F.Column:
 
 
 def _carried(spark: SparkSession, state_dir: str, batch_id: int):
-    """Summary saved by the latest earlier batch, or None for the first one."""
-    if batch_id == 0 or not path_exists(spark, state_dir):
+    """Summary saved by the latest earlier batch, or None for the first one.
+
+    Only folder names are listed; the one summary needed is read.
+    """
+    earlier = [b for b in published_batches(spark, state_dir) if b < batch_id]
+    if not earlier:
         return None
-    saved = spark.read.parquet(state_dir).where(F.col("batch") < batch_id)
-    row = saved.orderBy(F.col("batch").desc()).limit(1).collect()
-    return row[0] if row else None
+    return spark.read.parquet(os.path.join(state_dir, f"batch={earlier[-1]}")).first()
 
 
 def split_late_rows(batch: DataFrame, carried) -> tuple[DataFrame, DataFrame]:
