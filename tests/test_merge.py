@@ -73,3 +73,23 @@ def test_resume_after_a_step_was_interrupted(spark, scratch_dir):
     merge_batches(spark, records, table, compact_every=2)
     got = {r.record_id: (r.batch_id, r.n_versions) for r in merged_records(spark, table).collect()}
     assert got == _expected(records)
+
+
+def test_written_current_table_is_keyed_by_record(spark, scratch_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from tradelens.plans.feed_versions import write_current_version
+
+    path = write_current_version(spark, tables("odd"), os.path.join(scratch_dir, "current"), partitions=4)
+    records = read_trade_records(spark, tables("odd"))
+    written = spark.read.parquet(path)
+    assert written.count() == records.select("record_id").distinct().count()
+    seen = set()
+    for part in glob.glob(os.path.join(path, "part-*.parquet")):
+        ids = pq.read_table(part, columns=["record_id"]).column(0).to_pylist()
+        assert ids == sorted(ids) and not (seen & set(ids))
+        seen |= set(ids)
+    with pytest.raises(Exception):
+        write_current_version(spark, tables("odd"), path)

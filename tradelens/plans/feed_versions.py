@@ -44,3 +44,23 @@ def late_rows_by_batch(spark: SparkSession, tables_dir: str, days: int = LATE_LO
         F.count(F.when(delay > F.lit(days * _DAY_MICROS), True)).alias("n_late"),
         F.floor(F.max(delay) / F.lit(_DAY_MICROS)).cast("bigint").alias("max_delay_days"),
     )
+
+
+def write_current_version(
+    spark: SparkSession, tables_dir: str, path: str, *, partitions: int | None = None
+) -> str:
+    """Write the current version of every record to ``path``, keyed by record_id.
+
+    Rows are hash-partitioned by record_id and sorted within each file, so a
+    record lives in exactly one file and lookups or later joins by record_id
+    read sorted runs. An existing ``path`` is refused.
+    """
+    current = current_version(read_trade_records(spark, tables_dir))
+    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        current.repartition(count, "record_id")
+        .sortWithinPartitions("record_id")
+        .write.mode("errorifexists")
+        .parquet(path)
+    )
+    return path
