@@ -4,10 +4,11 @@ Delivered files land in a folder in delivery order, either as the
 ';'-separated text files themselves (``source="text"``) or as Parquet files
 of their lines (file_id, line_no, line; ``source="lines"``). The stream drops
 each file's first line, splits and trims the fields exactly as the batch
-reports do, and keeps the
-running aggregate in Spark's state store: counts per year, (sum, count) per
-year for the mean export price, and (min, max, NaN seen) per country and
-year for the amount range. Each micro-batch publishes the updated result.
+reports do, and keeps the running aggregate in Spark's state store: counts
+per year, (sum, count) per year for the mean export price, and (min, max)
+per country and year for the amount range (NaN, ordered above every number,
+makes the maximum NaN, which then stands for both bounds). Each micro-batch
+publishes the updated result.
 Stopping and starting again with the same checkpoint folder resumes from the
 saved offsets and state, so no file is counted twice or skipped.
 """
