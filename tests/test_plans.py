@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.conftest import tables
 from tradelens.plans import delivered_reports, feed_reports, targets
 
@@ -35,3 +37,30 @@ def test_all_reports_scan_lines_once_and_shuffle_once(spark):
 def test_targets_join_aggregated_feed(spark):
     plan = _plan(targets.target_reports(spark, tables("sf0.001")))
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+PYTHON_ALLOWED = {
+    "report_files_text": "ArrowEvalPython",  # number text on aggregated report rows
+    "iterative_trimmed_mean_price_by_category": "FlatMapGroupsInPandas",  # groups that fit one task
+}
+BATCH_JOBS = [
+    "brazil_transaction_count", "transactions_by_year", "amount_range_by_country_year", "all_reports_one_scan",
+    "report_files_text", "report_changes_between_periods", "read_trade_files", "trimmed_fields",
+    "avg_price_by_country_flow_year", "country_year_sort_order", "counts_rollup_country_year_flow",
+    "top_countries_by_year", "price_trend_by_country", "approx_distinct_codes_by_country",
+    "approx_median_price_by_country_year", "approx_frequent_codes_by_country", "price_outlier_flags",
+    "iterative_trimmed_mean_price_by_category", "records_current_version", "batch_load_audit", "target_reports",
+    "duplicate_file_deliveries", "quarantine_malformed_lines", "feed_lines_reconciliation",
+]
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_row_at_a_time_python(spark, name):
+    from tests.jobs import job
+
+    df = job(name)(spark, tables("sf0.001"))
+    plan = _plan(df)
+    assert "BatchEvalPython" not in plan
+    python_nodes = {n for n in ("ArrowEvalPython", "FlatMapGroupsInPandas", "MapInArrow", "PythonMapInArrow") if n in plan}
+    allowed = {PYTHON_ALLOWED[name]} if name in PYTHON_ALLOWED else set()
+    assert python_nodes <= allowed, python_nodes
