@@ -124,10 +124,12 @@ def read_trade_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _contribution(report: str, cond: Column, key_1: Column, key_2: Column | None, value: Column | None) -> Column:
+    # Reports travel as small integer codes through the aggregation and get
+    # their names back afterwards.
     return F.when(
         cond,
         F.struct(
-            F.lit(report).alias("report"),
+            F.lit(REPORT_NAMES.index(report)).cast("tinyint").alias("report"),
             key_1.alias("key_1"),
             (key_2 if key_2 is not None else F.lit(None).cast("string")).alias("key_2"),
             (value if value is not None else F.lit(None).cast("double")).alias("value"),
@@ -187,13 +189,14 @@ def _reports_by(fields: DataFrame, extra: list[str]) -> DataFrame:
     counts = kind.isin([s.name for s in REPORTS if s.kind == "count"])
     means = kind.isin([s.name for s in REPORTS if s.kind == "mean"])
     low, high = nan_propagating_range("value")
+    named = F.element_at(F.array(*[F.lit(n) for n in REPORT_NAMES]), F.col("report").cast("int") + 1)
     grouped = report_contributions(fields, tuple(extra)).groupBy(*extra, "report", "key_1", "key_2").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("value").alias("mean"),
         low.alias("low"),
         high.alias("high"),
     )
-    return grouped.select(
+    return grouped.withColumn("report", named).select(
         *extra,
         "report",
         "key_1",
