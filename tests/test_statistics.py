@@ -129,6 +129,7 @@ def test_clusters_cover_every_country_once(spark, feed):
     chosen = rows[(rows.country != "") & (rows.category != "")]
     assert sorted(keys) == sorted(set(chosen.country.str.lower()))
     assert result.where("cluster < 0 or top_share <= 0 or top_share > 1").count() == 0
+    assert result.where(f"n_iterations >= {learning.MAX_KMEANS_ITERATIONS}").count() == 0
 
 
 def test_forecast_follows_the_fitted_line(spark, feed):

@@ -35,6 +35,7 @@ MAX_ITERATIONS = 30
 REGULARIZATION = 1e-4
 CLUSTERS = 6
 CLUSTER_SEED = 7
+MAX_KMEANS_ITERATIONS = 200
 
 
 def _described(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +119,8 @@ def country_category_shares(records: DataFrame) -> DataFrame:
 
 def country_trade_profile_clusters(spark: SparkSession, tables_dir: str, k: int = CLUSTERS) -> DataFrame:
     """Countries grouped by their category mix: country_key, cluster, rows,
-    the largest category and its share."""
+    the largest category and its share, and the k-means iterations run until
+    the centers stopped moving (below the iteration limit when it converged)."""
     shares = country_category_shares(read_trade_records(spark, tables_dir))
     # Pivot on a category index: category texts may differ only in case,
     # which column names cannot tell apart.
@@ -134,12 +136,14 @@ def country_trade_profile_clusters(spark: SparkSession, tables_dir: str, k: int
     vectors = VectorAssembler(inputCols=categories, outputCol="mix").transform(wide)
     unit = Normalizer(inputCol="mix", outputCol="features", p=2.0).transform(vectors)
     n_countries = unit.count()
-    model = KMeans(k=max(1, min(k, n_countries)), seed=CLUSTER_SEED, maxIter=200, tol=1e-6).fit(unit)
+    model = KMeans(k=max(1, min(k, n_countries)), seed=CLUSTER_SEED, maxIter=MAX_KMEANS_ITERATIONS, tol=1e-6).fit(unit)
+    iterations = model.summary.numIter
     clustered = model.transform(unit).select("country_key", "n_rows", F.col("prediction").cast("int").alias("cluster"))
     top = shares.groupBy("country_key").agg(F.max_by(F.struct("category", "share"), F.struct("share", "category")).alias("_top"))
     return clustered.join(top, "country_key").select(
         "country_key", "cluster", "n_rows",
         F.col("_top.category").alias("top_category"), F.col("_top.share").alias("top_share"),
+        F.lit(iterations).cast("int").alias("n_iterations"),
     )
 
 
