@@ -146,6 +146,14 @@ def test_forecast_follows_the_fitted_line(spark, feed):
             assert math.isclose(row.forecast_n, max(0.0, intercept + slope * row.forecast_year), rel_tol=1e-6, abs_tol=1e-6)
         else:
             assert row.forecast_n == float(per_year.iloc[0])
+        assert row.last_count == float(per_year.iloc[-1])
+        before = per_year.iloc[:-1]
+        if len(before) >= 2:
+            slope, intercept = np.polyfit(before.index.to_numpy(float), before.to_numpy(float), 1)
+            expected = max(0.0, intercept + slope * row.last_year)
+            assert math.isclose(row.backtest_forecast, expected, rel_tol=1e-6, abs_tol=1e-6)
+        else:
+            assert row.backtest_forecast is None
 
 
 def test_distributed_rounds_equal_task_local_rounds(spark):

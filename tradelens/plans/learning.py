@@ -147,11 +147,30 @@ def country_trade_profile_clusters(spark: SparkSession, tables_dir: str, k: int
     )
 
 
+def _line_fit(yearly: DataFrame) -> DataFrame:
+    """Per country: years, last year and its count, least-squares slope and intercept."""
+    return yearly.groupBy("country_key").agg(
+        F.count(F.lit(1)).cast("int").alias("n_years"),
+        F.max("year").alias("last_year"),
+        F.max_by("n", "year").alias("last_count"),
+        F.regr_slope("n", F.col("year").cast("double")).alias("slope"),
+        F.regr_intercept("n", F.col("year").cast("double")).alias("intercept"),
+    )
+
+
+def _predict(fit: DataFrame, target: F.Column) -> F.Column:
+    line = F.col("intercept") + F.col("slope") * target.cast("double")
+    return F.when(F.col("slope").isNull(), F.col("last_count")).otherwise(F.greatest(line, F.lit(0.0)))
+
+
 def forecast_country_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country: rows forecast for the year after its last year.
 
     Years are four-digit texts; the forecast is the least-squares line of
     rows on year, never below zero; a country seen in one year keeps its count.
+    As a back-test, the same rule fitted on the years before the last one
+    predicts the last year (``backtest_forecast``, next to its actual
+    ``last_count``); it is null for countries with fewer than two earlier years.
     """
     rows = trimmed_record_fields(read_trade_records(spark, tables_dir), ("country", "year"), keep=()).where(
         (F.col("country") != "") & F.col("year").rlike("^[0-9]{4}$")
@@ -159,21 +178,30 @@ def forecast_country_year_counts(spark: SparkSession, tables_dir: str) -> DataFr
     yearly = rows.groupBy(folded(F.col("country")).alias("country_key"), F.col("year").cast("int").alias("year")).agg(
         F.count(F.lit(1)).cast("double").alias("n")
     )
-    fit = yearly.groupBy("country_key").agg(
-        F.count(F.lit(1)).cast("int").alias("n_years"),
-        F.max("year").alias("last_year"),
-        F.max_by("n", "year").alias("last_count"),
-        F.regr_slope("n", F.col("year").cast("double")).alias("slope"),
-        F.regr_intercept("n", F.col("year").cast("double")).alias("intercept"),
+    fit = _line_fit(yearly)
+    last = fit.select("country_key", F.col("last_year").alias("_last"))
+    before = yearly.join(last, "country_key").where(F.col("year") < F.col("_last")).drop("_last")
+    earlier = _line_fit(before).where(F.col("n_years") >= 2).select(
+        "country_key", F.col("slope").alias("_slope_before"), F.col("intercept").alias("_intercept_before")
     )
     target = F.col("last_year") + 1
-    line = F.col("intercept") + F.col("slope") * target.cast("double")
-    forecast = F.when(F.col("slope").isNull(), F.col("last_count")).otherwise(F.greatest(line, F.lit(0.0)))
-    return fit.select(
+    result = fit.select(
         "country_key",
         "n_years",
         F.col("last_year").cast("int").alias("last_year"),
         target.cast("int").alias("forecast_year"),
         "slope",
-        forecast.alias("forecast_n"),
+        _predict(fit, target).alias("forecast_n"),
+        "last_count",
+    ).join(earlier, "country_key", "left")
+    backtest = F.col("_intercept_before") + F.col("_slope_before") * F.col("last_year").cast("double")
+    return result.select(
+        "country_key",
+        "n_years",
+        "last_year",
+        "forecast_year",
+        "slope",
+        "forecast_n",
+        "last_count",
+        F.when(F.col("_slope_before").isNotNull(), F.greatest(backtest, F.lit(0.0))).alias("backtest_forecast"),
     )
