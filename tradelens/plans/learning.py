@@ -158,7 +158,7 @@ def _line_fit(yearly: DataFrame) -> DataFrame:
     )
 
 
-def _predict(fit: DataFrame, target: F.Column) -> F.Column:
+def _line_value(target: F.Column) -> F.Column:
     line = F.col("intercept") + F.col("slope") * target.cast("double")
     return F.when(F.col("slope").isNull(), F.col("last_count")).otherwise(F.greatest(line, F.lit(0.0)))
 
@@ -191,7 +191,7 @@ def forecast_country_year_counts(spark: SparkSession, tables_dir: str) -> DataFr
         F.col("last_year").cast("int").alias("last_year"),
         target.cast("int").alias("forecast_year"),
         "slope",
-        _predict(fit, target).alias("forecast_n"),
+        _line_value(target).alias("forecast_n"),
         "last_count",
     ).join(earlier, "country_key", "left")
     backtest = F.col("_intercept_before") + F.col("_slope_before") * F.col("last_year").cast("double")
