@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -133,3 +134,22 @@ def test_ingest_text_files_exactly_once(spark, scratch_dir):
     held = spark.read.parquet(table).select(F.regexp_extract("file_path", r"tx_([0-9]+)", 1).cast("long").alias("f"))
     counts = {r.f: r["count"] for r in held.groupBy("f").count().collect()}
     assert counts == {1: 2, 2: 1, 3: 2, 4: 3}
+
+
+def test_running_amount_range_turns_nan_when_a_nan_arrives_later(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    # Made-up delivered files: finite amounts first, a NaN amount for the same group later.
+    waves = [
+        [(1, ["h", "Brazil;2016;x;x;Export;1;x;x;-4;k", "Brazil;2016;x;x;Export;1;x;x;7;k"])],
+        [(2, ["h", "Brazil;2016;x;x;Export;1;x;x;NaN;k", "Chile;2016;x;x;Export;1;x;x;2;k"])],
+    ]
+    results = []
+    for wave, files in enumerate(waves):
+        _land_lines(spark, landing, wave, files)
+        delivered.run_delivered_report(spark, "amount_ranges", landing, out, ckpt)
+        results.append({(r.country, r.year): (r.min_amount, r.max_amount) for r in delivered.current_amount_ranges(spark, out).collect()})
+    assert results[0] == {("Brazil", "2016"): (-4.0, 7.0)}
+    low, high = results[1][("Brazil", "2016")]
+    assert math.isnan(low) and math.isnan(high)
+    assert results[1][("Chile", "2016")] == (2.0, 2.0)
