@@ -14,7 +14,11 @@ from pyspark.sql import SparkSession
 
 
 def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+    """The folder holding the data sets; there is no default."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01, sf0.1 and odd")
+    return root
 
 
 def tables(name: str) -> str:
