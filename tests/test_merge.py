@@ -6,11 +6,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from tradelens.operators.versions import current_version
 from tradelens.sources.records import ALL_COLUMNS, read_trade_records
-from tradelens.streaming.merge import apply_batch, current_table, merge_batches, merged_records
+from tradelens.streaming.merge import apply_batch, batch_order, current_table, merge_batches, merged_records
 
 
 def _expected(records):
@@ -20,18 +21,21 @@ def _expected(records):
     return {k: (latest[k], versions[k]) for k in latest}
 
 
+def _first_batches(records, n):
+    order = batch_order(records).orderBy("first_loaded_at", "batch_id").collect()
+    return records.where(records.batch_id.isin([r.batch_id for r in order[:n]]))
+
+
 @pytest.mark.parametrize("compact_every", [1, 2, 16])
-def test_stop_resume_and_reapply(spark, scratch_dir, compact_every):
+def test_new_batches_after_restarts_and_reapplied_ones(spark, scratch_dir, compact_every):
     records = read_trade_records(spark, tables("odd"))
+    batches = records.select("batch_id").distinct().count()
     table = os.path.join(scratch_dir, "current")
-    assert merge_batches(spark, records, table, max_batches=1, compact_every=compact_every) == 1
-    first = current_table(spark, table)
-    assert first.count() == records.where(f"batch_id = {first.first().batch_id}").select("record_id").distinct().count()
-    applied = merge_batches(spark, records, table, compact_every=compact_every)
-    assert applied == records.select("batch_id").distinct().count() - 1
-    assert merge_batches(spark, records, table, compact_every=compact_every) == 0
-    got = {r.record_id: (r.batch_id, r.n_versions) for r in merged_records(spark, table).collect()}
-    assert got == _expected(records)
+    for offered, new in ((1, 1), (3, 2), (3, 0), (batches, batches - 3), (batches, 0)):
+        some = _first_batches(records, offered)
+        assert merge_batches(spark, some, table, compact_every=compact_every) == new
+        got = {r.record_id: (r.batch_id, r.n_versions) for r in merged_records(spark, table).collect()}
+        assert got == _expected(some)
     # Applying an already applied batch again changes nothing.
     before = sorted(tuple(r) for r in current_table(spark, table).collect())
     some_batch = records.select("batch_id").first().batch_id
@@ -39,6 +43,13 @@ def test_stop_resume_and_reapply(spark, scratch_dir, compact_every):
     assert sorted(tuple(r) for r in again.collect()) == before
 
 
+def test_small_batch_ids_stay_bigint(spark, scratch_dir):
+    records = read_trade_records(spark, tables("odd")).withColumn("batch_id", F.pmod("batch_id", F.lit(7)).cast("bigint"))
+    table = os.path.join(scratch_dir, "current")
+    merge_batches(spark, records, table)
+    assert dict(merged_records(spark, table).dtypes)["batch_id"] == "bigint"
+
+
 def test_later_load_wins_ties_by_batch(spark):
     t = dt.datetime(2024, 1, 1)
     later = dt.datetime(2024, 2, 1)
@@ -58,15 +69,12 @@ def test_later_load_wins_ties_by_batch(spark):
     assert got == {1: (11, [10, 11]), 2: (10, [10, 12])}
 
 
-def test_resume_after_a_step_was_interrupted(spark, scratch_dir):
-    from tradelens.streaming.merge import _log_dir, batch_order
-
+def test_resume_after_a_landing_was_interrupted(spark, scratch_dir):
     records = read_trade_records(spark, tables("odd"))
     table = os.path.join(scratch_dir, "current")
-    merge_batches(spark, records, table, max_batches=1, compact_every=2)
-    # The second step stops mid-write: its folder holds a stray part file and no commit marker.
-    second = [r.batch_id for r in batch_order(records).orderBy("first_loaded_at", "batch_id").collect()][1]
-    partial = _log_dir(table, 2, second)
+    merge_batches(spark, _first_batches(records, 1), table, compact_every=2)
+    # A run stopped mid-write: its folder holds a stray part file and no commit marker.
+    partial = os.path.join(table, "landed", "stopped", "batch_id=5")
     os.makedirs(partial)
     with open(os.path.join(partial, "part-00000-unfinished.parquet"), "wb") as handle:
         handle.write(b"not a parquet file")

@@ -137,10 +137,11 @@ def test_forecast_follows_the_fitted_line(spark, feed):
     got = {r.country_key: r for r in learning.forecast_country_year_counts(spark, folder).collect()}
     chosen = rows[(rows.country != "") & rows.year.str.fullmatch(r"[0-9]{4}")].copy()
     chosen["key"] = chosen.country.str.lower()
+    last = chosen.year.astype(int).max()
     for key, group in chosen.groupby("key"):
         per_year = group.groupby(group.year.astype(int)).size()
         row = got[key]
-        assert row.last_year == per_year.index.max() and row.forecast_year == row.last_year + 1
+        assert row.last_year == per_year.index.max() and row.forecast_year == last + 1
         if len(per_year) >= 2:
             slope, intercept = np.polyfit(per_year.index.to_numpy(float), per_year.to_numpy(float), 1)
             assert math.isclose(row.forecast_n, max(0.0, intercept + slope * row.forecast_year), rel_tol=1e-6, abs_tol=1e-6)
@@ -156,28 +157,34 @@ def test_forecast_follows_the_fitted_line(spark, feed):
             assert row.backtest_forecast is None
 
 
-def test_distributed_rounds_equal_task_local_rounds(spark):
-    """Groups too large for one task take distributed rounds with the same result."""
-    from tradelens.operators.statistics import iterative_trimmed_mean_by
-
-    rows = fs._finite_prices(spark, tables("odd"), ("category",)).where("category <> ''")
-    local = sorted(tuple(r) for r in iterative_trimmed_mean_by(rows, "category", "price").collect())
-    spread = sorted(tuple(r) for r in iterative_trimmed_mean_by(rows, "category", "price", local_limit=0).collect())
-    assert [r[:3] for r in local] == [r[:3] for r in spread]
-    assert all(math.isclose(a[3], b[3], rel_tol=1e-12) for a, b in zip(local, spread))
-
-
-def test_distributed_outliers_equal_task_local_outliers(spark):
-    """Groups too large for one task take exact distributed medians with the same flags."""
-    from tradelens.operators.statistics import robust_outliers_by
-
-    rows = fs._finite_prices(spark, tables("odd"), ("category", "year"), keep=("record_id", "batch_id")).where(
-        "category <> '' and year <> ''"
-    )
-    local = sorted(tuple(r) for r in robust_outliers_by(rows, ["category", "year"]).collect())
-    spread = sorted(tuple(r) for r in robust_outliers_by(rows, ["category", "year"], local_limit=0).collect())
-    assert [r[:5] for r in local] == [r[:5] for r in spread]
-    assert all(math.isclose(a[5], b[5], rel_tol=1e-9) for a, b in zip(local, spread))
+def _trimmed(values):
+    values, rounds = np.array(values), 0
+    while True:
+        kept = values[np.abs(values - values.mean()) <= 3 * values.std()] if values.min() < values.max() else values
+        if len(kept) == len(values):
+            return len(values), rounds, values.mean()
+        values, rounds = kept, rounds + 1
+
+
+def test_trimmed_mean_and_median_of_tied_values(spark):
+    """Made-up groups: equal prices, mostly equal ones, and outliers behind outliers."""
+    from tradelens.operators.statistics import exact_median_by, iterative_trimmed_mean_by
+
+    rng = np.random.default_rng(4)
+    groups = {
+        "equal": [0.1] * 3, "one": [5.0], "two": [1.0, 2.0], "tied": [7.0] * 700 + rng.normal(7, 3, 300).tolist(),
+        "steps": [float(10**k) for k in range(12)] + [1.0] * 400, "even": [1.0] * 50 + [3.0] * 50,
+    }
+    rows = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], "g string, v double").repartition(4)
+    got = {r.g: r for r in iterative_trimmed_mean_by(rows, "g", "v").collect()}
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        n, rounds, mean = _trimmed(values)
+        assert (got[g].n_kept, got[g].n_rounds) == (n, rounds)
+        assert math.isclose(got[g].trimmed_mean, mean, rel_tol=1e-9)
+    for band in (4e-6, 1e-9, 0.5):
+        medians = {r.g: r.m for r in exact_median_by(rows, ["g"], "v", alias="m", band=band).collect()}
+        assert medians == {g: float(np.median(values)) for g, values in groups.items()}
 
 
 def test_clusters_are_a_fixed_point(spark, feed):

@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from tradelens.functions.text import trimmed
 
 # Number spellings accepted as valid measures (decimal, hexadecimal float,
-# NaN and Infinity), anchored on the trimmed text.
+# NaN and Infinity), up to the true end of the trimmed text.
 NUMBER_PATTERN = (
     r"^[+-]?("
     r"NaN|Infinity"
     r"|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?"
     r"|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?"
-    r")$"
+    r")\z"
 )
 
 

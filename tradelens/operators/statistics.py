@@ -1,232 +1,98 @@
-"""Robust and iterative statistics as distributed Spark jobs.
-
-``exact_median_by`` gives exact medians per group. Groups that fit one task
-use Spark's exact ``percentile`` aggregate; a larger group is never gathered:
-an approximate quantile sketch (mergeable, built with partial aggregation)
-brackets the middle ranks, the rows below the bracket are counted, and only
-the few rows inside the bracket are ranked exactly. A group whose bracket
-misses the middle (the sketch's error bound makes that practically
-impossible) is ranked over its full range instead, so the result is always
-exact.
-
-``iterative_trimmed_mean_by`` repeats mean / standard deviation rounds per
-group until no value is removed. Groups that fit one task finish all rounds
-there; larger groups run distributed rounds, each one pass over the persisted
-values joined with a small per-group state that records every round's
-(mean, deviation) pair.
+"""Robust and iterative statistics as distributed Spark jobs, one way for groups of every size.
+
+``exact_median_by`` gives exact medians. A mergeable quantile sketch brackets
+each group's middle ranks, and only the distinct values inside the bracket are
+ranked, each with its count, so values that many rows share cost one row. A
+bracket that misses the middle is widened.
+
+``iterative_trimmed_mean_by`` repeats mean and standard deviation rounds until
+no value is removed. What a group keeps is always a range of values, so
+nothing but its bounds passes from one round to the next, and a group is
+finished when its lowest and highest value stay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.shipping import ship_by_value
-from tradelens.operators.joins import BROADCAST_ROWS, small_side
 from tradelens.operators.lineage import cut_lineage
 
-ship_by_value(__name__)
-
 SKETCH_ACCURACY = 1_000_000
 
 
-def exact_median_by(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    *,
-    alias: str = "median",
-    local_limit: int | None = None,
-) -> DataFrame:
+def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, *, alias: str = "median", band: float = 4e-6) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values when even).
 
-    Groups of at most ``local_limit`` values use Spark's exact ``percentile``
-    aggregate, which holds a group's distinct values in one task; larger
-    groups are selected through a quantile-sketch bracket and never gathered.
+    ``band`` is the share of ranks on either side of the middle that the first
+    bracket covers; the sketch's error bound lies well inside the default.
     """
     keys = list(keys)
-    limit = LOCAL_GROUP_LIMIT if local_limit is None else local_limit
-    sizes = cut_lineage(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
-    large = sizes.where(F.col("_n") > limit).select(*keys)
-    if large.limit(1).count() == 0:
-        return df.groupBy(*keys).agg(F.percentile(value, 0.5).alias(alias))
-    small = small_side(sizes.where(F.col("_n") <= limit).select(*keys))
-    local = df.join(small, keys).groupBy(*keys).agg(F.percentile(value, 0.5).alias(alias))
-    big = df.join(small_side(large), keys)
-    return local.unionByName(_bracketed_median_by(big, keys, value, alias))
-
-
-def _bracketed_median_by(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
-    """Exact medians of large groups through a quantile-sketch bracket."""
-    half_band = 4.0 / SKETCH_ACCURACY
-    sketch = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(
-            value, [max(0.0, 0.5 - half_band), min(1.0, 0.5 + half_band)], SKETCH_ACCURACY
-        ).alias("_q"),
-    )
-    bracket = sketch.select(
-        *keys,
-        "_n",
-        F.col("_q")[0].alias("_lo"),
-        F.col("_q")[1].alias("_hi"),
-        F.floor((F.col("_n") + 1) / 2).alias("_r1"),
-        (F.floor(F.col("_n") / 2) + 1).alias("_r2"),
-    )
-    v = F.col(value)
-    bracket = small_side(bracket)
-    tagged = df.select(*keys, value).join(bracket, keys)
-    placed = tagged.groupBy(*keys).agg(
-        F.first("_lo").alias("_lo"),
-        F.first("_hi").alias("_hi"),
-        F.first("_r1").alias("_r1"),
-        F.first("_r2").alias("_r2"),
-        F.count(F.when(v < F.col("_lo"), True)).alias("_below"),
-        F.count(F.when((v >= F.col("_lo")) & (v <= F.col("_hi")), True)).alias("_inside"),
-    )
-    ok = (F.col("_below") < F.col("_r1")) & (F.col("_below") + F.col("_inside") >= F.col("_r2"))
-    # Groups whose bracket missed the middle are ranked over their full range.
-    window_bounds = placed.select(
-        *keys,
-        F.when(ok, F.col("_lo")).otherwise(F.lit(float("-inf"))).alias("_lo"),
-        F.when(ok, F.col("_hi")).otherwise(F.lit(float("inf"))).alias("_hi"),
-        F.when(ok, F.col("_r1") - F.col("_below")).otherwise(F.col("_r1")).alias("_p1"),
-        F.when(ok, F.col("_r2") - F.col("_below")).otherwise(F.col("_r2")).alias("_p2"),
-    )
-    inside = df.select(*keys, value).join(small_side(window_bounds), keys).where(
-        (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    )
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(value))
-    ranked = inside.withColumn("_rank", rank)
-    middle = ranked.where((F.col("_rank") == F.col("_p1")) | (F.col("_rank") == F.col("_p2")))
-    return middle.groupBy(*keys).agg(
-        (
-            (F.max(F.when(F.col("_rank") == F.col("_p1"), v))
-             + F.max(F.when(F.col("_rank") == F.col("_p2"), v))) / 2.0
-        ).alias(alias)
-    )
-
-
-LOCAL_GROUP_LIMIT = 2_000_000
-
-_TRIMMED_SCHEMA = "n_kept long, n_rounds int, trimmed_mean double"
-
-
-def _trim_group_locally(width: float):
-    """pandas function trimming one group completely inside one task."""
-
-    def trim(group: pd.DataFrame) -> pd.DataFrame:
-        values = group.iloc[:, 1].to_numpy(dtype=float)
-        rounds = 0
-        while True:
-            mean, deviation = values.mean(), values.std()
-            kept = values[np.abs(values - mean) <= width * deviation]
-            if len(kept) == len(values):
-                break
-            values, rounds = kept, rounds + 1
-        return pd.DataFrame(
-            {
-                group.columns[0]: [group.iloc[0, 0]],
-                "n_kept": [len(values)],
-                "n_rounds": [rounds],
-                "trimmed_mean": [float(values.mean())],
-            }
+    rows, v = df.select(*keys, value), F.col(value)
+    found = None
+    while True:
+        shares = [max(0.0, 0.5 - band), min(1.0, 0.5 + band)]
+        bracket = rows.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, shares, SKETCH_ACCURACY).alias("_q")
         )
-
-    return trim
-
-
-def iterative_trimmed_mean_by(
-    df: DataFrame, key: str, value: str, *, width: float = 3.0, local_limit: int = LOCAL_GROUP_LIMIT
-) -> DataFrame:
+        # Values below the bracket count under null, which sorts first.
+        counted = (
+            rows.join(bracket, keys).where(v <= F.col("_q")[1])
+            .groupBy(*keys, "_n", F.when(v >= F.col("_q")[0], v).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+        )
+        order = Window.partitionBy(*keys).orderBy(F.col("_value").asc_nulls_first())
+        ranked = counted.withColumn("_until", F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        lower, upper = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+        middle = cut_lineage(ranked.groupBy(*keys).agg(
+            F.min_by("_value", F.when(F.col("_until") >= lower, F.col("_until"))).alias("_low"),
+            F.min_by("_value", F.when(F.col("_until") >= upper, F.col("_until"))).alias("_high"),
+        ))
+        hit = F.col("_low").isNotNull() & F.col("_high").isNotNull()
+        medians = middle.where(hit).select(*keys, ((F.col("_low") + F.col("_high")) / 2).alias(alias))
+        found = medians if found is None else found.unionByName(medians)
+        missed = middle.where(~hit).select(*keys)
+        if band >= 0.5 or missed.isEmpty():
+            return found
+        rows, band = rows.join(missed, keys, "left_semi"), band * 100
+
+
+def iterative_trimmed_mean_by(df: DataFrame, key: str, value: str, *, width: float = 3.0) -> DataFrame:
     """Per ``key``: remove values more than ``width`` population standard
     deviations from the mean, recompute, and stop when a round removes nothing.
 
     Returns key, n_kept, n_rounds (rounds that removed something), trimmed_mean.
-
-    Groups of at most ``local_limit`` values (known from the first pass's
-    counts) run all their rounds inside one task with ``applyInPandas``.
-    Larger groups are never gathered: they go through distributed rounds,
-    each one pass over the values joined with a small per-group state.
     """
-    values = df.select(key, value).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        first = cut_lineage(
-            values.groupBy(key).agg(
-                F.count(F.lit(1)).alias("n"),
-                F.avg(value).alias("m"),
-                F.stddev_pop(value).alias("s"),
-            )
-        )
-        small = small_side(first.where(F.col("n") <= local_limit).select(key))
-        local_schema = f"{key} {df.schema[key].dataType.simpleString()}, {_TRIMMED_SCHEMA}"
-        local = (
-            values.join(small, key)
-            .groupBy(key)
-            .applyInPandas(_trim_group_locally(width), local_schema)
-        )
-        large = first.where(F.col("n") > local_limit)
-        if large.limit(1).count() == 0:
-            return cut_lineage(local)
-        distributed = _trimmed_rounds(values.join(small_side(large.select(key)), key), large, key, value, width)
-        return cut_lineage(local.unionByName(distributed))
-    finally:
-        values.unpersist()
-
-
-def _trimmed_rounds(values: DataFrame, first: DataFrame, key: str, value: str, width: float) -> DataFrame:
-    """Distributed rounds for groups too large for one task."""
-    state = cut_lineage(
-        first.select(
-            key,
-            "n",
-            "m",
-            F.array(F.struct("m", "s")).alias("rounds"),
-            F.lit(0).alias("n_rounds"),
-            F.lit(True).alias("active"),
-        )
-    )
-    # Each round's state refers to the previous state twice, so its plan
-    # would double every round; the lineage is cut after every round.
-    active_groups = state.where("active").count()
-    while active_groups > 0:
-        active = state.where("active").select(key, "rounds")
-        if active_groups <= BROADCAST_ROWS:
-            active = F.broadcast(active)
-        kept = values.join(active, key).where(
-            F.forall("rounds", lambda r: F.abs(F.col(value) - r["m"]) <= F.lit(width) * r["s"])
-        )
-        stats = kept.groupBy(key).agg(
-            F.count(F.lit(1)).alias("n2"),
-            F.avg(value).alias("m2"),
-            F.stddev_pop(value).alias("s2"),
-        )
-        merged = state.join(stats, key, "left")
-        removed = F.col("active") & (F.coalesce(F.col("n2"), F.lit(0)) < F.col("n"))
-        state = cut_lineage(
-            merged.select(
-                key,
-                F.when(removed, F.col("n2")).otherwise(F.col("n")).alias("n"),
-                F.when(removed, F.col("m2")).otherwise(F.col("m")).alias("m"),
-                F.when(removed, F.array_append("rounds", F.struct(F.col("m2").alias("m"), F.col("s2").alias("s"))))
-                .otherwise(F.col("rounds"))
-                .alias("rounds"),
-                (F.col("n_rounds") + F.when(removed, 1).otherwise(0)).alias("n_rounds"),
-                removed.alias("active"),
-            )
+    values = cut_lineage(df.select(key, value))
+    v = F.col(value)
+
+    def measured(rows: DataFrame, rounds: int) -> DataFrame:
+        """State of each group; equal values have that value as their mean, without rounding."""
+        low, high = F.min(v), F.max(v)
+        return rows.groupBy(key).agg(
+            F.count(F.lit(1)).alias("n_kept"), F.lit(rounds).alias("n_rounds"), low.alias("_low"), high.alias("_high"),
+            F.when(low == high, low).otherwise(F.avg(v)).alias("trimmed_mean"), F.stddev_pop(v).alias("_deviation"),
         )
-        active_groups = state.where("active").count()
-    return state.select(
-        key,
-        F.col("n").cast("bigint").alias("n_kept"),
-        F.col("n_rounds").cast("int").alias("n_rounds"),
-        F.col("m").alias("trimmed_mean"),
-    )
+
+    def stays(x: F.Column) -> F.Column:
+        return F.abs(x - F.col("trimmed_mean")) <= F.lit(width) * F.col("_deviation")
+
+    finished = (F.col("_low") == F.col("_high")) | (stays(F.col("_low")) & stays(F.col("_high")))
+    state, done, rounds = cut_lineage(measured(values, 0)), [], 0
+    while True:
+        done.append(state.where(finished))
+        still = state.where(~finished)
+        if still.isEmpty():
+            break
+        rounds += 1
+        bounds = still.select(key, "_low", "_high", "trimmed_mean", "_deviation")
+        kept = values.join(bounds, key).where(v.between(F.col("_low"), F.col("_high")) & stays(v)).select(key, value)
+        state = cut_lineage(measured(kept, rounds))
+    result = done[0]
+    for part in done[1:]:
+        result = result.unionByName(part)
+    return result.select(key, "n_kept", "n_rounds", "trimmed_mean")
 
 
 def robust_outliers_by(
@@ -234,7 +100,6 @@ def robust_outliers_by(
     keys: Sequence[str],
     *,
     distance: float = 5.0,
-    local_limit: int | None = None,
 ) -> DataFrame:
     """Rows whose ``price`` is more than ``distance`` median absolute
     deviations from its group's median, with ``robust_z``.
@@ -242,10 +107,10 @@ def robust_outliers_by(
     ``rows`` holds record_id, batch_id, the ``keys`` and ``price``.
     """
     keys = list(keys)
-    med = small_side(exact_median_by(rows, keys, "price", alias="_med", local_limit=local_limit))
+    med = exact_median_by(rows, keys, "price", alias="_med")
     deviations = rows.join(med, keys).select(*keys, F.abs(F.col("price") - F.col("_med")).alias("_dev"))
-    mad = exact_median_by(deviations, keys, "_dev", alias="_mad", local_limit=local_limit)
-    scored = rows.join(small_side(med.join(mad, keys)), keys)
+    mad = exact_median_by(deviations, keys, "_dev", alias="_mad")
+    scored = rows.join(med.join(mad, keys), keys)
     gap = F.abs(F.col("price") - F.col("_med"))
     return scored.where((F.col("_mad") > 0) & (gap > F.lit(distance) * F.col("_mad"))).select(
         "record_id", "batch_id", *keys, "price", ((F.col("price") - F.col("_med")) / F.col("_mad")).alias("robust_z")

@@ -323,23 +323,20 @@ def report_changes_between_periods(spark: SparkSession, tables_dir: str) -> Data
     previous delivery month that had the same report key.
 
     The delivery month comes from the YYYYMMDD date after 'tx_' in the file
-    name; files without a valid date are left out. All eight reports are
-    computed in one pass (contributions keyed by month), and the lag window
+    name; files without a valid date are reported under a null month, which
+    has no previous one. All eight reports are computed in one pass (contributions keyed by month), and the lag window
     runs over aggregated rows, partitioned by report key.
     """
     from tradelens.operators.file_checks import DAY_MICROS, period_start_micros
-    from tradelens.operators.joins import small_side
     from tradelens.sources.lines import read_trade_files_table
 
     files = read_trade_files_table(spark, tables_dir)
     day = F.date_from_unix_date((period_start_micros(F.col("file_name")) / F.lit(DAY_MICROS)).cast("int"))
-    periods = small_side(
-        files.select("file_id", F.trunc(day, "month").alias("period")).where(F.col("period").isNotNull())
-    )
+    periods = files.select("file_id", F.trunc(day, "month").alias("period"))
     lines = body_lines(read_trade_lines(spark, tables_dir)).join(periods, "file_id")
     fields = trimmed_line_fields(lines, FIELDS, keep=("period",))
     per_month = _reports_by(fields, ["period"])
-    earlier = Window.partitionBy("report", "key_1", "key_2").orderBy("period")
+    earlier = Window.partitionBy("report", "key_1", "key_2", F.col("period").isNull()).orderBy("period")
     return per_month.select(
         "period",
         "report",

@@ -223,7 +223,7 @@ def flow_totals_by_country_year(spark: SparkSession, tables_dir: str) -> DataFra
 def price_trend_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares slope of each country's yearly mean price over the years."""
     rows = _priced(read_trade_records(spark, tables_dir), ("country", "year")).where(
-        (F.col("country") != "") & F.col("year").rlike("^[0-9]{4}$")
+        (F.col("country") != "") & F.col("year").rlike(r"^[0-9]{4}\z")
     ).where(finite(F.col("price")))
     yearly = rows.groupBy(country_key().alias("country_key"), "year").agg(
         F.avg("price").alias("mean_price")

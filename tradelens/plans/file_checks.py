@@ -76,12 +76,13 @@ def transactions_by_year_and_period(spark: SparkSession, tables_dir: str) -> Dat
     previous delivery month that had that year.
 
     The delivery month is the month of the YYYYMMDD date after 'tx_' in the
-    file name; files without a valid date are left out. Lines count as in
+    file name; files without a valid date are reported under a null month, which
+    has no previous one. Lines count as in
     transactions_by_year (first line of each file dropped, non-blank year).
     """
     files = read_trade_files_table(spark, tables_dir)
     day = F.date_from_unix_date((checks.period_start_micros(F.col("file_name")) / F.lit(checks.DAY_MICROS)).cast("int"))
-    periods = files.select("file_id", F.trunc(day, "month").alias("period")).where(F.col("period").isNotNull())
+    periods = files.select("file_id", F.trunc(day, "month").alias("period"))
     fields = checks.trimmed_fields_of(body_lines(read_trade_lines(spark, tables_dir)), ("year",))
     counts = (
         fields.where(F.col("year") != "")
@@ -89,7 +90,7 @@ def transactions_by_year_and_period(spark: SparkSession, tables_dir: str) -> Dat
         .groupBy("period", "year")
         .agg(F.count(F.lit(1)).alias("n_transactions"))
     )
-    earlier = Window.partitionBy("year").orderBy("period")
+    earlier = Window.partitionBy("year", F.col("period").isNull()).orderBy("period")
     return counts.select(
         "period",
         "year",

@@ -1,10 +1,10 @@
 """Models learned from the feed with Spark ML and built-in aggregates.
 
-* Category from description: descriptions are tokenized into words, the
-  vocabulary is learned by a distributed word count (words seen in at least
-  two descriptions, at most 65,536 of them), and a multinomial logistic
-  regression over word presence is fitted by distributed L-BFGS (one pass
-  over the data per iteration). Being discriminative, it learns that the one
+* Category from description: descriptions are tokenized into words, every
+  word is hashed to a feature, and a multinomial logistic regression over word
+  presence is fitted by distributed L-BFGS (one pass over the training rows
+  per iteration). Categories that differ only in case are learned as one and
+  returned in their most common spelling. Being discriminative, it learns that the one
   word naming the commodity decides the category and that the phrases around
   it, shared by many categories, do not. Rows whose record_id is divisible by
   5 are held out from learning and measure accuracy.
@@ -13,7 +13,7 @@
   assigns each country a cluster.
 * Count forecast: per country, an ordinary least-squares line through its
   (year, rows) points (``regr_slope`` / ``regr_intercept``) predicts the year
-  after its last one.
+  after the last one in the data.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, IndexToString, Normalizer, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, RegexTokenizer, StringIndexer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.text import folded
@@ -30,8 +31,10 @@ from tradelens.operators.cleaning import non_blank
 from tradelens.sources.records import read_trade_records, trimmed_record_fields
 
 HOLD_OUT_EVERY = 5
-VOCABULARY = 1 << 16
-MAX_ITERATIONS = 30
+WORD_FEATURES = 1 << 14
+TRAINING_ROWS = 500_000
+MAX_ITERATIONS = 200
+TOLERANCE = 1e-4
 REGULARIZATION = 1e-4
 CLUSTERS = 6
 CLUSTER_SEED = 7
@@ -49,44 +52,52 @@ def _held_out() -> F.Column:
     return F.pmod(F.col("record_id"), F.lit(HOLD_OUT_EVERY)) == 0
 
 
-def fit_category_model(labelled: DataFrame):
-    """Pipeline model predicting ``category`` from ``description``.
+def fit_category_model(labelled: DataFrame, training_rows: int = TRAINING_ROWS):
+    """Pipeline model predicting the folded ``category`` from ``description``.
 
-    Every optimizer iteration passes over the training rows, so training rows
-    that arrive in fewer partitions than the cluster's parallelism are spread
-    out once (only their two text columns move).
+    It is fitted on all labelled rows, or on about ``training_rows`` of them,
+    drawn by a hash of record_id. Training rows that arrive in fewer partitions
+    than the cluster's parallelism are spread out once. A fit that does not
+    settle within the iteration limit fails.
     """
+    share = training_rows / max(1, labelled.count())
+    drawn = F.pmod(F.xxhash64("record_id"), F.lit(1 << 30)) / (1 << 30) < share
     parallelism = labelled.sparkSession.sparkContext.defaultParallelism
-    labelled = labelled.select("description", "category")
+    labelled = labelled.where(drawn).select("description", folded(F.col("category")).alias("category"))
     if labelled.rdd.getNumPartitions() < parallelism:
         labelled = labelled.repartition(parallelism)
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip")
     tokens = RegexTokenizer(inputCol="description", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
-    terms = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=VOCABULARY, minDF=2.0, binary=True
-    )
+    terms = HashingTF(inputCol="tokens", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
     classifier = LogisticRegression(
         featuresCol="features", labelCol="label", family="multinomial",
-        maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, elasticNetParam=0.0,
+        maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=REGULARIZATION, elasticNetParam=0.0,
     )
-    return Pipeline(stages=[indexer, tokens, terms, classifier]).fit(labelled)
+    model = Pipeline(stages=[indexer, tokens, terms, classifier]).fit(labelled)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the category model did not settle within {MAX_ITERATIONS} iterations")
+    return model
 
 
-def _predict(model, rows: DataFrame) -> DataFrame:
-    labels = model.stages[0].labels
-    to_text = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
+def _predict(model, rows: DataFrame, spellings: DataFrame) -> DataFrame:
+    """``rows`` with predicted_category, spelled as ``spellings`` (folded, predicted_category) says."""
+    to_text = IndexToString(inputCol="prediction", outputCol="folded", labels=model.stages[0].labels)
     # The indexer stage is only needed for learning; prediction starts at the tokenizer.
     scored = rows
     for stage in model.stages[1:]:
         scored = stage.transform(scored)
-    return to_text.transform(scored)
+    return to_text.transform(scored).join(spellings, "folded")
 
 
 def _train_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _described(spark, tables_dir)
     labelled = rows.where((F.col("category") != "") & ~_held_out())
-    model = fit_category_model(labelled)
-    return _predict(model, rows)
+    spellings = (
+        labelled.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(folded(F.col("category")).alias("folded"))
+        .agg(F.max_by("category", F.struct("n", "category")).alias("predicted_category"))
+    )
+    return _predict(fit_category_model(labelled), rows, spellings)
 
 
 def category_from_description(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,22 +133,22 @@ def country_trade_profile_clusters(spark: SparkSession, tables_dir: str, k: int
     the largest category and its share, and the k-means iterations run until
     the centers stopped moving (below the iteration limit when it converged)."""
     shares = country_category_shares(read_trade_records(spark, tables_dir))
-    # Pivot on a category index: category texts may differ only in case,
-    # which column names cannot tell apart.
-    indexed = StringIndexer(inputCol="category", outputCol="category_index").fit(shares).transform(shares)
-    wide = (
-        indexed.withColumn("category_index", F.col("category_index").cast("int").cast("string"))
-        .groupBy("country_key", "n_rows")
-        .pivot("category_index")
-        .agg(F.first("share"))
-        .fillna(0.0)
+    indexer = StringIndexer(inputCol="category", outputCol="category_index").fit(shares)
+    entry = F.struct(F.col("category_index").cast("int"), "share")
+    mixes = indexer.transform(shares).groupBy("country_key", "n_rows").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("shares")
+    )
+    share = F.transform(
+        F.sequence(F.lit(0), F.lit(max(0, len(indexer.labels) - 1))),
+        lambda i: F.coalesce(F.try_element_at("shares", i), F.lit(0.0)),
     )
-    categories = [c for c in wide.columns if c not in ("country_key", "n_rows")]
-    vectors = VectorAssembler(inputCols=categories, outputCol="mix").transform(wide)
+    vectors = mixes.select("country_key", "n_rows", array_to_vector(share).alias("mix"))
     unit = Normalizer(inputCol="mix", outputCol="features", p=2.0).transform(vectors)
     n_countries = unit.count()
     model = KMeans(k=max(1, min(k, n_countries)), seed=CLUSTER_SEED, maxIter=MAX_KMEANS_ITERATIONS, tol=1e-6).fit(unit)
     iterations = model.summary.numIter
+    if iterations >= MAX_KMEANS_ITERATIONS:
+        raise RuntimeError(f"the clusters did not settle within {MAX_KMEANS_ITERATIONS} iterations")
     clustered = model.transform(unit).select("country_key", "n_rows", F.col("prediction").cast("int").alias("cluster"))
     top = shares.groupBy("country_key").agg(F.max_by(F.struct("category", "share"), F.struct("share", "category")).alias("_top"))
     return clustered.join(top, "country_key").select(
@@ -164,7 +175,7 @@ def _line_value(target: F.Column) -> F.Column:
 
 
 def forecast_country_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per country: rows forecast for the year after its last year.
+    """Per country: rows forecast for the year after the last one in the data.
 
     Years are four-digit texts; the forecast is the least-squares line of
     rows on year, never below zero; a country seen in one year keeps its count.
@@ -173,7 +184,7 @@ def forecast_country_year_counts(spark: SparkSession, tables_dir: str) -> DataFr
     ``last_count``); it is null for countries with fewer than two earlier years.
     """
     rows = trimmed_record_fields(read_trade_records(spark, tables_dir), ("country", "year"), keep=()).where(
-        (F.col("country") != "") & F.col("year").rlike("^[0-9]{4}$")
+        (F.col("country") != "") & F.col("year").rlike(r"^[0-9]{4}\z")
     )
     yearly = rows.groupBy(folded(F.col("country")).alias("country_key"), F.col("year").cast("int").alias("year")).agg(
         F.count(F.lit(1)).cast("double").alias("n")
@@ -184,7 +195,8 @@ def forecast_country_year_counts(spark: SparkSession, tables_dir: str) -> DataFr
     earlier = _line_fit(before).where(F.col("n_years") >= 2).select(
         "country_key", F.col("slope").alias("_slope_before"), F.col("intercept").alias("_intercept_before")
     )
-    target = F.col("last_year") + 1
+    # One row per country: the window holds no more than that.
+    target = F.max("last_year").over(Window.partitionBy()) + 1
     result = fit.select(
         "country_key",
         "n_years",

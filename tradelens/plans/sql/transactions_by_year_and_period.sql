@@ -8,9 +8,9 @@ WITH periods AS (
 ), counts AS (
   SELECT p.period, y.year, count(*) AS n_transactions
   FROM years y JOIN periods p USING (file_id)
-  WHERE y.year <> '' AND p.period IS NOT NULL GROUP BY p.period, y.year
+  WHERE y.year <> '' GROUP BY p.period, y.year
 )
 SELECT period, year, n_transactions,
-  lag(period) OVER (PARTITION BY year ORDER BY period) AS previous_period,
-  n_transactions - lag(n_transactions) OVER (PARTITION BY year ORDER BY period) AS change
+  lag(period) OVER (PARTITION BY year, period IS NULL ORDER BY period) AS previous_period,
+  n_transactions - lag(n_transactions) OVER (PARTITION BY year, period IS NULL ORDER BY period) AS change
 FROM counts

@@ -1,11 +1,11 @@
 """Batch-by-batch upsert of the feed into a current table keyed by record.
 
 Load batches are applied in the order of their first load time (ties by
-batch_id). The current table is log-structured so that applying a batch
-costs the batch's own size, not a rewrite of the table:
+batch_id). The rows of new batches are written once, and applying a batch only
+notes it in a ledger that says which of those rows count:
 
-* ``<table>/log/<step>-<batch_id>`` holds one row per record of the batch
-  applied at ``step``; its committed folders are the ledger of applied batches;
+* ``<table>/landed/<id>`` holds the rows of the batches one run brought, by batch;
+* ``<table>/ledger/<step>-<batch_id>`` marks the batch applied at ``step``;
 * ``<table>/base=<step>`` is a compacted current table as of ``step``,
   written every ``compact_every`` batches.
 
@@ -13,61 +13,73 @@ The current table is the base folded with the batches applied after it: per
 record_id the row with the greatest (loaded_at, batch_id) wins -- a later
 version replaces the row, a new record is inserted -- and the set of batch
 ids seen per record is kept. Folding is idempotent, so a batch applied twice
-changes nothing. Every folder is written once; a run lists the committed log
-folders, completes an uncommitted attempt if a stop left one, and continues
-with the first batch not yet logged.
+changes nothing. Every folder is written once. A run that was stopped leaves
+nothing half applied: the next one lands what is missing and continues with
+the first batch that the ledger does not have.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.sources.records import ALL_COLUMNS
 from tradelens.sources.tables import is_committed, write_parquet_once
+from tradelens.streaming.common import RECORD_SCHEMA
 
 COMPACT_EVERY = 16
-
-
-def _log_root(table_dir: str) -> str:
-    return os.path.join(table_dir, "log")
-
-
-def _log_dir(table_dir: str, step: int, batch_id: int) -> str:
-    return os.path.join(_log_root(table_dir), f"{step:010d}-{batch_id}")
+FILES_PER_BATCH = 4
 
 
 def _base_dir(table_dir: str, step: int) -> str:
     return os.path.join(table_dir, f"base={step}")
 
 
-def _committed_children(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the sub-folders of ``folder`` whose write completed."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    names = []
-    for status in fs.listStatus(root):
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            names.append(status.getPath().getName())
-    return names
+def _folder(spark: SparkSession, path: str):
+    """Hadoop file system and path of a folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _children(spark: SparkSession, folder: str) -> list[str]:
+    fs, path = _folder(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(path)) if fs.exists(path) else []
 
 
 def applied_batches(spark: SparkSession, table_dir: str) -> list[tuple[int, int]]:
     """(step, batch_id) of every applied batch, in step order."""
-    entries = []
-    for name in _committed_children(spark, _log_root(table_dir)):
-        step, batch_id = name.split("-", 1)
-        entries.append((int(step), int(batch_id)))
-    return sorted(entries)
+    entries = (name.split("-", 1) for name in _children(spark, os.path.join(table_dir, "ledger")))
+    return sorted((int(step), int(batch_id)) for step, batch_id in entries)
+
+
+def landed_rows(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Rows of all batches that were written completely, or None."""
+    root = os.path.join(table_dir, "landed")
+    parts = [os.path.join(root, name) for name in _children(spark, root)]
+    rows = [spark.read.schema(RECORD_SCHEMA).parquet(p).select(*ALL_COLUMNS) for p in parts if is_committed(spark, p)]
+    return reduce(DataFrame.unionByName, rows) if rows else None
+
+
+def land_batches(spark: SparkSession, records: DataFrame, table_dir: str) -> None:
+    """Write the rows of batches that were not landed before, once, in one job."""
+    landed = landed_rows(spark, table_dir)
+    if landed is not None:
+        records = records.join(landed.select("batch_id").distinct(), "batch_id", "left_anti")
+        if records.isEmpty():
+            return
+    spread = F.pmod(F.xxhash64("record_id"), F.lit(FILES_PER_BATCH))
+    records.select(*ALL_COLUMNS).repartition("batch_id", spread).write.partitionBy("batch_id").parquet(
+        os.path.join(table_dir, "landed", uuid.uuid4().hex)
+    )
 
 
 def _latest_base(spark: SparkSession, table_dir: str) -> int:
-    steps = [int(n.split("=", 1)[1]) for n in _committed_children(spark, table_dir) if n.startswith("base=")]
+    steps = [int(n.split("=", 1)[1]) for n in _children(spark, table_dir)
+             if n.startswith("base=") and is_committed(spark, os.path.join(table_dir, n))]
     return max(steps, default=0)
 
 
@@ -107,61 +119,35 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
         return None
     base_step = _latest_base(spark, table_dir)
     base = spark.read.parquet(_base_dir(table_dir, base_step)) if base_step else None
-    tail = [(step, batch) for step, batch in applied if step > base_step]
+    tail = [batch for step, batch in applied if step > base_step]
     if not tail:
         return base
-    log = spark.read.parquet(*[_log_dir(table_dir, step, batch) for step, batch in tail]).select(*ALL_COLUMNS)
-    return fold(base, log)
-
-
-def merge_batches(
-    spark: SparkSession,
-    records: DataFrame,
-    table_dir: str,
-    *,
-    max_batches: int | None = None,
-    compact_every: int = COMPACT_EVERY,
-) -> int:
-    """Apply pending batches in load order; returns how many were applied.
-
-    ``records`` should be laid out by batch (see ``batches_by_id``) so that a
-    step reads only its own batch. ``max_batches`` bounds this run (a later
-    run resumes where it stopped).
+    return fold(base, landed_rows(spark, table_dir).where(F.col("batch_id").isin(tail)))
+
+
+def merge_batches(spark: SparkSession, records: DataFrame, table_dir: str, *, compact_every: int = COMPACT_EVERY) -> int:
+    """Apply the batches of ``records`` that the table lacks, in load order; returns how many.
+
+    ``records`` may hold any batches, applied or new, so a later run offers
+    the grown feed. A batch is taken as complete when it is first offered.
     """
+    land_batches(spark, records, table_dir)
     applied = applied_batches(spark, table_dir)
     step = applied[-1][0] if applied else 0
     done = {batch for _, batch in applied}
     # One id per batch in the order they are applied: the control list of
     # this run, not data.
-    order = batch_order(records).orderBy("first_loaded_at", "batch_id").select("batch_id").collect()
+    order = batch_order(landed_rows(spark, table_dir)).orderBy("first_loaded_at", "batch_id").select("batch_id").collect()
     pending = [r.batch_id for r in order if r.batch_id not in done]
-    if max_batches is not None:
-        pending = pending[:max_batches]
     for batch_id in pending:
-        rows = records.where(F.col("batch_id") == batch_id).dropDuplicates(["record_id"]).select(*ALL_COLUMNS)
         step += 1
-        write_parquet_once(rows, _log_dir(table_dir, step, batch_id))
+        fs, mark = _folder(spark, os.path.join(table_dir, "ledger", f"{step:010d}-{batch_id}"))
+        fs.createNewFile(mark)
         if step % compact_every == 0:
             write_parquet_once(current_table(spark, table_dir), _base_dir(table_dir, step))
     return len(pending)
 
 
-def batches_by_id(spark: SparkSession, records: DataFrame, folder: str) -> DataFrame:
-    """The feed laid out as Parquet partitioned by batch_id under ``folder``.
-
-    Written in one pass the first time (a completed layout is reused), so a
-    merge step reads only its batch's folder instead of the whole feed.
-    """
-    if not is_committed(spark, folder):
-        records.select(*ALL_COLUMNS).write.mode("overwrite").partitionBy("batch_id").parquet(folder)
-    return spark.read.parquet(folder).select(*ALL_COLUMNS)
-
-
-def reapply_batch(spark: SparkSession, records: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
-    """The current table with an already applied batch merged once more."""
-    return apply_batch(current_table(spark, table_dir), records.where(F.col("batch_id") == batch_id))
-
-
 def merged_records(spark: SparkSession, table_dir: str) -> DataFrame:
     """record_id, batch_id of the held row, and the number of versions seen."""
     table = current_table(spark, table_dir)
