@@ -26,7 +26,7 @@ from tradelens.llm.settings import read_table
 
 ORDER = 3
 SAMPLE_TEXTS = 2_000
-MOST_CONTEXTS = 16_384
+MOST_CONTEXTS = 8_192
 UNDETERMINED = "und"
 CHUNK_BYTES = 1 << 20
 _PAD = 0x20
@@ -123,7 +123,7 @@ def build(languages: list[str], language: np.ndarray, gram: np.ndarray, n: np.nd
     parts = [symbol[(gram >> (8 * back)) & 0xFF].astype(np.int64) for back in range(ORDER + 1)]
     # The longest known context of any three symbols, and the costs after each context.
     state = np.zeros(symbols**ORDER, np.int32)
-    bits = [np.full((1, symbols, len(languages)), 8.0)]
+    bits = [np.full((1, symbols, len(languages)), 8.0, np.float32)]
     first, below = 0, np.zeros(1, np.int64)
     for order in range(ORDER + 1):
         context = sum((parts[back] * symbols ** (back - 1) for back in range(1, order + 1)), np.zeros(len(n), np.int64))
@@ -133,20 +133,20 @@ def build(languages: list[str], language: np.ndarray, gram: np.ndarray, n: np.nd
             known = np.sort(known[np.argsort(-often, kind="stable")[:most_contexts]])
         at = np.minimum(np.searchsorted(known, context), len(known) - 1)
         kept = known[at] == context
-        seen = np.zeros((len(known), symbols, len(languages)))
+        seen = np.zeros((len(known), symbols, len(languages)), np.float32)
         np.add.at(seen, (at[kept], parts[0][kept], language[kept]), n[kept])
         total, different = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
         shorter = below[known % symbols ** max(order - 1, 0)] if order else np.zeros(len(known), np.int64)
         with np.errstate(divide="ignore", invalid="ignore"):
-            escape = np.where(total > 0, -np.log2(different / (total + different)), 0.0)
-            cost = np.where(seen > 0, -np.log2(seen / (total + different)), escape + np.concatenate(bits)[shorter])
+            escape = np.where(total > 0, -np.log2(different / (total + different)), 0.0).astype(np.float32)
+            cost = np.where(seen > 0, -np.log2(seen / (total + different).astype(np.float32)), escape + np.concatenate(bits)[shorter])
         first += len(bits[-1])
         bits.append(cost)
         grown = np.tile(below, symbols) if order else np.zeros(1, np.int64)
         grown[known] = first + np.arange(len(known))
         below = grown
     state[:] = below
-    return LanguageModel(languages, symbol, state, np.concatenate(bits).astype(np.float32))
+    return LanguageModel(languages, symbol, state, np.concatenate(bits))
 
 
 def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
