@@ -11,6 +11,8 @@ avoids recomputation but replays the lineage after an executor loss.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +43,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+def free_finished_steps(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of steps whose results were cut from them.
+
+    Spark deletes a shuffle's files once the driver has collected the objects
+    that refer to it, which an idle driver may not do for a long time. Call
+    this between steps that each shuffle a large part of the input.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
