@@ -3,23 +3,22 @@
 A window over a whole group would put a group holding a third of all rows
 into one task. Here every group is dealt into blocks by a hash of the rows'
 unique key, rows are accumulated inside their block, and each block starts
-from the total of the group's earlier blocks. The resulting order is
-shuffled but the same in every run.
+from the total of the group's earlier blocks. With as many blocks as the
+square root of the number of rows, neither a block nor a group's list of
+blocks is long. The resulting order is shuffled but the same in every run.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 50_000
-
 
 def running_totals(
-    df: DataFrame, group: Sequence[str], key: Sequence[str], value: Column, alias: str,
-    *, rows: int, block_rows: int = BLOCK_ROWS,
+    df: DataFrame, group: Sequence[str], key: Sequence[str], value: Column, alias: str, *, rows: int
 ) -> DataFrame:
     """Add ``alias``: the sum of ``value`` over the rows of the group that come before.
 
@@ -28,7 +27,7 @@ def running_totals(
     number of blocks follows. With ``value`` = 1 the result numbers each
     group from 0 without gaps. ``df`` is read twice; pass materialized rows.
     """
-    blocks = max(1, -(-rows // block_rows))
+    blocks = math.isqrt(rows) + 1
     dealt = df.withColumn("_value", value.cast("bigint")).withColumn(
         "_block", F.pmod(F.xxhash64(F.lit("block"), *key), F.lit(blocks))
     )
