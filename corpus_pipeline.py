@@ -19,6 +19,7 @@ from tradelens.llm.near_duplicates import near_duplicate_groups
 from tradelens.llm.packing import pack_documents
 from tradelens.llm.passages import repeated_passages, without_passages
 from tradelens.llm.settings import read_table, tokenizer_file
+from tradelens.operators.lineage import cut_lineage, free_finished_steps
 from tradelens.sources.tables import work_folder
 
 
@@ -33,13 +34,16 @@ def keep_written_languages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest doc_id, of each group of near duplicates."""
-    repeated = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
+    repeated = cut_lineage(near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id"))
+    free_finished_steps(spark)
     return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the long passages that a document before them has; ``n_chars`` follows the text."""
-    return without_passages(docs, repeated_passages(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
+    passages = cut_lineage(repeated_passages(docs))
+    free_finished_steps(spark)
+    return without_passages(docs, passages).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

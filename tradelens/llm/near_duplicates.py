@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from tradelens.llm.components import components
 from tradelens.llm.settings import read_table
 from tradelens.llm.shingles import mix, shingles
-from tradelens.operators.lineage import cut_lineage
+from tradelens.operators.lineage import cut_lineage, free_finished_steps
 
 THRESHOLD_PERCENT = 85
 BANDS = 32
@@ -177,6 +177,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
     buckets = cut_lineage(buckets.join(_crowded(buckets).select("bucket"), "bucket", "left_semi"))
 
     sets = cut_lineage(shingle_sets(docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")))
+    free_finished_steps(docs.sparkSession)
     alone = (
         sets.select("doc_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
@@ -187,6 +188,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
         .where(100 * (F.size("shingles") - F.coalesce("own", F.lit(0))) >= percent * F.size("shingles"))
         .select("doc_id", "shingles")
     )
+    del alone
+    free_finished_steps(docs.sparkSession)
     buckets = cut_lineage(buckets.join(sets.select("doc_id"), "doc_id", "left_semi"))
 
     pairs = (
