@@ -70,6 +70,20 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch_dir):
     assert counts == {1: 2, 2: 1, 3: 2, 4: 3}
 
 
+def test_files_are_ingested_one_by_one_as_they_landed(spark, scratch_dir):
+    landing, table, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "table", "ckpt"))
+    # Made-up files; the third to land has no line after its first, and ingest stops after the second.
+    landed = [(9, ["h", "a"]), (2, ["h", "b", "c"]), (5, ["h"]), (1, ["h", "d"])]
+    for wave, file in enumerate(landed):
+        _land_lines(spark, landing, wave, [file])
+        if wave in (1, 3):
+            delivered.run_incremental_ingest(spark, landing, table, ckpt)
+    rows = spark.read.parquet(table).select("ingest_no", "file_id").distinct().collect()
+    assert sorted(tuple(r) for r in rows) == [(0, 9), (1, 2), (3, 1)]
+    got = sorted(tuple(r) for r in delivered.ingested_files(spark, table).select("ingest_seq", "file_id", "n_rows").collect())
+    assert got == [(1, 9, 1), (2, 2, 2), (3, 1, 1)]
+
+
 def _record(rid, batch, reported, loaded):
     return (rid, batch, reported, loaded, "Brazil", "2016", None, None, "Export", "1", None, None, "1", "k")
 

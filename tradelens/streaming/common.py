@@ -88,9 +88,9 @@ def latest_published(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(output_dir, f"batch={batches[-1]}"))
 
 
-def run_until_caught_up(writer, checkpoint_dir: str, timeout_seconds: int | None = None) -> None:
+def run_until_caught_up(writer, checkpoint_dir: str) -> None:
     """Process everything available now, then stop (restart resumes from the checkpoint)."""
     query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    query.awaitTermination(timeout_seconds)
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -15,15 +15,19 @@ saved offsets and state, so no file is counted twice or skipped.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions.numbers import parse_number
 from tradelens.functions.text import equals_ignore_case
 from tradelens.operators.aggregates import nan_propagating_range
+from tradelens.operators.ordering import sequence_numbers
 from tradelens.plans.delivered_reports import COUNTRY, FLOW, delivered_fields
 from tradelens.sources.delimited import FILE_LINES_SCHEMA, drop_first_lines
-from tradelens.sources.lines import trimmed_line_fields
+from tradelens.sources.lines import body_lines, split_fields, trimmed_line_fields
+from tradelens.sources.tables import write_parquet_once
 from tradelens.streaming.common import (
     LINE_SCHEMA,
     landing_stream,
@@ -147,44 +151,37 @@ def current_amount_ranges(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def run_incremental_ingest(
-    spark: SparkSession,
-    landing_dir: str,
-    table_dir: str,
-    checkpoint_dir: str,
-    *,
-    files_per_trigger: int = 1,
-    source: str = "lines",
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, *, source: str = "lines"
 ) -> None:
-    """Append the parsed lines of newly landed files to a Parquet table.
-
-    The file sink and the checkpoint together record which files are done,
-    so a restart resumes with the first file not yet committed and no file's
-    rows are written twice. Rows are those of ``read_trade_files``: the first
-    line of each file and zero-length lines are dropped. Text files
-    (``source="text"``) carry their ``file_path`` instead of file_id and
-    line_no.
+    """Add the parsed lines of newly landed files to a Parquet table, one file after the other.
+
+    Files are taken in the order in which they landed. Each becomes one folder
+    of the table, ``ingest_no=<n>``, whose number records its place in that
+    order. A folder is written whole or not at all, so after a stop the next run
+    goes on with the first file that has none, and no file is taken twice. Rows are those
+    of ``read_trade_files``: the first line of each file and zero-length lines
+    are dropped. Text files (``source="text"``) carry their ``file_path``
+    instead of file_id and line_no.
     """
-    from tradelens.sources.lines import body_lines, split_fields
-
     if source == "text":
-        text = delivered_text_stream(spark, landing_dir, max_files_per_trigger=files_per_trigger)
+        text = delivered_text_stream(spark, landing_dir, max_files_per_trigger=1)
         parsed = split_fields(text.where(F.length("line") > 0), keep=("file_path",))
     elif source == "lines":
-        lines = delivered_line_stream(spark, landing_dir, max_files_per_trigger=files_per_trigger)
+        lines = delivered_line_stream(spark, landing_dir, max_files_per_trigger=1)
         parsed = split_fields(body_lines(lines).where(F.length("line") > 0))
     else:
         raise ValueError(f"unknown source {source!r}")
-    writer = parsed.writeStream.format("parquet").option("path", table_dir).outputMode("append")
-    run_until_caught_up(writer, checkpoint_dir)
 
+    def add(rows: DataFrame, batch_id: int) -> None:
+        write_parquet_once(rows, os.path.join(table_dir, f"ingest_no={batch_id}"))
 
-def ingested_files(spark: SparkSession, table_dir: str, files: DataFrame) -> DataFrame:
-    """Per ingested file: rows held and its position in delivery order."""
-    from tradelens.operators.ordering import sequence_numbers
+    run_until_caught_up(parsed.writeStream.foreachBatch(add), checkpoint_dir)
 
-    held = spark.read.parquet(table_dir).groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    ordered = held.join(files.select("file_id", "delivered_at"), "file_id").withColumn(
-        "_day", F.floor(F.unix_micros("delivered_at") / F.lit(86_400_000_000))
-    )
-    numbered = sequence_numbers(ordered, "_day", ["delivered_at", "file_id"], alias="ingest_seq")
+
+def ingested_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows held for each ingested file that has any, and its position among them in the order of ingest."""
+    held = spark.read.parquet(table_dir).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("ingest_no").alias("_no")
+    ).withColumn("_thousand", F.floor(F.col("_no") / 1000))
+    numbered = sequence_numbers(held, "_thousand", ["_no", "file_id"], alias="ingest_seq")
     return numbered.select("file_id", "n_rows", "ingest_seq")

@@ -28,6 +28,7 @@ from tradelens.sources.tables import write_parquet_once
 from tradelens.streaming.common import RECORD_SCHEMA, landing_stream, published_batches, run_until_caught_up
 
 DAY_MICROS = 86_400_000_000
+MINUTE_MICROS = 60_000_000
 LATE_AFTER_DAYS = 30
 
 
@@ -59,6 +60,31 @@ def _carried(spark: SparkSession, state_dir: str, batch_id: int):
     return spark.read.parquet(os.path.join(state_dir, f"batch={earlier[-1]}")).first()
 
 
+def _earlier_in_batch(per_load: DataFrame) -> DataFrame:
+    """Add ``_prior_batch``: the greatest ``_max_here`` of all earlier load times.
+
+    It is the greatest of three: over earlier days, over earlier minutes of
+    the day, and over earlier load times of the minute. So no window holds
+    more than the load times of one minute, the minutes of one day, or the days.
+    """
+
+    def before(order: str, *inside: str):
+        return Window.partitionBy(*inside).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    loaded = F.unix_micros("loaded_at")
+    timed = per_load.select(
+        "*", F.floor(loaded / F.lit(DAY_MICROS)).alias("_day"), F.floor(loaded / F.lit(MINUTE_MICROS)).alias("_minute")
+    )
+    minutes = timed.groupBy("_day", "_minute").agg(F.max("_max_here").alias("_max"))
+    days = minutes.groupBy("_day").agg(F.max("_max").alias("_max"))
+    return (
+        timed.withColumn("_in_minute", F.max("_max_here").over(before("loaded_at", "_minute")))
+        .join(minutes.select("_minute", F.max("_max").over(before("_minute", "_day")).alias("_in_day")), "_minute")
+        .join(days.select("_day", F.max("_max").over(before("_day")).alias("_in_days")), "_day")
+        .select(*per_load.columns, F.greatest("_in_minute", "_in_day", "_in_days").alias("_prior_batch"))
+    )
+
+
 def split_late_rows(batch: DataFrame, carried) -> tuple[DataFrame, DataFrame]:
     """(rows with an ``is_late`` flag, the summary to carry forward).
 
@@ -68,8 +94,7 @@ def split_late_rows(batch: DataFrame, carried) -> tuple[DataFrame, DataFrame]:
     batch's distinct load times.
     """
     per_load = batch.groupBy("loaded_at").agg(F.max("reported_at").alias("_max_here"))
-    earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    prior_in_batch = per_load.withColumn("_prior_batch", F.max("_max_here").over(earlier))
+    prior_in_batch = _earlier_in_batch(per_load)
     if carried is None:
         prior_carried = F.lit(None).cast("timestamp")
     else:
@@ -130,6 +155,7 @@ def run_daily_counts(spark: SparkSession, landing_dir: str, output_dir: str, che
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         carried = _carried(session, state_dir, batch_id)
+        batch = batch.persist()
         flagged, summary = split_late_rows(batch, carried)
         flagged = flagged.persist()
         try:
@@ -145,6 +171,7 @@ def run_daily_counts(spark: SparkSession, landing_dir: str, output_dir: str, che
             write_parquet_once(summary, os.path.join(state_dir, f"batch={batch_id}"))
         finally:
             flagged.unpersist()
+            batch.unpersist()
 
     writer = feed_stream(spark, landing_dir).writeStream.foreachBatch(process)
     run_until_caught_up(writer, checkpoint_dir)
