@@ -28,21 +28,24 @@ def sequence_numbers(
     order: Sequence[str | Column],
     *,
     alias: str = "pos",
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``alias``: 1..n by (``bucket``, ``order``) without gaps.
 
     ``order`` must make rows unique within a bucket. The number of distinct
     buckets is what gets ordered in one task, so pick a bucket whose count is
-    bounded (countries, days), never a row identifier.
+    bounded (countries, days), never a row identifier. With ``within``, each
+    combination of those columns is numbered on its own. Bucket and ``within``
+    columns must not be null.
     """
-    inside = Window.partitionBy(bucket).orderBy(*order)
+    inside = Window.partitionBy(*within, bucket).orderBy(*order)
     numbered = df.withColumn("_inside", F.row_number().over(inside))
     # Sizes come from the numbered rows, so both branches share one shuffle.
-    sizes = numbered.groupBy(bucket).agg(F.max("_inside").alias("_bucket_rows"))
-    before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = numbered.groupBy(*within, bucket).agg(F.max("_inside").alias("_bucket_rows"))
+    before = Window.partitionBy(*within).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        bucket, F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset")
+        *within, bucket, F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset")
     )
-    return numbered.join(offsets, bucket).select(
+    return numbered.join(offsets, [*within, bucket]).select(
         *df.columns, (F.col("_offset") + F.col("_inside")).cast("bigint").alias(alias)
     ).drop("_offset", "_inside")

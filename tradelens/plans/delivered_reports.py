@@ -23,6 +23,7 @@ from tradelens.functions.numbers import parse_number
 from tradelens.functions.text import equals_ignore_case
 from tradelens.operators import analyses
 from tradelens.operators.aggregates import nan_propagating_range
+from tradelens.operators.ordering import sequence_numbers
 from tradelens.sources.lines import FIELDS, body_lines, read_trade_lines, split_fields, trimmed_line_fields
 from tradelens.sources.reports import write_report
 
@@ -270,19 +271,18 @@ def _kinds() -> Column:
 def report_text_lines(all_reports: DataFrame) -> DataFrame:
     """Text of every report line with its 1-based position in the sorted report.
 
-    The window is partitioned by report and runs over aggregated rows only,
-    whose number is bounded by the distinct keys, not by the input size.
+    Lines are numbered among those whose first key starts alike, so a report
+    of any length is spread over tasks.
     """
     with_text = all_reports.select(
         "report",
         "key_1",
         "key_2",
         F.concat_ws("\t", "key_1", "key_2", _value_text(_kinds())).alias("line"),
+        F.coalesce(F.substring("key_1", 1, 2), F.lit("")).alias("_start"),
     )
-    order = Window.partitionBy("report").orderBy("key_1", "key_2")
-    return with_text.select(
-        "report", F.row_number().over(order).cast("bigint").alias("seq"), "line"
-    )
+    numbered = sequence_numbers(with_text, "_start", ["key_1", "key_2"], alias="seq", within=["report"])
+    return numbered.select("report", "seq", "line")
 
 
 def report_files_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,28 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def report_lines(df: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """``line`` = keys and value joined by tabs, plus the keys for ordering."""
-    return df.select(*keys, F.concat_ws("\t", *[F.col(k) for k in keys], value).alias("line"))
-
-
-def write_report(
-    lines: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    *,
-    single_file: bool = False,
-) -> None:
-    """Write ``line`` sorted by ``keys`` as text; fails if ``path`` exists.
-
-    Reports are aggregated results, so sorting them is cheap. With
-    ``single_file`` the sorted rows are written by one task.
-    """
+def write_report(lines: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Write ``line`` sorted by ``keys`` as text; fails if ``path`` exists."""
     ordered = lines.orderBy(*keys) if keys else lines
-    if single_file:
-        ordered = lines.repartition(1).sortWithinPartitions(*keys) if keys else lines.coalesce(1)
     ordered.select("line").write.mode("errorifexists").text(path)
