@@ -88,6 +88,16 @@ def test_passages_cover_every_exact_repeat_and_nothing_else(docs):
     assert all(r["first_id"] < r["doc_id"] for r in rows)
 
 
+def test_passage_common_to_many_documents_is_found_in_each(spark):
+    # Made up for the test: 60 documents of own words around one passage, in no order of doc_id.
+    passage = " ".join(f"common{i}" for i in range(60))
+    own = lambda n, part: " ".join(f"own{n}{part}{i}" for i in range(30))
+    rows = [(n * 37 % 61, f"{own(n, 'a')} {passage} {own(n, 'b')}") for n in range(1, 61)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r["doc_id"] for r in found} == {doc_id for doc_id, _ in rows} - {1}
+    assert all(r["first_id"] < r["doc_id"] and (r["start_word"], r["end_word"]) == (30, 90) for r in found)
+
+
 def test_cutting_passages_keeps_the_rest(docs):
     left = {r["doc_id"]: r["text"] for r in passages.without_passages(docs, passages.repeated_passages(docs)).collect()}
     texts = sample_texts()
