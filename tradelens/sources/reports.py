@@ -13,8 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tradelens.operators.ordering import order_by_keys
+
 
 def write_report(lines: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Write ``line`` sorted by ``keys`` as text; fails if ``path`` exists."""
-    ordered = lines.orderBy(*keys) if keys else lines
-    ordered.select("line").write.mode("errorifexists").text(path)
+    order_by_keys(lines, keys).select("line").write.mode("errorifexists").text(path)

@@ -23,13 +23,17 @@ def work_folder(spark, job: str) -> str:
 
     It lies in the shared folder the session names for checkpoints
     (``spark.checkpoint.dir`` / ``setCheckpointDir``), or else in the session's
-    warehouse folder, under ``tradelens-work/<job>/<run id>``.
+    warehouse folder, under ``tradelens-work/<job>/<run id>``. On a cluster, a
+    warehouse on the driver's own disk is refused, as executors cannot see it.
     """
     import uuid
 
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        on_disk = root.startswith(("file:", "/"))
+        if on_disk and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return f"{root.rstrip('/')}/tradelens-work/{job}/{uuid.uuid4().hex}"
 
 
