@@ -12,10 +12,14 @@ avoids recomputation but replays the lineage after an executor loss.
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+# PySpark sends the driver what Python has let go of about once a second.
+RELEASE_SECONDS = 2
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint folder, or None when none is configured."""
@@ -53,4 +57,5 @@ def free_finished_steps(spark: SparkSession) -> None:
     this between steps that each shuffle a large part of the input.
     """
     gc.collect()
+    time.sleep(RELEASE_SECONDS)
     spark.sparkContext._jvm.System.gc()
