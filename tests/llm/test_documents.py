@@ -8,7 +8,9 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 
 from tradelens.llm import language, mixing, near_duplicates, packing, passages, sharding, spot_signatures
 from tradelens.llm.settings import tokenizer_file
@@ -98,6 +100,22 @@ def test_passage_common_to_many_documents_is_found_in_each(spark):
     assert all(r["first_id"] < r["doc_id"] and (r["start_word"], r["end_word"]) == (30, 90) for r in found)
 
 
+def test_passages_do_not_depend_on_the_order_of_hits():
+    """Windows that begin together and end apart are joined alike, whichever arrives first."""
+    ends = [(0, 60), (0, 90), (70, 120)]
+    hits = [((f << 32) + begin, (begin << 32) + end) * 2 for f, (begin, end) in enumerate(ends)]
+    kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("centre", "reach", "other", "other_reach")]))
+    names = ["doc_id", "first_id", "begin", "end", "first_begin", "first_end"]
+    schema = T.StructType([T.StructField(name, T.LongType()) for name in names])
+    join, found = passages._join_intervals(1, schema), []
+    for order in itertools.permutations(hits):
+        columns = [pa.array([2]), pa.array([1]), pa.array([list(order)], kind)]
+        batch = pa.RecordBatch.from_arrays(columns, names=["doc_id", "first_id", "hits"])
+        found.append([row for part in join(iter([batch])) for row in part.to_pylist()])
+    assert found[0] == [dict(zip(names, [2, 1, 0, 121, 0, 121], strict=True))]
+    assert all(rows == found[0] for rows in found)
+
+
 def test_cutting_passages_keeps_the_rest(docs):
     left = {r["doc_id"]: r["text"] for r in passages.without_passages(docs, passages.repeated_passages(docs)).collect()}
     texts = sample_texts()
