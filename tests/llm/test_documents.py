@@ -100,6 +100,19 @@ def test_passage_common_to_many_documents_is_found_in_each(spark):
     assert all(r["first_id"] < r["doc_id"] and (r["start_word"], r["end_word"]) == (30, 90) for r in found)
 
 
+def test_earlier_excerpts_do_not_hide_a_passage(spark):
+    # Made up for the test: of each passage, two documents have all 50 words and two before them only 40.
+    rows = []
+    for n in range(40):
+        passage = words(5000 + n, 50)
+        for k, part in enumerate((passage[:40], passage[10:], passage, passage)):
+            own = [words(10_000 + 10 * n + 2 * k + side, 60) for side in (0, 1)]
+            rows.append((4 * n + k, " ".join([*own[0], *part, *own[1]])))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    whole = {(r["doc_id"], r["first_id"]) for r in found if r["start_word"] <= 60 and r["end_word"] >= 110}
+    assert whole == {(4 * n + 3, 4 * n + 2) for n in range(40)}
+
+
 def test_passages_do_not_depend_on_the_order_of_hits():
     """Windows that begin together and end apart are joined alike, whichever arrives first."""
     ends = [(0, 60), (0, 90), (70, 120)]
