@@ -33,8 +33,8 @@ def keep_written_languages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of near duplicates."""
-    repeated = cut_lineage(near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id"))
+    """One document, that with the smallest doc_id, of each group whose shingles agree to 80%."""
+    repeated = cut_lineage(near_duplicate_groups(docs, percent=80).where(~F.col("kept")).select("doc_id"))
     free_finished_steps(spark)
     return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
 

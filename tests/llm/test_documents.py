@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
+import corpus_pipeline
 from tradelens.llm import language, mixing, near_duplicates, packing, passages, sharding, spot_signatures
 from tradelens.llm.settings import tokenizer_file
 
@@ -67,6 +68,15 @@ def test_near_duplicate_groups_match_all_pairs(docs):
     assert all(found[i]["kept"] == (component[i] == i) for i in found)
 
 
+def test_corpus_keeps_one_of_documents_alike_to_80_percent(spark):
+    text = words(1, 104)
+    edited = [f"edit{i}" if i in (30, 70) else word for i, word in enumerate(text)]
+    one, other = (shingle_set(" ".join(t)) for t in (text, edited))
+    assert 0.8 < len(one & other) / len(one | other) < 0.85
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_blocks_within_a_bucket_find_links_across_components(monkeypatch, spark):
     """A chain of near copies whose ends differ is one group, also in blocks of two sets."""
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 2)
