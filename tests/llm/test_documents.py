@@ -228,6 +228,13 @@ def test_mix_meets_targets(docs):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix(docs.repartition(5)).collect()))
 
 
+def test_small_sources_beside_a_large_one_meet_their_targets(spark):
+    large = spark.range(20).selectExpr("id as doc_id", "'a' as source", "repeat('x ', 1000000) as text")
+    small = spark.range(20, 32).selectExpr("id as doc_id", "concat('s', id) as source", "repeat('y ', 20) as text")
+    taken = {r["source"]: r["taken"] for r in mixing.mix(large.union(small)).where("source != 'a'").collect()}
+    assert taken == {f"s{n}": 40 for n in range(20, 32)}
+
+
 def test_shards_are_even_and_gapless(spark):
     texts = [" ".join(words(i % 400, 20 + i % 50)) for i in range(3000)]
     rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4).collect()

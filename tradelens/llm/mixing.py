@@ -1,15 +1,11 @@
 """Mixing sources in proportion to target weights.
 
-The mix is a schedule of slots that each take one block of words. Slot i
-stands at the fractional part of i times the golden ratio; the sources' target
-shares, laid end to end, say whose slot that point is. Such points fill every
-interval evenly, so each prefix of the schedule is close to the target mix. A
-source's documents are laid end to end in shuffled order and cut into blocks of
-equal size; its slots take those blocks in turn, a second time once all were
-taken.
+A source's documents are laid end to end in shuffled order, and the mix takes
+its words from the start until the target is met, a second time once all were
+taken. So every source, however small, meets its target to the word.
 
 Everything is a DataFrame operation. Sources may be of any size: positions in
-a source's slots and words come from blocks of rows, not from one window.
+a source's words come from blocks of rows, not from one window.
 """
 
 from __future__ import annotations
@@ -25,9 +21,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2
-SLOTS = 500_000
-CELLS = 1024
-GOLDEN = 0.6180339887498949
 
 
 def source_targets(
@@ -41,7 +34,7 @@ def source_targets(
     That is where every target is the smaller of its limit and one common
     level times its weight; the level follows from the sources in the order
     in which they reach their limits. Columns: source, source_no,
-    source_size, target, and low and high, its part of the interval 0 to 1.
+    source_size and target.
     """
     by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     # Windows without partitions: one row for each source, not for each document.
@@ -60,28 +53,10 @@ def source_targets(
     levels = numbered.select("*", full).withColumn("level", level)
     reached = F.min(F.when(F.col("level") <= F.col("full") * (1 + 1e-12), F.struct("full", "source_no", "level"))).over(everything)
     target = F.least(most * F.col("source_size").cast("double"), F.col("weight") * reached["level"])
-    targets = levels.select("source", "source_no", "source_size", target.alias("target"))
-    total = F.sum("target").over(everything)
-    until = F.sum("target").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0))
-    return targets.select(
-        "*", ((until - F.col("target")) / total).alias("low"), (until / total).alias("high")
-    )
-
-
-def schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
-    """(slot, source_no, turn): whose slot each is, and its number among that source's slots."""
-    points = spark.range(slots).select(
-        F.col("id").alias("slot"), F.pmod((F.col("id") + 0.5) * GOLDEN, F.lit(1.0)).alias("point")
-    ).withColumn("cell", F.floor(F.col("point") * CELLS))
-    last_cell = F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1))
-    parts = targets.where("high > low").select(
-        "source_no", "low", "high", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.greatest(last_cell, F.floor(F.col("low") * CELLS)))).alias("cell")
-    )
-    owned = points.join(parts, "cell").where("point >= low and point < high").select("slot", "source_no")
-    return running_totals(owned, ["source_no"], ["slot"], F.lit(1), "turn", rows=slots)
+    return levels.select("source", "source_no", "source_size", target.alias("target"))
 
 
-def mix(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
+def mix(docs: DataFrame) -> DataFrame:
     """Words that the mix takes of each document of ``docs`` (doc_id, source, text).
 
     Columns: doc_id, source, size (words; 0 for a null or blank text),
@@ -89,39 +64,20 @@ def mix(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     twice the size. The same rows give the same result in every run. Rows that
     repeat a doc_id count each on their own.
     """
-    spark = docs.sparkSession
     sized = cut_lineage(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-        F.monotonically_increasing_id().alias("row"),
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
     ))
     targets = cut_lineage(source_targets(sized))
-    rows, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    block = max(1, -(-round(SHARE * words) // slots))
     named = sized.join(
         targets.select(F.col("source").alias("_source"), "source_no", "source_size", "target"),
         F.col("source").eqNullSafe(F.col("_source")),
     ).drop("_source")
-    placed = running_totals(named, ["source_no"], ["doc_id", "size"], F.col("size"), "start", rows=rows)
-    placed = cut_lineage(placed)
-
-    end = F.col("start") + F.col("size")
-    first = F.floor(F.col("start") / block)
-    pieces = placed.where("size > 0").select(
-        "row", "source_no", "start", end.alias("end"),
-        F.explode(F.sequence(first, F.floor((end - 1) / block))).alias("block"),
-    )
-    inside = F.least("end", (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
-    blocks = F.ceil(F.col("source_size") / block)
-    times = (
-        schedule(spark, targets, -(-round(SHARE * words) // block))
-        .join(targets.select("source_no", blocks.alias("blocks")), "source_no")
-        .where(F.col("turn") < MOST_REPEATS * F.col("blocks"))
-        .groupBy("source_no", (F.col("turn") % F.col("blocks")).alias("block")).agg(F.count("*").alias("times"))
-    )
-    taken = pieces.join(times, ["source_no", "block"]).groupBy("row").agg(F.sum(inside * F.col("times")).alias("taken"))
-    return placed.join(taken, "row", "left").select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")
-    )
+    placed = running_totals(named, ["source_no"], ["doc_id", "size"], F.col("size"), "start", rows=sized.count())
+    # Words of the document among the first ``words`` of its source.
+    among = lambda words: F.greatest(F.lit(0), F.least(F.col("size"), words - F.col("start")))
+    wanted = F.round("target").cast("bigint")
+    taken = sum((among(wanted - n * F.col("source_size")) for n in range(MOST_REPEATS)), F.lit(0))
+    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
