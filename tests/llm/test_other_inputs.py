@@ -77,6 +77,20 @@ def test_article_text():
     assert page_text.article_text("plain text") == "plain text"
 
 
+def test_marked_article_is_taken_whole():
+    # Made up for the test: long paragraphs beside short cells, and ids made from titles.
+    long = "Words, and more words; they go on, and on, for a while. " * 6
+    page = (
+        f"<html><body><nav>Home</nav><article><h1>T</h1><p>{long}</p><h2 id='related-work'>Related work</h2><p>{long}</p>"
+        f"<table><tbody><tr><td>7</td><td>kg</td></tr></tbody></table><section id='search'><h2>Search</h2><p>{long}</p></section>"
+        "<div class='share'>Share this</div></article></body></html>"
+    )
+    paragraph = long.strip()
+    assert page_text.article_text(page).split("\n") == [
+        "T", paragraph, "Related work", paragraph, "7", "kg", "Search", paragraph,
+    ]
+
+
 def test_token_ids_equal_the_tokenizer_library():
     encoder = tokens.TextEncoder(tokenizer_file("byte_bpe_50k.json"))
     rng = random.Random(2)

@@ -10,7 +10,8 @@ are content.
 
 Some parts are never article text whatever their ratios: scripts and forms,
 elements that the page itself marks as navigation, notices, adverts or
-comments, and hidden ones. Where a page marks its article, only that is searched.
+comments, and hidden ones. Where a page marks its article, only that is searched,
+and an article with content is taken whole, with its tables and short lines.
 """
 
 from __future__ import annotations
@@ -68,6 +69,7 @@ class _Element:
     path: str
     excluded: bool
     in_article: bool
+    article: str
 
 
 def _excluded(tag: str, attributes: str, parent: _Element) -> bool:
@@ -79,6 +81,9 @@ def _excluded(tag: str, attributes: str, parent: _Element) -> bool:
             return True
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return True
+        # Inside an article, ids of other elements than these are anchors made from titles.
+        if name == "id" and parent.in_article and tag not in ("div", "ul", "ol"):
+            continue
         words = set(_NAME_PARTS.findall(value)) if name in ("class", "id", "role") else set()
         if tag not in ("html", "body", "article", "main") and (
             words & NOT_ARTICLE or not parent.in_article and words & {"header", "masthead"}
@@ -89,7 +94,7 @@ def _excluded(tag: str, attributes: str, parent: _Element) -> bool:
 
 def blocks(page: str) -> list[tuple[_Element, str]]:
     """Non-empty text blocks in page order, each with its innermost block element."""
-    root = _Element("", "", False, False)
+    root = _Element("", "", False, False, "")
     stack, inline, found, text = [root], [], [], []
     at = 0
 
@@ -146,9 +151,10 @@ def blocks(page: str) -> list[tuple[_Element, str]]:
             inline.clear()
             parent = stack[-1]
             names = [v for n, *vs in _ATTRIBUTE.findall(match[3]) if n.lower() == "class" for v in vs if v]
+            path = f"{parent.path}/{'.'.join([tag, *names])}"
             stack.append(_Element(
-                tag, f"{parent.path}/{'.'.join([tag, *names])}", parent.excluded or _excluded(tag, match[3], parent),
-                parent.in_article or tag in ARTICLE,
+                tag, path, parent.excluded or _excluded(tag, match[3], parent),
+                parent.in_article or tag in ARTICLE, parent.article or (path if tag == "article" else ""),
             ))
     if not inline:
         text.append(page[at:])
@@ -159,8 +165,11 @@ def blocks(page: str) -> list[tuple[_Element, str]]:
 def article_text(page: str | None) -> str:
     """The page's article: its content blocks in order, one to a line; empty if there is none."""
     found = [(element, text) for element, text in blocks(page or "") if not element.excluded]
-    if any(element.in_article for element, _ in found):
+    marked = any(element.in_article for element, _ in found)
+    if marked:
         found = [(element, text) for element, text in found if element.in_article]
+    # Without an article element, the main element is the article.
+    only_main = marked and not any(element.article for element, _ in found)
     length, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
     for element, text in found:
         length[element.path] += len(text)
@@ -181,7 +190,12 @@ def article_text(page: str | None) -> str:
             smooth[path] += share * weighed[above] / weight[above]
             share *= SMOOTHING
     least = THRESHOLD * max(smooth.values(), default=0)
-    return "\n".join(text for element, text in found if smooth[element.path] >= least)
+    # All text of an article has the value of its best path.
+    best = defaultdict(float)
+    part = lambda element: "main" if only_main else element.article or element.path
+    for element, _ in found:
+        best[part(element)] = max(best[part(element)], smooth[element.path])
+    return "\n".join(text for element, text in found if best[part(element)] >= least)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
