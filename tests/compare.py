@@ -9,7 +9,7 @@ from collections import defaultdict
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("trade_lines", "trade_records", "trade_files", "report_targets")
+TABLES = ("trade_lines", "trade_records", "trade_files", "report_targets", "report_trends")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -1,10 +1,13 @@
-"""Command-line job: delivered files in, sorted tab-separated reports out.
+"""Command-line jobs: delivered files in, sorted tab-separated reports or a clean table out.
 
     python -m tradelens <report> <input> <output>
+    python -m tradelens clean_table <tables> <output>
 
 ``<report>`` is one of the eight report names or ``all``; ``<input>`` is a
 file, folder or glob of delivered ';'-separated text files; ``<output>`` is
 the report folder (with ``all``, a folder receiving one folder per report).
+``clean_table`` reads the tables ``trade_files`` and ``trade_lines`` of the folder
+``<tables>`` and writes the clean records and, beside them, the malformed lines.
 The first line of every input file is dropped. An existing output folder is
 refused, and any failure ends with a non-zero exit status.
 """
@@ -16,13 +19,15 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradelens.plans.clean_table import write_clean_trade_table
 from tradelens.plans.delivered_reports import REPORT_NAMES, all_reports_from_fields, report_rows, write_reports
 from tradelens.sources.delimited import read_delivered_files
 from tradelens.sources.lines import FIELDS, trimmed_line_fields
 from tradelens.session import session_builder
 from tradelens.sources.tables import path_exists
 
-USAGE = f"usage: python -m tradelens <{'|'.join(REPORT_NAMES)}|all> <input> <output>"
+CLEAN_TABLE = "clean_table"
+USAGE = f"usage: python -m tradelens <{'|'.join(REPORT_NAMES)}|all|{CLEAN_TABLE}> <input> <output>"
 
 
 def delivered_report_rows(spark: SparkSession, input_path: str) -> DataFrame:
@@ -32,7 +37,9 @@ def delivered_report_rows(spark: SparkSession, input_path: str) -> DataFrame:
 
 
 def run(spark: SparkSession, report: str, input_path: str, output_path: str) -> dict[str, str]:
-    """Write ``report`` (or all eight) for the files at ``input_path``."""
+    """Write ``report`` (or all eight, or the clean table) for the input at ``input_path``."""
+    if report == CLEAN_TABLE:
+        return write_clean_trade_table(spark, input_path, output_path)
     if report != "all" and report not in REPORT_NAMES:
         raise ValueError(f"unknown report {report!r}")
     if path_exists(spark, output_path):

@@ -42,3 +42,9 @@ def parse_number(c: Column | str, *, is_trimmed: bool = False) -> Column:
     """The measure as a double, or null when the text is not a valid number."""
     text = (F.col(c) if isinstance(c, str) else c) if is_trimmed else trimmed(c)
     return F.when(is_number(text), text.try_cast("double"))
+
+
+def parse_positive(c: Column | str) -> Column:
+    """The measure where it is a finite number above 0, else null."""
+    number = parse_number(c)
+    return F.when((number > 0) & (number < float("inf")), number)
