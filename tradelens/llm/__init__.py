@@ -12,7 +12,10 @@ a table of a data folder:
 * ``page_text``: takes the article text out of web pages;
 * ``spot_signatures``: fingerprints texts and measures how alike they are;
 * ``mixing``: schedules sources in proportion to target weights;
-* ``sharding``: deals documents into shards of nearly equal size.
+* ``sharding``: deals documents into shards of nearly equal size;
+* ``hard_negatives``: finds vectors of other labels that score nearly as high as true matches;
+* ``quality``: judges texts by many rough rules, weighed by how right each one is;
+* ``centroids``: clusters vectors around centroids with exact distances.
 
 Nothing outside this package imports it.
 """

@@ -45,27 +45,39 @@ class Shingles:
     words: np.ndarray
 
 
-def shingles(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[Shingles]:
-    """Shingles of each text in order, some texts at a time; null counts as empty."""
+def text_bytes(texts: pa.Array, chunk: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, UTF-8 bytes, offsets) of some texts at a time; null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
-        yield _shingles(row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row], width)
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + chunk, "right")) - 1)
+        yield row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
         row = stop
 
 
-def _shingles(row: int, data: np.ndarray, offsets: np.ndarray, width: int) -> Shingles:
+def shingles(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[Shingles]:
+    """Shingles of each text in order, some texts at a time; null counts as empty."""
+    for row, data, offsets in text_bytes(texts):
+        yield text_shingles(row, data, offsets, width)
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word, and which bytes are white space (with one more at the end)."""
     space = np.ones(len(data) + 1, bool)
     space[:-1] = _IS_SPACE[data]
     starts = ~space[:-1]
     starts[1:] &= space[:-2]
     first_byte = offsets[:-1][offsets[:-1] < offsets[1:]]
     starts[first_byte] = ~space[first_byte]
-    start = np.flatnonzero(starts)
+    return np.flatnonzero(starts), space
+
+
+def text_shingles(row: int, data: np.ndarray, offsets: np.ndarray, width: int, fold: bool = True) -> Shingles:
+    """Shingles of texts laid end to end; without ``fold``, case matters."""
+    start, space = word_starts(data, offsets)
     texts = len(offsets) - 1
     if not len(start):
         none = np.zeros(0, np.int64)
@@ -74,7 +86,8 @@ def _shingles(row: int, data: np.ndarray, offsets: np.ndarray, width: int) -> Sh
     span = np.diff(np.append(start, len(data)))
     place = np.arange(start[0], len(data)) - np.repeat(start, span)
     weights = mix(np.arange(1, span.max() + 1, dtype=np.uint64))
-    values = (_LOWER[data[start[0]:]].astype(np.uint64) + np.uint64(1)) * weights[place]
+    letter = data[start[0] :]
+    values = ((_LOWER[letter] if fold else letter).astype(np.uint64) + np.uint64(1)) * weights[place]
     values[space[start[0] : -1]] = 0
     word = mix(np.add.reduceat(values, start - start[0]))
     letters = np.add.reduceat((~space[start[0] : -1]).astype(np.int64), start - start[0])
