@@ -200,11 +200,38 @@ def test_language_on_held_out_texts(spark):
     assert {found[i]["lang_pred"] for i in (900, 901, 902)} == {"und"}
 
 
-def test_language_costs_are_probabilities(spark):
-    """After any context, a language's costs of all known bytes sum to a probability of at most one."""
-    table = spark.createDataFrame([(1, "abcabcabd", "xx"), (2, "aabbab", "yy")], "doc_id long, text string, lang string")
+def _code_length(text: bytes, learned: bytes) -> float:
+    """Bits of ``text`` after ``learned``: each byte in its longest known context, with escapes to shorter ones."""
+    follows: dict[bytes, dict[int, int]] = {}
+    padded = b"   " + learned
+    for at in range(3, len(padded)):
+        for order in range(4):
+            after = follows.setdefault(padded[at - order : at], {})
+            after[padded[at]] = after.get(padded[at], 0) + 1
+    bits, padded = 0.0, b"   " + text
+    for at in range(3, len(padded)):
+        for order in (3, 2, 1, 0):
+            seen = follows.get(padded[at - order : at])
+            if seen and padded[at] in seen:
+                bits -= np.log2(seen[padded[at]] / (sum(seen.values()) + len(seen)))
+                break
+            if seen:
+                bits -= np.log2(len(seen) / (sum(seen.values()) + len(seen)))
+        else:
+            bits += 8
+    return bits
+
+
+def test_code_lengths_match_context_trees(spark):
+    learned = {"xx": "abcabcabd é", "yy": "aabbab zab", "zz": ""}
+    table = spark.createDataFrame([(i, t, k) for i, (k, t) in enumerate(learned.items())], "doc_id long, text string, lang string")
     model = language.fit(table)
-    assert (np.exp2(-model.bits[1:, 1:]).sum(axis=1) <= 1 + 1e-6).all()
+    texts = ["abcabd", "", "bab zé", "ÿ?", "cab" * 50]
+    data = [t.encode() for t in texts]
+    offsets = np.append(0, np.cumsum([len(d) for d in data]))
+    found = model.code_lengths(np.frombuffer(b"".join(data), np.uint8), offsets)
+    for k, name in enumerate(model.languages):
+        assert found[:, k] == pytest.approx([_code_length(d, learned[name].encode()) for d in data], rel=1e-5)
 
 
 def test_mix_meets_targets(docs):
@@ -276,3 +303,30 @@ def test_empty_tables(spark):
     assert language.predict(none, language.fit(none)).count() == 0
     assert mixing.mix(none).count() == 0
     assert sharding.shard_documents(none).count() == 0
+
+
+def test_every_prefix_of_the_mix_is_near_the_target_shares(spark):
+    # Made up for the test: three sources of unlike size and twenty tiny ones.
+    sizes = {"a": 400, "b": 90, "c": 30} | {f"t{i:02}": 1 for i in range(20)}
+    rows = [(i, s, "w " * 50) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    pieces = mixing.mix_pieces(docs, block_words=40).where("position is not null").collect()
+    target = {r["source"]: r["target"] for r in pieces}
+    total, at = sum(target.values()), dict.fromkeys(target, 0)
+    by_position = sorted(pieces, key=lambda r: r["position"])
+    assert sorted({r["position"] for r in pieces}) == list(range(max(r["position"] for r in pieces) + 1))
+    done = 0
+    for _, block in itertools.groupby(by_position, key=lambda r: r["position"]):
+        for r in block:
+            at[r["source"]] += r["n_words"]
+            done += r["n_words"]
+        assert all(abs(at[s] - done * target[s] / total) < 40 * 8 for s in "abc")
+    assert at == {s: round(t) for s, t in target.items()}
+    # Each word of a document is taken equally often, but for the one in which its source's target ends.
+    taken = {}
+    for r in pieces:
+        taken.setdefault((r["source"], r["doc_id"]), [0] * 50)
+        for w in range(r["start_word"], r["start_word"] + r["n_words"]):
+            taken[r["source"], r["doc_id"]][w] += 1
+    uneven = [source for (source, _), words_taken in taken.items() if len(set(words_taken)) > 1]
+    assert len(uneven) == len(set(uneven))

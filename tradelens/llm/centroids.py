@@ -126,16 +126,15 @@ def cluster_vectors(
 
     kind = good.schema["vec_id"].dataType.simpleString()
     state = good.mapInArrow(start, f"vec_id {kind}, x array<int>, products array<long>")
-    moves, before = centroids, None
-    for turn in range(rounds + 1):
-        state = _moved(state, moves, centroids).persist(StorageLevel.MEMORY_AND_DISK)
-        means = _means(state, centroids) if turn < rounds else centroids
-        if before is not None:
-            before.unpersist()
-        moves, centroids, before = means - centroids, means, state
+    moves = centroids
+    for _ in range(rounds):
+        before, state = state, _moved(state, moves, centroids).persist(StorageLevel.MEMORY_AND_DISK)
+        means = _means(state, centroids)
+        before.unpersist()
+        moves, centroids = means - centroids, means
         if not moves.any():
             break
-    result = cut_lineage(state.select("vec_id", "cluster", "distance"))
+    result = cut_lineage(_moved(state, moves, centroids).select("vec_id", "cluster", "distance"))
     state.unpersist()
     sums = {k: total for k, total in result.groupBy("cluster").agg(F.sum("distance")).collect()}
     digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
