@@ -91,6 +91,41 @@ def test_marked_article_is_taken_whole():
     ]
 
 
+def test_names_that_mislead_do_not_hide_text():
+    # Made up for the test: pages whose layout classes and titles hold words that also name other parts.
+    text = "A sentence, and one more; they go on for a while. " * 5
+    for name in ("site-content has-sidebar", "no-sidebar", "sidebar-layout", "search-results-page"):
+        for page in (f"<article><p>{text}</p></article>", f"<p>{text}</p>"):
+            assert page_text.article_text(f"<body><div class='{name}'>{page}</div></body>") == text.strip()
+    inside = (
+        f"<article><p>{text}</p><blockquote class='comment-on-law'>Cited.</blockquote><h2 class='related'>Related</h2>"
+        "<p>Press <label>Start</label> twice.</p><div class='comments'><p>A reader says so, too.</p></div></article>"
+    )
+    assert page_text.article_text(inside).split("\n") == [text.strip(), "Cited.", "Related", "Press Start twice."]
+
+
+def test_path_ratios_choose_the_content_of_unmarked_pages():
+    # Made up for the test: no element or name tells what is what, only length and punctuation do.
+    long = "Words, and more words; they go on, and on, for a while. " * 6
+    links = "".join(f"<td>Page {i}</td>" for i in range(30))
+    page = f"<body><table><tr>{links}</tr></table><div><h2>Title</h2><p>{long}</p><p>{long}</p></div><div><b>12 items</b></div></body>"
+    content = ["Title", long.strip(), long.strip()]
+    assert page_text.article_text(page).split("\n")[:3] == content and "Page" not in page_text.article_text(page)
+    assert "Page 7" in page_text.article_text(page, threshold=0)
+    assert page_text.article_text(page, threshold=1).split("\n") == content[1:]
+
+
+def test_a_page_cut_inside_a_tag_takes_no_longer():
+    import time
+
+    attributes = " ".join(f"data-a{i}='x' b{i}=\"y\"" for i in range(1000))
+    start = time.monotonic()
+    for tail in (f"<div {attributes}", f"<div {attributes} c='", f"<div {attributes} c=\" d", "<a '" * 5000):
+        assert page_text.article_text(f"<p>Before.</p>{tail}").startswith("Before.")
+    page_text.article_text("<" * 100_000)
+    assert time.monotonic() - start < 2
+
+
 def test_token_ids_equal_the_tokenizer_library():
     encoder = tokens.TextEncoder(tokenizer_file("byte_bpe_50k.json"))
     rng = random.Random(2)

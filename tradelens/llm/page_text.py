@@ -8,10 +8,12 @@ with those of the containers around it, so that headings and short lists share
 in the article they stand in. Paths that reach a part of the page's best value
 are content.
 
-Some parts are never article text whatever their ratios: scripts and forms,
-elements that the page itself marks as navigation, notices, adverts or
-comments, and hidden ones. Where a page marks its article, only that is searched,
-and an article with content is taken whole, with its tables and short lines.
+Some parts are never article text whatever their ratios: scripts, forms, navigation
+elements and hidden ones. Names tell of others: a container called ``cookie-notice``
+or ``comments`` is left out as well. Names can mislead, so a container that
+holds the article, or without which nearly nothing is left, stays whatever it is called.
+Where a page marks its article, only that is searched, and an article with
+content is taken whole, with its tables and short lines.
 """
 
 from __future__ import annotations
@@ -30,10 +32,14 @@ from tradelens.llm.settings import read_table
 THRESHOLD = 0.1
 SMOOTHING = 0.5
 
+# Nothing here is tried twice at one place, so a page cut inside a tag costs no more than a whole one.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>", re.S
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)[^>]*+(?:>|\Z)", re.S
+)
+_ATTRIBUTE = re.compile(
+    r"(?<![\w-])(class|id|role|style|aria-hidden|hidden)(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]++)))?(?=[\s/\"']|$)", re.I
 )
-_ATTRIBUTE = re.compile(r"(class|id|role|style|aria-hidden|hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?(?=[\s/\"']|$)", re.I)
 _NAME_PARTS = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…،。，！？]")
 
@@ -52,8 +58,14 @@ ENDED_BY = {
 }
 SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "aside", "blockquote", "form", "nav", "header", "footer"}
 ARTICLE = {"article", "main"}
-NOT_TEXT = {"nav", "aside", "footer", "form", "button", "select", "menu", "dialog", "object", "canvas", "audio", "video", "label"}
-# Words in an element's class, id or role that say it is not article text.
+NOT_TEXT = {"nav", "aside", "footer", "form", "button", "select", "menu", "dialog", "object", "canvas", "audio", "video"}
+# Elements whose names say what they hold; those of others are mostly made from the text itself.
+CONTAINERS = {"div", "section", "ul", "ol", "dl", "table", "details", "header", "p", "figure"}
+# Before a listed word, these say how the page looks and not what the element is.
+ABOUT_THE_PAGE = {"has", "no", "with", "without", "is", "not", "hide", "show"}
+# Of the text outside forms and navigation, the share below which names have misled.
+NEARLY_NOTHING = 0.1
+# Words in a container's class, id or role that say it is not article text.
 NOT_ARTICLE = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "dialog",
@@ -63,17 +75,28 @@ NOT_ARTICLE = {
 }
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
     tag: str
     path: str
-    excluded: bool
-    in_article: bool
-    article: str
+    parent: _Element | None = None
+    excluded: bool = False
+    in_article: bool = False
+    article: str = ""
+    named_otherwise: bool = False
+    holds_article: bool = False
+
+    def above(self) -> Iterator[_Element]:
+        """The element and all around it, innermost first."""
+        element: _Element | None = self
+        while element:
+            yield element
+            element = element.parent
 
 
-def _excluded(tag: str, attributes: str, parent: _Element) -> bool:
-    if tag in NOT_TEXT or tag == "header" and not parent.in_article:
+def _never_text(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element can't be article text: by its tag, or because it is hidden."""
+    if tag in NOT_TEXT or tag == "header" and not in_article:
         return True
     for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), "".join(values).lower()
@@ -81,20 +104,45 @@ def _excluded(tag: str, attributes: str, parent: _Element) -> bool:
             return True
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return True
+    return False
+
+
+def _named_otherwise(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether a container's names say that it is something else than article text."""
+    if tag not in CONTAINERS or not attributes:
+        return False
+    listed = NOT_ARTICLE if in_article else NOT_ARTICLE | {"header", "masthead"}
+    for name, *values in _ATTRIBUTE.findall(attributes):
         # Inside an article, ids of other elements than these are anchors made from titles.
-        if name == "id" and parent.in_article and tag not in ("div", "ul", "ol"):
+        if name.lower() not in ("class", "id", "role") or name.lower() == "id" and in_article and tag not in ("div", "ul", "ol"):
             continue
-        words = set(_NAME_PARTS.findall(value)) if name in ("class", "id", "role") else set()
-        if tag not in ("html", "body", "article", "main") and (
-            words & NOT_ARTICLE or not parent.in_article and words & {"header", "masthead"}
-        ):
-            return True
+        for token in "".join(values).lower().split():
+            words = _NAME_PARTS.findall(token)
+            if listed.intersection(words) and words[0] not in ABOUT_THE_PAGE:
+                return True
     return False
 
 
+def _misled(found: list[tuple[_Element, str]]) -> set[_Element]:
+    """Containers that hold page text although their names say otherwise."""
+    wrong: set[_Element] = set()
+    while True:
+        inside, total, left = defaultdict(int), 0, 0
+        for element, text in found:
+            total += len(text)
+            named = [e for e in element.above() if e.named_otherwise and not e.holds_article and e not in wrong]
+            if named:
+                inside[named[-1]] += len(text)
+            else:
+                left += len(text)
+        if not inside or left >= NEARLY_NOTHING * total:
+            return wrong
+        wrong.add(max(inside, key=inside.get))
+
+
 def blocks(page: str) -> list[tuple[_Element, str]]:
     """Non-empty text blocks in page order, each with its innermost block element."""
-    root = _Element("", "", False, False, "")
+    root = _Element("", "")
     stack, inline, found, text = [root], [], [], []
     at = 0
 
@@ -132,7 +180,7 @@ def blocks(page: str) -> list[tuple[_Element, str]]:
                     inline.pop()
                 elif not closing and tag == inline[0]:
                     inline.append(tag)
-            elif not closing and _excluded(tag, match[3], stack[-1]):
+            elif not closing and _never_text(tag, match[3], stack[-1].in_article):
                 inline.append(tag)
         elif closing:
             position = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), None)
@@ -153,18 +201,25 @@ def blocks(page: str) -> list[tuple[_Element, str]]:
             names = [v for n, *vs in _ATTRIBUTE.findall(match[3]) if n.lower() == "class" for v in vs if v]
             path = f"{parent.path}/{'.'.join([tag, *names])}"
             stack.append(_Element(
-                tag, path, parent.excluded or _excluded(tag, match[3], parent),
+                tag, path, parent, parent.excluded or _never_text(tag, match[3], parent.in_article),
                 parent.in_article or tag in ARTICLE, parent.article or (path if tag == "article" else ""),
+                _named_otherwise(tag, match[3], parent.in_article),
             ))
+            if tag in ARTICLE:
+                for element in parent.above():
+                    element.holds_article = True
     if not inline:
         text.append(page[at:])
     flush()
     return found
 
 
-def article_text(page: str | None) -> str:
+def article_text(page: str | None, threshold: float = THRESHOLD) -> str:
     """The page's article: its content blocks in order, one to a line; empty if there is none."""
     found = [(element, text) for element, text in blocks(page or "") if not element.excluded]
+    wrong = _misled(found)
+    article = lambda e: not e.named_otherwise or e.holds_article or e in wrong
+    found = [(element, text) for element, text in found if all(map(article, element.above()))]
     marked = any(element.in_article for element, _ in found)
     if marked:
         found = [(element, text) for element, text in found if element.in_article]
@@ -189,7 +244,7 @@ def article_text(page: str | None) -> str:
         while (above := above.rpartition("/")[0]) and not re.fullmatch(r"/html[^/]*(/body[^/]*)?|/body[^/]*", above):
             smooth[path] += share * weighed[above] / weight[above]
             share *= SMOOTHING
-    least = THRESHOLD * max(smooth.values(), default=0)
+    least = threshold * max(smooth.values(), default=0)
     # All text of an article has the value of its best path.
     best = defaultdict(float)
     part = lambda element: "main" if only_main else element.article or element.path
