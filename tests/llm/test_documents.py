@@ -330,3 +330,17 @@ def test_every_prefix_of_the_mix_is_near_the_target_shares(spark):
             taken[r["source"], r["doc_id"]][w] += 1
     uneven = [source for (source, _), words_taken in taken.items() if len(set(words_taken)) > 1]
     assert len(uneven) == len(set(uneven))
+
+
+def test_near_repeats_are_found_behind_earlier_excerpts(spark):
+    # Made up for the test: two versions of each passage differ in one word; documents before them hold 45 of its words.
+    rows, n = [], 100
+    for p in range(n):
+        passage = words(7000 + p, 60)
+        edited = [*passage[:30], "changed", *passage[31:]]
+        for k, part in enumerate((passage[:45], passage[15:], passage, edited)):
+            own = [words(20_000 + 10 * p + 2 * k + side, 60) for side in (0, 1)]
+            rows.append((4 * p + k, " ".join([*own[0], *part, *own[1]])))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    whole = {r["doc_id"] for r in found if r["first_id"] == r["doc_id"] - 1 and r["end_word"] - r["start_word"] >= 55}
+    assert len({i for i in whole if i % 4 == 3}) >= 0.9 * n
