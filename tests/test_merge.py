@@ -1,4 +1,4 @@
-"""Batch-by-batch merge: stops, resumption and re-applied batches."""
+"""Merging the feed: stops, resumption, repeated and late rows."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import tables
 from tradelens.operators.versions import current_version
 from tradelens.sources.records import ALL_COLUMNS, read_trade_records
-from tradelens.streaming.merge import apply_batch, batch_order, current_table, merge_batches, merged_records
+from tradelens.streaming.merge import current_table, merge_records, merged, merged_records
 
 
 def _expected(records):
@@ -21,33 +21,30 @@ def _expected(records):
     return {k: (latest[k], versions[k]) for k in latest}
 
 
-def _first_batches(records, n):
-    order = batch_order(records).orderBy("first_loaded_at", "batch_id").collect()
-    return records.where(records.batch_id.isin([r.batch_id for r in order[:n]]))
+def _held(spark, table):
+    return {r.record_id: (r.batch_id, r.n_versions) for r in merged_records(spark, table).collect()}
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 16])
-def test_new_batches_after_restarts_and_reapplied_ones(spark, scratch_dir, compact_every):
+def test_growing_feed_and_repeated_rows(spark, scratch_dir):
     records = read_trade_records(spark, tables("odd"))
-    batches = records.select("batch_id").distinct().count()
+    batches = sorted(r.batch_id for r in records.select("batch_id").distinct().collect())
     table = os.path.join(scratch_dir, "current")
-    for offered, new in ((1, 1), (3, 2), (3, 0), (batches, batches - 3), (batches, 0)):
-        some = _first_batches(records, offered)
-        assert merge_batches(spark, some, table, compact_every=compact_every) == new
-        got = {r.record_id: (r.batch_id, r.n_versions) for r in merged_records(spark, table).collect()}
-        assert got == _expected(some)
-    # Applying an already applied batch again changes nothing.
-    before = sorted(tuple(r) for r in current_table(spark, table).collect())
-    some_batch = records.select("batch_id").first().batch_id
-    again = apply_batch(current_table(spark, table), records.where(f"batch_id = {some_batch}"))
-    assert sorted(tuple(r) for r in again.collect()) == before
-
-
-def test_small_batch_ids_stay_bigint(spark, scratch_dir):
-    records = read_trade_records(spark, tables("odd")).withColumn("batch_id", F.pmod("batch_id", F.lit(7)).cast("bigint"))
+    for offered in (1, 3, 3, len(batches), len(batches)):
+        some = records.where(F.col("batch_id").isin(batches[:offered]))
+        merge_records(spark, some, table)
+        assert _held(spark, table) == _expected(some)
+    # Merging rows that the table has already changes nothing.
+    before = sorted(map(str, current_table(spark, table).collect()))
+    again = merged(current_table(spark, table), records.where(F.col("batch_id") == batches[0]))
+    assert sorted(map(str, again.collect())) == before
+
+
+def test_rows_that_reach_a_known_batch_late_are_merged(spark, scratch_dir):
+    records = read_trade_records(spark, tables("odd"))
     table = os.path.join(scratch_dir, "current")
-    merge_batches(spark, records, table)
-    assert dict(merged_records(spark, table).dtypes)["batch_id"] == "bigint"
+    merge_records(spark, records.where("record_id % 3 != 0"), table)
+    merge_records(spark, records.where("record_id % 3 = 0"), table)
+    assert _held(spark, table) == _expected(records)
 
 
 def test_later_load_wins_ties_by_batch(spark):
@@ -64,23 +61,24 @@ def test_later_load_wins_ties_by_batch(spark):
     df = spark.createDataFrame(rows, schema)
     state = None
     for batch in (10, 11, 12):
-        state = apply_batch(state, df.where(f"batch_id = {batch}"))
+        state = merged(state, df.where(f"batch_id = {batch}"))
     got = {r.record_id: (r.batch_id, list(r.batch_ids)) for r in state.collect()}
     assert got == {1: (11, [10, 11]), 2: (10, [10, 12])}
 
 
-def test_resume_after_a_landing_was_interrupted(spark, scratch_dir):
+def test_a_stopped_run_leaves_the_last_version(spark, scratch_dir):
     records = read_trade_records(spark, tables("odd"))
     table = os.path.join(scratch_dir, "current")
-    merge_batches(spark, _first_batches(records, 1), table, compact_every=2)
+    first = records.where("record_id % 2 = 0")
+    merge_records(spark, first, table)
     # A run stopped mid-write: its folder holds a stray part file and no commit marker.
-    partial = os.path.join(table, "landed", "stopped", "batch_id=5")
+    partial = os.path.join(table, "00000002-stopped")
     os.makedirs(partial)
     with open(os.path.join(partial, "part-00000-unfinished.parquet"), "wb") as handle:
         handle.write(b"not a parquet file")
-    merge_batches(spark, records, table, compact_every=2)
-    got = {r.record_id: (r.batch_id, r.n_versions) for r in merged_records(spark, table).collect()}
-    assert got == _expected(records)
+    assert _held(spark, table) == _expected(first)
+    merge_records(spark, records, table)
+    assert _held(spark, table) == _expected(records)
 
 
 def test_written_current_table_is_keyed_by_record(spark, scratch_dir):

@@ -1,156 +1,70 @@
-"""Batch-by-batch upsert of the feed into a current table keyed by record.
-
-Load batches are applied in the order of their first load time (ties by
-batch_id). The rows of new batches are written once, and applying a batch only
-notes it in a ledger that says which of those rows count:
-
-* ``<table>/landed/<id>`` holds the rows of the batches one run brought, by batch;
-* ``<table>/ledger/<step>-<batch_id>`` marks the batch applied at ``step``;
-* ``<table>/base=<step>`` is a compacted current table as of ``step``,
-  written every ``compact_every`` batches.
-
-The current table is the base folded with the batches applied after it: per
-record_id the row with the greatest (loaded_at, batch_id) wins -- a later
-version replaces the row, a new record is inserted -- and the set of batch
-ids seen per record is kept. Folding is idempotent, so a batch applied twice
-changes nothing. Every folder is written once. A run that was stopped leaves
-nothing half applied: the next one lands what is missing and continues with
-the first batch that the ledger does not have.
+"""Upsert of the feed into a current table keyed by record.
+
+Each run reads the current table and the offered rows, keeps the latest version
+of every record in one aggregation, and writes the result as the table's next
+version in a new folder: ``<table>/<number>-<run>``. A version counts once its
+write is complete, so a run that was stopped leaves the last one in place and
+the next run starts from there. Earlier versions stay until someone removes them.
+
+The table holds, for each record, the ids of all batches that brought it. Merging
+the same rows again therefore changes nothing, in whatever order or grouping
+batches are offered, and rows that reach a known batch late are taken too.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.sources.records import ALL_COLUMNS
-from tradelens.sources.tables import is_committed, write_parquet_once
-from tradelens.streaming.common import RECORD_SCHEMA
-
-COMPACT_EVERY = 16
-FILES_PER_BATCH = 4
-
-
-def _base_dir(table_dir: str, step: int) -> str:
-    return os.path.join(table_dir, f"base={step}")
-
-
-def _folder(spark: SparkSession, path: str):
-    """Hadoop file system and path of a folder."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
-def _children(spark: SparkSession, folder: str) -> list[str]:
-    fs, path = _folder(spark, folder)
-    return sorted(status.getPath().getName() for status in fs.listStatus(path)) if fs.exists(path) else []
-
-
-def applied_batches(spark: SparkSession, table_dir: str) -> list[tuple[int, int]]:
-    """(step, batch_id) of every applied batch, in step order."""
-    entries = (name.split("-", 1) for name in _children(spark, os.path.join(table_dir, "ledger")))
-    return sorted((int(step), int(batch_id)) for step, batch_id in entries)
-
+from tradelens.sources.tables import is_committed
 
-def landed_rows(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Rows of all batches that were written completely, or None."""
-    root = os.path.join(table_dir, "landed")
-    parts = [os.path.join(root, name) for name in _children(spark, root)]
-    rows = [spark.read.schema(RECORD_SCHEMA).parquet(p).select(*ALL_COLUMNS) for p in parts if is_committed(spark, p)]
-    return reduce(DataFrame.unionByName, rows) if rows else None
 
+def merged(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Latest version of each record over the ``current`` table and ``incoming`` feed rows, with its ``batch_ids``.
 
-def land_batches(spark: SparkSession, records: DataFrame, table_dir: str) -> None:
-    """Write the rows of batches that were not landed before, once, in one job."""
-    landed = landed_rows(spark, table_dir)
-    if landed is not None:
-        records = records.join(landed.select("batch_id").distinct(), "batch_id", "left_anti")
-        if records.isEmpty():
-            return
-    spread = F.pmod(F.xxhash64("record_id"), F.lit(FILES_PER_BATCH))
-    records.select(*ALL_COLUMNS).repartition("batch_id", spread).write.partitionBy("batch_id").parquet(
-        os.path.join(table_dir, "landed", uuid.uuid4().hex)
-    )
-
-
-def _latest_base(spark: SparkSession, table_dir: str) -> int:
-    steps = [int(n.split("=", 1)[1]) for n in _children(spark, table_dir)
-             if n.startswith("base=") and is_committed(spark, os.path.join(table_dir, n))]
-    return max(steps, default=0)
-
-
-def batch_order(records: DataFrame) -> DataFrame:
-    """Every load batch with the time of its first row."""
-    return records.groupBy("batch_id").agg(F.min("loaded_at").alias("first_loaded_at"))
-
-
-def fold(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Latest version per record_id over ``current`` and ``incoming`` rows.
-
-    ``current`` carries ``batch_ids`` (versions seen); ``incoming`` has the
-    fourteen feed columns, or ``batch_ids`` too. One shuffle by record_id.
+    The greatest loaded_at wins, ties by batch_id. One shuffle by record_id.
     """
-    if "batch_ids" not in incoming.columns:
-        incoming = incoming.select(*ALL_COLUMNS, F.array(F.col("batch_id")).alias("batch_ids"))
-    rows = incoming if current is None else current.select(*ALL_COLUMNS, "batch_ids").unionByName(incoming)
+    rows = incoming.select(*ALL_COLUMNS, F.array("batch_id").alias("batch_ids"))
+    if current is not None:
+        rows = current.select(*ALL_COLUMNS, "batch_ids").unionByName(rows)
     rest = [c for c in ALL_COLUMNS if c not in ("record_id", "loaded_at", "batch_id")]
-    folded = rows.groupBy("record_id").agg(
+    latest = rows.groupBy("record_id").agg(
         F.max(F.struct("loaded_at", "batch_id", *rest)).alias("_row"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("batch_ids")))).alias("batch_ids"),
     )
-    return folded.select(
-        "record_id", *[F.col(f"_row.{c}").alias(c) for c in ALL_COLUMNS if c != "record_id"], "batch_ids"
-    ).select(*ALL_COLUMNS, "batch_ids")
+    return latest.select(*[F.col(c if c == "record_id" else f"_row.{c}").alias(c) for c in ALL_COLUMNS], "batch_ids")
 
 
-def apply_batch(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """The current table after merging one batch's rows (idempotent)."""
-    return fold(current, incoming.select(*ALL_COLUMNS))
+def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str | None]:
+    """Number and folder of the last completely written version; 0 and None if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_dir)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+    complete = [name for name in names if is_committed(spark, os.path.join(table_dir, name))]
+    last = max(complete, key=lambda name: int(name.split("-")[0]), default=None)
+    return (int(last.split("-")[0]), os.path.join(table_dir, last)) if last else (0, None)
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The current table: newest base folded with the batches logged after it."""
-    applied = applied_batches(spark, table_dir)
-    if not applied:
-        return None
-    base_step = _latest_base(spark, table_dir)
-    base = spark.read.parquet(_base_dir(table_dir, base_step)) if base_step else None
-    tail = [batch for step, batch in applied if step > base_step]
-    if not tail:
-        return base
-    return fold(base, landed_rows(spark, table_dir).where(F.col("batch_id").isin(tail)))
-
-
-def merge_batches(spark: SparkSession, records: DataFrame, table_dir: str, *, compact_every: int = COMPACT_EVERY) -> int:
-    """Apply the batches of ``records`` that the table lacks, in load order; returns how many.
-
-    ``records`` may hold any batches, applied or new, so a later run offers
-    the grown feed. A batch is taken as complete when it is first offered.
-    """
-    land_batches(spark, records, table_dir)
-    applied = applied_batches(spark, table_dir)
-    step = applied[-1][0] if applied else 0
-    done = {batch for _, batch in applied}
-    # One id per batch in the order they are applied: the control list of
-    # this run, not data.
-    order = batch_order(landed_rows(spark, table_dir)).orderBy("first_loaded_at", "batch_id").select("batch_id").collect()
-    pending = [r.batch_id for r in order if r.batch_id not in done]
-    for batch_id in pending:
-        step += 1
-        fs, mark = _folder(spark, os.path.join(table_dir, "ledger", f"{step:010d}-{batch_id}"))
-        fs.createNewFile(mark)
-        if step % compact_every == 0:
-            write_parquet_once(current_table(spark, table_dir), _base_dir(table_dir, step))
-    return len(pending)
+    """The current table, or None before the first merge."""
+    folder = latest_version(spark, table_dir)[1]
+    return spark.read.parquet(folder) if folder else None
+
+
+def merge_records(spark: SparkSession, records: DataFrame, table_dir: str) -> str:
+    """Merge feed rows into the table; returns the folder of the version that holds them."""
+    number = latest_version(spark, table_dir)[0] + 1
+    folder = os.path.join(table_dir, f"{number:08d}-{uuid.uuid4().hex}")
+    merged(current_table(spark, table_dir), records).write.parquet(folder)
+    return folder
 
 
 def merged_records(spark: SparkSession, table_dir: str) -> DataFrame:
     """record_id, batch_id of the held row, and the number of versions seen."""
-    table = current_table(spark, table_dir)
-    return table.select(
+    return current_table(spark, table_dir).select(
         "record_id", "batch_id", F.size("batch_ids").cast("bigint").alias("n_versions")
     )
