@@ -20,14 +20,19 @@ from pyspark.sql import functions as F
 
 from tradelens.operators.lineage import cut_lineage
 
-SKETCH_ACCURACY = 1_000_000
+# The sketch's rank error is at most one in this many rows; the first bracket reaches four times as far.
+SKETCH_ACCURACY = 10_000
+FIRST_BAND = 4 / SKETCH_ACCURACY
 
 
-def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, *, alias: str = "median", band: float = 4e-6) -> DataFrame:
+def exact_median_by(
+    df: DataFrame, keys: Sequence[str], value: str, *, alias: str = "median", count: str | None = None, band: float = FIRST_BAND
+) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values when even).
 
     ``band`` is the share of ranks on either side of the middle that the first
     bracket covers; the sketch's error bound lies well inside the default.
+    ``count`` names a column for the number of the group's rows, if wanted.
     """
     keys = list(keys)
     rows, v = df.select(*keys, value), F.col(value)
@@ -46,11 +51,13 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, *, alias: st
         ranked = counted.withColumn("_until", F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         lower, upper = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
         middle = cut_lineage(ranked.groupBy(*keys).agg(
+            F.max("_n").alias("_n"),
             F.min_by("_value", F.when(F.col("_until") >= lower, F.col("_until"))).alias("_low"),
             F.min_by("_value", F.when(F.col("_until") >= upper, F.col("_until"))).alias("_high"),
         ))
         hit = F.col("_low").isNotNull() & F.col("_high").isNotNull()
-        medians = middle.where(hit).select(*keys, ((F.col("_low") + F.col("_high")) / 2).alias(alias))
+        size = [F.col("_n").alias(count)] if count else []
+        medians = middle.where(hit).select(*keys, ((F.col("_low") + F.col("_high")) / 2).alias(alias), *size)
         found = medians if found is None else found.unionByName(medians)
         missed = middle.where(~hit).select(*keys)
         if band >= 0.5 or missed.isEmpty():
