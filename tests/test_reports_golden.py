@@ -151,6 +151,25 @@ def test_existing_output_is_refused(spark, scratch_dir):
     assert os.listdir(out) == []
 
 
+def test_quoted_separators_are_repaired_on_request(spark, scratch_dir):
+    text = "\n".join([
+        "country;year;field_2;field_3;flow;price;field_6;field_7;amount;category",
+        'Peru;2014;x;"a;b";Export;5;x;x;6;fish',
+        'Peru;2014;x;"a;"b";c";Export;5;x;x;7;fish',
+        '"Korea; South";2014;x;"";Export;5;x;x;8;fish',
+        'Peru;2014;x;"open;Import;5;x;x;9;fish',
+        'Peru;2014;x;in "a;b;5;x;x;10;fish',
+        '";";2014;x;x;Import;5;x;x;11;"fish"',
+    ]) + "\n"
+    source = _write(os.path.join(scratch_dir, "quoted"), {"q.csv": text})
+    out = os.path.join(scratch_dir, "out")
+    written = run(spark, "all_repaired", source, out)
+    # The second line's text ends before its 'b', where a quote first stands before a separator.
+    assert read_report(written["transactions_by_flow"]) == ['Export\t2', 'Import\t2', 'b\t1', 'c"\t1']
+    assert read_report(written["transactions_by_category"]) == ['"fish"\t1', "7\t1", "fish\t4"]
+    assert main(["all_repaired", source, out]) == 1
+
+
 def test_usage_errors_exit_non_zero(spark, scratch_dir):
     assert main(["transactions_by_year"]) == 2
     assert main(["no_such_report", scratch_dir, os.path.join(scratch_dir, "x")]) == 1

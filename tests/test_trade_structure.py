@@ -1,4 +1,4 @@
-"""Export fitness, price index and restated answers against brute force and their laws."""
+"""Export fitness and price levels, price index and restated answers against brute force and their laws."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
-from tradelens.operators.specialities import mutual_scores, specialities
+from tradelens.operators.price_levels import owner_levels
+from tradelens.operators.specialities import mutual_scores, openings, specialities
 from tradelens.plans.targets import record_versions, restated_answers
-from tradelens.plans.trade_structure import chained_price_index, export_values
+from tradelens.plans.trade_structure import chained_price_index, export_price_levels, export_values, unit_values
 from tradelens.sources.records import read_report_targets, read_trade_records
 from tradelens.streaming.common import RECORD_SCHEMA
 
@@ -90,3 +91,49 @@ def test_a_request_after_the_last_load_finds_what_is_known_now(spark):
     assert len(rows) == targets.count() and sum(r.n_now for r in rows) > 0
     for r in rows:
         assert (r.n_then, r.n_revised) == (r.n_now, 0) and str(r.avg_price_then) == str(r.avg_price_now)
+
+
+def _least_squares(rows):
+    """Levels by a dense solution of least length, and the smallest owner linked with each."""
+    owners, items = sorted({r[0] for r in rows}), sorted({r[1] for r in rows})
+    a = np.zeros((len(rows), len(owners) + len(items)))
+    for n, (owner, item, _) in enumerate(rows):
+        a[n, owners.index(owner)] = a[n, len(owners) + items.index(item)] = 1
+    level = dict(zip(owners, np.linalg.lstsq(a, np.array([r[2] for r in rows]), rcond=None)[0]))
+    group, label = dict(zip(owners, owners)), {}
+    for _ in owners:
+        for owner, item, _ in rows:
+            label[item] = min(label.get(item, owner), group[owner])
+        for owner, item, _ in rows:
+            group[owner] = min(group[owner], label[item])
+    mean = {g: np.mean([level[o] for o in owners if group[o] == g]) for g in set(group.values())}
+    return {o: (group[o], pytest.approx(level[o] - mean[group[o]], abs=1e-9)) for o in owners}
+
+
+def test_price_levels_equal_a_dense_solution(spark):
+    # Made-up values: a chain of owners a-f, a pair x-y, and z, whose only item nobody else has.
+    rng = np.random.default_rng(8)
+    links = [("a", 0), ("b", 0), ("b", 1), ("c", 1), ("c", 2), ("d", 2), ("a", 3), ("d", 3), ("e", 3), ("e", 4), ("f", 4), ("f", 5),
+             ("x", 6), ("y", 6), ("x", 7), ("y", 7), ("z", 8)]
+    rows = [(owner, item, float(rng.normal(3, 2))) for owner, item in links]
+    found = owner_levels(spark.createDataFrame(rows, "owner string, item int, value double"), "owner", ["item"], "value").collect()
+    assert {r["owner"]: (r["group"], r["level"]) for r in found} == _least_squares(rows)
+    assert {r["owner"]: r["n_shared"] for r in found} == {"a": 2, "b": 2, "c": 2, "d": 2, "e": 2, "f": 1, "x": 2, "y": 2, "z": 0}
+    with pytest.raises(RuntimeError, match="do not settle"):
+        owner_levels(spark.createDataFrame(rows, "owner string, item int, value double"), "owner", ["item"], "value", most_rounds=1)
+    none = spark.createDataFrame([], "owner string, item int, value double")
+    assert owner_levels(none, "owner", ["item"], "value").count() == 0
+
+
+def test_export_price_levels_of_the_feed(spark):
+    found = {r["country_key"]: (r["group_key"], math.log(r["price_level"])) for r in export_price_levels(spark, tables("odd")).collect()}
+    items = unit_values(read_trade_records(spark, tables("odd")), "country").where("flow_key = 'export'").collect()
+    assert found == _least_squares([(r["country_key"], (r["code"], r["unit"], r["year"]), math.log(r["unit_value"])) for r in items])
+
+
+def test_openings_of_a_small_table(spark):
+    # Made-up specialities: A and B share x and y; C has y and z; D has w alone.
+    pairs = spark.createDataFrame([*zip("AABBCCD", "xyxyyzw")], "owner string, item string")
+    found = {(r[0], r[1]): r[2] for r in openings(pairs, "owner", "item").collect()}
+    # r(x,y) = 2/3 and r(y,z) = 1/3.
+    assert found == {("A", "z"): pytest.approx(1.0), ("B", "z"): pytest.approx(1.0), ("C", "x"): pytest.approx(1.0)}

@@ -4,8 +4,10 @@
 speciality of an owner when its share of the owner's value reaches its share of
 the value of all. ``mutual_scores`` scores both sides of such a table by each
 other: an owner scores high with many specialities that few others have.
+``openings`` scores the items an owner doesn't specialise in by how often they
+go together with those it does.
 
-Both work on one row for each pair of owner and item, never on single records.
+All work on one row for each pair of owner and item, never on single records.
 """
 
 from __future__ import annotations
@@ -53,3 +55,33 @@ def mutual_scores(pairs: DataFrame, owner: str, item: str, *, alias: str = "fitn
         if moved is None or moved <= SETTLED:
             return state.groupBy(owner).agg(F.count(F.lit(1)).alias("n_specialities"), F.max(alias).alias(alias))
     raise RuntimeError(f"scores still move by {moved:.1e} of their size after {most_steps * ROUNDS_PER_STEP} rounds")
+
+
+def relatedness(pairs: DataFrame, owner: str, item: str) -> DataFrame:
+    """(item, _other, _related) for different items that some owner specialises in together.
+
+    It is the number of owners that ``pairs`` (owner, item) gives both items,
+    divided by the number of owners of the more common one. The work depends on
+    how many owners and items there are, not on the records behind them.
+    """
+    sized = pairs.join(pairs.groupBy(item).agg(F.count(F.lit(1)).alias("_owners")), item)
+    others = sized.select(owner, F.col(item).alias("_other"), F.col("_owners").alias("_other_owners"))
+    together = sized.join(others, owner).where(F.col(item) != F.col("_other"))
+    return together.groupBy(item, "_other").agg(
+        (F.count(F.lit(1)) / F.greatest(F.max("_owners"), F.max("_other_owners"))).alias("_related")
+    )
+
+
+def openings(pairs: DataFrame, owner: str, item: str, *, alias: str = "density") -> DataFrame:
+    """(owner, item, density) for items outside the owner's specialities that are related to any of them.
+
+    The density is the share of the item's relatedness to all other items that
+    falls on the owner's specialities: 1 when it has every related item.
+    """
+    pairs = cut_lineage(pairs)
+    related = cut_lineage(relatedness(pairs, owner, item))
+    totals = related.groupBy(item).agg(F.sum("_related").alias("_total"))
+    reached = related.join(pairs.withColumnRenamed(item, "_other"), "_other").groupBy(owner, item).agg(F.sum("_related").alias("_reached"))
+    return reached.join(pairs, [owner, item], "left_anti").join(totals, item).select(
+        owner, item, F.least(F.lit(1.0), F.col("_reached") / F.col("_total")).alias(alias)
+    )

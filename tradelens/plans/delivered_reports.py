@@ -24,7 +24,15 @@ from tradelens.functions.text import equals_ignore_case
 from tradelens.operators import analyses
 from tradelens.operators.aggregates import nan_propagating_range
 from tradelens.operators.ordering import sequence_numbers
-from tradelens.sources.lines import FIELDS, body_lines, read_trade_lines, split_fields, trimmed_line_fields
+from tradelens.sources.lines import (
+    FIELDS,
+    body_lines,
+    read_trade_lines,
+    repaired_parts,
+    split_fields,
+    starts_quoted,
+    trimmed_line_fields,
+)
 from tradelens.sources.reports import write_report
 
 
@@ -186,12 +194,16 @@ def all_reports_from_fields(fields: DataFrame) -> DataFrame:
 
 def _reports_by(fields: DataFrame, extra: list[str]) -> DataFrame:
     """The eight reports from one pass, also grouped by the ``extra`` columns."""
+    return _grouped_reports(report_contributions(fields, tuple(extra)), extra)
+
+
+def _grouped_reports(contributions: DataFrame, extra: list[str]) -> DataFrame:
     kind = F.col("report")
     counts = kind.isin([s.name for s in REPORTS if s.kind == "count"])
     means = kind.isin([s.name for s in REPORTS if s.kind == "mean"])
     low, high = nan_propagating_range("value")
     named = F.element_at(F.array(*[F.lit(n) for n in REPORT_NAMES]), F.col("report").cast("int") + 1)
-    grouped = report_contributions(fields, tuple(extra)).groupBy(*extra, "report", "key_1", "key_2").agg(
+    grouped = contributions.groupBy(*extra, "report", "key_1", "key_2").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("value").alias("mean"),
         low.alias("low"),
@@ -244,6 +256,29 @@ def all_reports_one_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_reports_from_fields(_fields(spark, tables_dir, FIELDS))
 
 
+def reports_with_repaired_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight reports as delivered, and as they are when a quoted ';' shifts no fields.
+
+    One row per report and key that either reading gives; the other reading's
+    values are null where it has no such row. Only lines with a quoted field are
+    read twice. The contributions of all others count in both readings.
+    """
+    line, reading = F.col("line"), F.col("reading")
+    as_delivered, as_repaired = F.array(F.lit(False)), F.array(F.lit(True))
+    either = F.array(F.lit(False), F.lit(True))
+    lines = body_lines(read_trade_lines(spark, tables_dir)).select(
+        "line", F.explode(F.when(starts_quoted(line), F.array(as_delivered, as_repaired)).otherwise(F.array(either))).alias("reading")
+    )
+    parts = F.when(reading[0], repaired_parts(line)).otherwise(F.split(line, ";", -1))
+    contributions = report_contributions(trimmed_line_fields(lines, FIELDS, keep=("reading",), parts=parts), ("reading",))
+    both = _grouped_reports(contributions.withColumn("repaired", F.explode("reading")).drop("reading"), ["repaired"])
+    values = ("n_transactions", "value_1", "value_2")
+    return both.groupBy("report", "key_1", "key_2").agg(
+        *[F.max(F.when(~F.col("repaired"), F.col(v))).alias(v) for v in values],
+        *[F.max(F.when(F.col("repaired"), F.col(v))).alias(f"repaired_{v}") for v in values],
+    )
+
+
 # --- report text --------------------------------------------------------------
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.numbers import parse_positive
 from tradelens.functions.text import FOUR_DIGITS, equals_ignore_case, folded, text_key, trimmed
-from tradelens.operators.specialities import mutual_scores, specialities
+from tradelens.operators.price_levels import owner_levels
+from tradelens.operators.specialities import mutual_scores, openings, specialities
 from tradelens.operators.versions import current_version
 from tradelens.sources.records import read_trade_records
 
@@ -31,20 +32,32 @@ def country_export_fitness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mutual_scores(specialities(values, "country_key", "item_key", "price"), "country_key", "item_key")
 
 
-def unit_values(records: DataFrame) -> DataFrame:
+def export_openings_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country: the commodity codes it doesn't specialise in exporting yet, scored
+    by how closely they are related to those it does."""
+    values = export_values(read_trade_records(spark, tables_dir), "field_2").withColumnRenamed("item_key", "code_key")
+    return openings(specialities(values, "country_key", "code_key", "price"), "country_key", "code_key")
+
+
+def unit_values(records: DataFrame, *keys: str) -> DataFrame:
     """Quantity and price per unit of each traded item and year, by flow.
 
     An item is a commodity code in one unit. Columns: flow_key, code, unit,
-    year, quantity and unit_value.
+    year, quantity and unit_value. Fields named in ``keys`` group too, each as
+    ``<field>_key``; rows where one is blank are left out.
     """
+    extra = [f"{name}_key" for name in keys]
     rows = current_version(records).select(
+        *[text_key(name).alias(key) for name, key in zip(keys, extra)],
         folded(trimmed("flow")).alias("flow_key"), trimmed("field_2").alias("code"), trimmed("field_7").alias("unit"),
         trimmed("year").alias("year"), parse_positive("price").alias("price"), parse_positive("amount").alias("amount"),
     ).where(
         F.col("flow_key").isin("export", "import") & (F.col("code") != "") & F.col("year").rlike(FOUR_DIGITS)
         & F.col("price").isNotNull() & F.col("amount").isNotNull()
     )
-    return rows.groupBy("flow_key", "code", "unit", F.col("year").cast("int").alias("year")).agg(
+    for key in extra:
+        rows = rows.where(F.col(key) != "")
+    return rows.groupBy(*extra, "flow_key", "code", "unit", F.col("year").cast("int").alias("year")).agg(
         F.sum("amount").alias("quantity"), (F.sum("price") / F.sum("amount")).alias("unit_value")
     )
 
@@ -84,3 +97,16 @@ def chained_price_index(items: DataFrame) -> DataFrame:
 def trade_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly price index of exports and of imports over items traded in neighbouring years."""
     return chained_price_index(unit_values(read_trade_records(spark, tables_dir)))
+
+
+def export_price_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each country charges for exports that others sell too, whatever mix of goods it sells.
+
+    1 is the geometric mean of the countries in the group, which are those that
+    shared items link.
+    """
+    items = unit_values(read_trade_records(spark, tables_dir), "country").where("flow_key = 'export'")
+    prices = items.select("country_key", "code", "unit", "year", F.log("unit_value").alias("price"))
+    return owner_levels(prices, "country_key", ["code", "unit", "year"], "price").select(
+        "country_key", F.col("group").alias("group_key"), F.col("n_shared").alias("n_shared_items"), F.exp("level").alias("price_level")
+    )
