@@ -280,6 +280,16 @@ def test_one_text_heavier_than_a_shard_is_divided(spark):
     assert len(found) == 2000 and max(sizes) < 1.1 * min(sizes)
 
 
+def test_light_texts_beside_a_heavy_one_stay_together(spark):
+    # Made up for the test: one text holds half of all bytes, 700 others come twice each, and few ranges mix them.
+    rows = [(i, "one text with very many copies") for i in range(1400)]
+    rows += [(2000 + i, " ".join(words(i % 700, 6))) for i in range(1400)]
+    found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, ranges=5).collect()
+    shard = {r["doc_id"]: r["shard"] for r in found}
+    assert len(shard) == len(rows) and {shard[i] for i in range(1400)} == {0, 1, 2, 3}
+    assert all(shard[2000 + i] == shard[2700 + i] for i in range(700))
+
+
 def test_fingerprints(spark):
     from pyspark.sql import functions as F
 

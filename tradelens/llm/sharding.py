@@ -4,8 +4,9 @@ Documents are ordered by a hash of their text, so equal texts lie together and
 any range holds an even mix. A sample in which a document's chance grows with
 its size gives the splitters: quantiles that cut the order into ranges of
 nearly equal weight. Ranges heavier than a whole shard, which only very many
-copies of one text can cause, are subdivided by document. The measured ranges
-then go to shards, heaviest first, each to the lightest shard.
+copies of one text can cause, are subdivided: a text that outweighs a shard by
+document, the others by text. The measured ranges then go to shards, heaviest
+first, each to the lightest shard.
 
 Only the splitters and the ranges' sizes, whose number is a parameter, reach
 the driver.
@@ -70,15 +71,21 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, ranges: int = RANGES)
     def range_of(key: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(cuts, key.to_numpy(), "right").astype(np.int32))
 
-    part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(PARTS * shards)).cast("int").alias("part")
-    ranged = sized.select("*", range_of("key").alias("range"), part)
-    measured = ranged.groupBy("range", "part").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
-    whole: dict[int, int] = {}
-    for row in measured:
-        whole[row["range"]] = whole.get(row["range"], 0) + row["size"]
-    share = sum(whole.values()) / shards
-    weights = {(r, -1): size for r, size in whole.items() if size <= share}
-    weights |= {(row["range"], row["part"]): row["size"] for row in measured if whole[row["range"]] > share}
+    ranged = sized.select("*", range_of("key").alias("range"))
+    measured = ranged.groupBy("range").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
+    share = sum(row["size"] for row in measured) / shards
+    weights = {(row["range"], -1): row["size"] for row in measured if row["size"] <= share}
+    # Fewer ranges than shards can outweigh a shard, and fewer texts.
+    heavy = [row["range"] for row in measured if row["size"] > share]
+    part = F.lit(0)
+    if heavy:
+        crowded = ranged.where(F.col("range").isin(heavy))
+        texts = [row["key"] for row in crowded.groupBy("key").agg(F.sum("size").alias("size")).where(F.col("size") > share).collect()]
+        dealt_by = F.when(F.col("key").isin(texts), F.xxhash64(F.lit("part"), "doc_id")).otherwise(F.xxhash64(F.lit("part"), "key"))
+        part = F.pmod(dealt_by, F.lit(PARTS * shards)).cast("int")
+        sizes = crowded.groupBy("range", part.alias("part")).agg(F.sum("size").alias("size")).collect()
+        weights |= {(row["range"], row["part"]): row["size"] for row in sizes}
+    ranged = ranged.withColumn("part", part)
     shard = np.zeros((len(cuts) + 1, PARTS * shards), np.int32)
     for (r, p), where in deal(weights, shards).items():
         shard[r, slice(None) if p < 0 else p] = where
