@@ -40,6 +40,7 @@ THRESHOLD_PERCENT = 85
 BANDS = 32
 PERMUTATIONS_PER_BAND = 3
 BLOCK_SETS = 500
+COPY_PARTS = 256
 _COLUMNS = 4096
 
 
@@ -168,9 +169,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
     """
     docs = docs.select("doc_id", "text")
     signed = cut_lineage(signatures(docs))
-    firsts = signed.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("same_id"))
-    members = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(
-        firsts, ["set_a", "set_b", "n_shingles"]
+    # Copies of one text may be a third of all rows, so each learns its first copy from its own part of them.
+    same = ["set_a", "set_b", "n_shingles"]
+    part = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(COPY_PARTS)).alias("part")
+    parts = signed.groupBy(*same, part).agg(F.min("doc_id").alias("same_id"))
+    firsts = parts.groupBy(*same).agg(F.min("same_id").alias("same_id"))
+    members = signed.select("doc_id", *same, part).join(
+        parts.drop("same_id").join(firsts, same), [*same, "part"]
     ).select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same_id")).otherwise(F.col("doc_id")).alias("same_id"))
     distinct = signed.join(firsts.select(F.col("same_id").alias("doc_id")), "doc_id", "left_semi")
     buckets = distinct.select("doc_id", F.explode("bands").alias("bucket"))
