@@ -41,7 +41,7 @@ def test_targets_join_aggregated_feed(spark):
 
 PYTHON_ALLOWED = {
     "report_files_text": "ArrowEvalPython",  # number text on aggregated report rows
-    "iterative_trimmed_mean_price_by_category": "FlatMapGroupsInPandas",  # groups that fit one task
+    "iterative_trimmed_mean_price_by_category": "FlatMapGroupsInPandas",  # sums of each group's blocks of values
 }
 BATCH_JOBS = [
     "brazil_transaction_count", "transactions_by_year", "amount_range_by_country_year", "all_reports_one_scan",

@@ -176,12 +176,15 @@ def test_trimmed_mean_and_median_of_tied_values(spark):
         "steps": [float(10**k) for k in range(12)] + [1.0] * 400, "even": [1.0] * 50 + [3.0] * 50,
     }
     rows = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], "g string, v double").repartition(4)
-    got = {r.g: r for r in iterative_trimmed_mean_by(rows, "g", "v").collect()}
-    assert set(got) == set(groups)
-    for g, values in groups.items():
-        n, rounds, mean = _trimmed(values)
-        assert (got[g].n_kept, got[g].n_rounds) == (n, rounds)
-        assert math.isclose(got[g].trimmed_mean, mean, rel_tol=1e-9)
+    odd = spark.createDataFrame([(None, 1.0), ("two", None), ("nothing", None)], "g string, v double")
+    # Blocks of a few values make the bounds pass through many of them.
+    for block in (10_000, 7, 1):
+        got = {r.g: r for r in iterative_trimmed_mean_by(rows.union(odd), "g", "v", block=block).collect()}
+        assert set(got) == set(groups)
+        for g, values in groups.items():
+            n, rounds, mean = _trimmed(values)
+            assert (got[g].n_kept, got[g].n_rounds) == (n, rounds)
+            assert math.isclose(got[g].trimmed_mean, mean, rel_tol=1e-9)
     for band in (4e-6, 1e-9, 0.5):
         medians = {r.g: r.m for r in exact_median_by(rows, ["g"], "v", alias="m", band=band).collect()}
         assert medians == {g: float(np.median(values)) for g, values in groups.items()}

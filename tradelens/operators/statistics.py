@@ -6,17 +6,24 @@ ranked, each with its count, so values that many rows share cost one row. A
 bracket that misses the middle is widened.
 
 ``iterative_trimmed_mean_by`` repeats mean and standard deviation rounds until
-no value is removed. What a group keeps is always a range of values, so
-nothing but its bounds passes from one round to the next, and a group is
-finished when its lowest and highest value stay.
+no value is removed. What a group keeps is always a range of values. So the
+values are sorted once, into blocks with their sums, and a round needs the sums
+of the blocks inside its bounds and the values of the two blocks that the
+bounds cut. One pass over the blocks runs rounds until a bound reaches a block
+whose values have not been sent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelens.operators.lineage import cut_lineage
 
@@ -24,6 +31,9 @@ from tradelens.operators.lineage import cut_lineage
 SKETCH_ACCURACY = 10_000
 FIRST_BAND = 4 / SKETCH_ACCURACY
 
+# Distinct values that a block of a sorted group holds at most.
+BLOCK_VALUES = 10_000
+
 
 def exact_median_by(
     df: DataFrame, keys: Sequence[str], value: str, *, alias: str = "median", count: str | None = None, band: float = FIRST_BAND
@@ -65,41 +75,112 @@ def exact_median_by(
         rows, band = rows.join(missed, keys, "left_semi"), band * 100
 
 
-def iterative_trimmed_mean_by(df: DataFrame, key: str, value: str, *, width: float = 3.0) -> DataFrame:
+def value_blocks(rows: DataFrame, size: int = BLOCK_VALUES) -> DataFrame:
+    """The distinct values of each group of ``rows`` (group, value) in order, as blocks of at most ``size``.
+
+    Each block has its values with the number of rows that share them, and its
+    lowest and highest value, number of rows, mean, and sum of squared
+    distances from that mean. A group of any size spreads over many blocks.
+    """
+    # Materialized, because range partitioning reads its input twice.
+    counted = cut_lineage(rows.dropna().groupBy("group", "value").count())
+    kind = T.DoubleType()
+    schema = T.StructType([
+        rows.schema["group"], T.StructField("low", kind), T.StructField("high", kind),
+        T.StructField("rows", T.LongType()), T.StructField("mean", kind), T.StructField("squares", kind),
+        T.StructField("values", T.ArrayType(kind)), T.StructField("counts", T.ArrayType(T.LongType())),
+    ])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, values, counts = batch.columns
+            if not len(keys):
+                continue
+            changes = pc.not_equal(keys.slice(1), keys.slice(0, len(keys) - 1)).to_numpy(zero_copy_only=False)
+            first = np.union1d(np.flatnonzero(changes) + 1, np.arange(0, len(keys), size))
+            bounds = np.append(first, len(keys))
+            x, n = values.to_numpy(), counts.to_numpy()
+            rows, low = np.add.reduceat(n, first), x[first]
+            mean = low + np.add.reduceat(n * (x - np.repeat(low, np.diff(bounds))), first) / rows
+            squares = np.add.reduceat(n * (x - np.repeat(mean, np.diff(bounds))) ** 2, first)
+            offsets = pa.array(bounds, pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                keys.take(pa.array(first)), *map(pa.array, (low, x[bounds[1:] - 1], rows, mean, squares)),
+                pa.ListArray.from_arrays(offsets, values), pa.ListArray.from_arrays(offsets, counts),
+            ], names=schema.names)
+
+    order = ["group", "value"]
+    return counted.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(summed, schema)
+
+
+def iterative_trimmed_mean_by(
+    df: DataFrame, key: str, value: str, *, width: float = 3.0, block: int = BLOCK_VALUES
+) -> DataFrame:
     """Per ``key``: remove values more than ``width`` population standard
     deviations from the mean, recompute, and stop when a round removes nothing.
 
     Returns key, n_kept, n_rounds (rounds that removed something), trimmed_mean.
+    Rows with a null key or value don't count; a key that loses all its values
+    (possible for a ``width`` below 1) has no row.
     """
-    values = cut_lineage(df.select(key, value))
-    v = F.col(value)
-
-    def measured(rows: DataFrame, rounds: int) -> DataFrame:
-        """State of each group; equal values have that value as their mean, without rounding."""
-        low, high = F.min(v), F.max(v)
-        return rows.groupBy(key).agg(
-            F.count(F.lit(1)).alias("n_kept"), F.lit(rounds).alias("n_rounds"), low.alias("_low"), high.alias("_high"),
-            F.when(low == high, low).otherwise(F.avg(v)).alias("trimmed_mean"), F.stddev_pop(v).alias("_deviation"),
-        )
-
-    def stays(x: F.Column) -> F.Column:
-        return F.abs(x - F.col("trimmed_mean")) <= F.lit(width) * F.col("_deviation")
-
-    finished = (F.col("_low") == F.col("_high")) | (stays(F.col("_low")) & stays(F.col("_high")))
-    state, done, rounds = cut_lineage(measured(values, 0)), [], 0
+    values = df.select(F.col(key).alias("group"), F.col(value).cast("double").alias("value"))
+    blocks = cut_lineage(value_blocks(values, block))
+    schema = T.StructType([
+        blocks.schema["group"], T.StructField("n_kept", T.LongType()), T.StructField("n_rounds", T.IntegerType()),
+        T.StructField("trimmed_mean", T.DoubleType()), T.StructField("reach", T.DoubleType()),
+        T.StructField("lowest", T.DoubleType()), T.StructField("highest", T.DoubleType()), T.StructField("finished", T.BooleanType()),
+    ])
+
+    given = ["group", "n_rounds", "trimmed_mean", "reach", "lowest", "highest"]
+
+    def trim(rows: pd.DataFrame) -> pd.DataFrame:
+        """Rounds of one group, until it is finished or a bound falls inside a block whose values are not here."""
+        name, rounds, centre, reach, lowest, highest = rows.iloc[0][given]
+        opened = rows["values"].notna()
+        x = np.concatenate([[], *rows.loc[opened, "values"]])
+        closed = rows.loc[~opened, ["low", "high", "rows", "mean", "squares"]].to_numpy(float).T
+        single = np.stack([x, x, np.concatenate([[], *rows.loc[opened, "counts"]]), x, np.zeros(len(x))])
+        parts = np.concatenate([closed, single], axis=1)
+        while True:
+            low, high = parts[:2]
+            inside = (low >= lowest) & (high <= highest) & (abs(low - centre) <= reach) & (abs(high - centre) <= reach)
+            outside = (high < lowest) | (low > highest) | (low - centre > reach) | (centre - high > reach)
+            if not (inside | outside).all():
+                return pd.DataFrame([[name, 0, rounds, centre, reach, lowest, highest, False]], columns=schema.names)
+            parts = parts[:, inside]
+            low, high, n, mean, squares = parts
+            if not len(n):
+                return pd.DataFrame(columns=schema.names)
+            lowest, highest, total = low.min(), high.max(), n.sum()
+            # Equal values have that value as their mean, without rounding.
+            centre = lowest if lowest == highest else mean[0] + (n * (mean - mean[0])).sum() / total
+            reach = width * np.sqrt((squares + n * (mean - centre) ** 2).sum() / total)
+            if max(centre - lowest, highest - centre) <= reach:
+                return pd.DataFrame([[name, int(total), rounds, centre, reach, lowest, highest, True]], columns=schema.names)
+            rounds += 1
+
+    low, high, centre, reach = (F.col(c) for c in ("low", "high", "trimmed_mean", "reach"))
+    outside = (high < F.col("lowest")) | (low > F.col("highest")) | (low - centre > reach) | (centre - high > reach)
+    inside = (
+        (low >= F.col("lowest")) & (high <= F.col("highest")) & (F.abs(low - centre) <= reach) & (F.abs(high - centre) <= reach)
+    )
+    infinite = F.lit(float("inf"))
+    state = blocks.select("group").distinct().select(
+        "group", F.lit(0).alias("n_rounds"), F.lit(0.0).alias("trimmed_mean"), infinite.alias("reach"),
+        (-infinite).alias("lowest"), infinite.alias("highest"),
+    )
+    result = None
     while True:
-        done.append(state.where(finished))
-        still = state.where(~finished)
-        if still.isEmpty():
-            break
-        rounds += 1
-        bounds = still.select(key, "_low", "_high", "trimmed_mean", "_deviation")
-        kept = values.join(bounds, key).where(v.between(F.col("_low"), F.col("_high")) & stays(v)).select(key, value)
-        state = cut_lineage(measured(kept, rounds))
-    result = done[0]
-    for part in done[1:]:
-        result = result.unionByName(part)
-    return result.select(key, "n_kept", "n_rounds", "trimmed_mean")
+        # Only blocks that a bound cuts send their values; at most two of a group.
+        met = blocks.join(state, "group").where(~outside)
+        for column in ("values", "counts"):
+            met = met.withColumn(column, F.when(~inside, F.col(column)))
+        reached = cut_lineage(met.groupBy("group").applyInPandas(trim, schema))
+        done = reached.where("finished").select(F.col("group").alias(key), "n_kept", "n_rounds", "trimmed_mean")
+        result = done if result is None else result.unionByName(done)
+        state = reached.where("not finished").drop("n_kept", "finished")
+        if state.isEmpty():
+            return result
 
 
 def robust_outliers_by(
