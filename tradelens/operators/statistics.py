@@ -128,7 +128,8 @@ def iterative_trimmed_mean_by(
     schema = T.StructType([
         blocks.schema["group"], T.StructField("n_kept", T.LongType()), T.StructField("n_rounds", T.IntegerType()),
         T.StructField("trimmed_mean", T.DoubleType()), T.StructField("reach", T.DoubleType()),
-        T.StructField("lowest", T.DoubleType()), T.StructField("highest", T.DoubleType()), T.StructField("finished", T.BooleanType()),
+        T.StructField("lowest", T.DoubleType()), T.StructField("highest", T.DoubleType()),
+        T.StructField("finished", T.BooleanType()),
     ])
 
     given = ["group", "n_rounds", "trimmed_mean", "reach", "lowest", "highest"]
