@@ -12,7 +12,7 @@ from tests.compare import same_rows
 from tradelens.operators import analyses
 from tradelens.plans.delivered_reports import delivered_fields
 from tradelens.streaming import delivered, feed
-from tradelens.streaming.common import LINE_SCHEMA, RECORD_SCHEMA
+from tradelens.streaming.common import DATED_LINE_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA
 
 # Made-up delivered files: (file_id, [lines]); line 1 is dropped whatever it holds.
 WAVES = [
@@ -84,6 +84,24 @@ def test_files_are_ingested_one_by_one_as_they_landed(spark, scratch_dir):
     assert got == [(1, 9, 1), (2, 2, 2), (3, 1, 1)]
 
 
+def test_files_that_land_together_are_added_at_once_in_order_of_delivery(spark, scratch_dir):
+    landing, table, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "table", "ckpt"))
+    # Made-up files: file n of each wave is delivered n hours before the wave's end.
+    day = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    for wave in range(2):
+        rows = [
+            (100 * wave + n, line, f"Brazil;{line}", day + dt.timedelta(days=wave, hours=-n))
+            for n in range(20) for line in range(1, 2 + n % 3)
+        ]
+        landed = spark.createDataFrame(rows, DATED_LINE_SCHEMA).repartition(5, "file_id")
+        landed.write.parquet(os.path.join(landing, f"wave={wave}"))
+        delivered.run_incremental_ingest(spark, landing, table, ckpt)
+    assert len(os.listdir(os.path.join(ckpt, "commits"))) <= 2 * 2 * 2  # with checksum files
+    got = sorted(tuple(r) for r in delivered.ingested_files(spark, table).select("ingest_seq", "file_id", "n_rows").collect())
+    held = [(100 * wave + n, n % 3) for wave in range(2) for n in reversed(range(20)) if n % 3]
+    assert got == [(place, *file) for place, file in enumerate(held, 1)]
+
+
 def _record(rid, batch, reported, loaded):
     return (rid, batch, reported, loaded, "Brazil", "2016", None, None, "Export", "1", None, None, "1", "k")
 

@@ -33,14 +33,15 @@ def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Drop the first line of each file from a task's ordered rows.
 
     Rows arrive as (file_path, block_start, line) in file order; a new
-    (file_path, block_start) run that starts at byte 0 begins a file.
+    (file_path, block_start) run that starts at byte 0 begins a file. All
+    columns but block_start are passed on, also any after these three.
     """
     previous = (None, None)
     for batch in batches:
         n = batch.num_rows
         if n == 0:
             continue
-        paths, starts, lines = batch.column(0), batch.column(1), batch.column(2)
+        paths, starts = batch.column(0), batch.column(1)
         first_path, first_start = paths[0].as_py(), starts[0].as_py()
         head_is_new = (first_path, first_start) != previous
         if n > 1:
@@ -53,9 +54,7 @@ def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             new_run = pa.array([head_is_new])
         first_line = pc.and_(new_run, pc.equal(starts, 0))
         keep = pc.invert(first_line)
-        yield pa.RecordBatch.from_arrays(
-            [pc.filter(paths, keep), pc.filter(lines, keep)], names=["file_path", "line"]
-        )
+        yield batch.filter(keep).drop_columns([batch.schema.names[1]])
         previous = (paths[n - 1].as_py(), starts[n - 1].as_py())
 
 

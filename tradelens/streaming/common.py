@@ -18,6 +18,9 @@ LINE_SCHEMA = StructType(
     ]
 )
 
+# Landed lines may say when their file was delivered.
+DATED_LINE_SCHEMA = StructType([*LINE_SCHEMA, StructField("delivered_at", TimestampType())])
+
 RECORD_SCHEMA = StructType(
     [
         StructField("record_id", LongType()),
