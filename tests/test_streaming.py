@@ -12,7 +12,7 @@ from tests.compare import same_rows
 from tradelens.operators import analyses
 from tradelens.plans.delivered_reports import delivered_fields
 from tradelens.streaming import delivered, feed
-from tradelens.streaming.common import DATED_LINE_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA
+from tradelens.streaming.common import DATED_LINE_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA, published_batches
 
 # Made-up delivered files: (file_id, [lines]); line 1 is dropped whatever it holds.
 WAVES = [
@@ -59,6 +59,21 @@ def test_running_reports_equal_batch_reports(spark, scratch_dir):
         assert same_rows(_rows(got.select(*expected.columns)), _rows(expected)) is None, kind
 
 
+def test_micro_batches_follow_the_bytes_landed_not_the_number_of_files(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    # Made-up lines of 12 delivered files, landed as 12 small Parquet files.
+    rows = [(fid, line, f"Brazil;{2000 + fid % 3};x;x;Export;1;x;x;{fid * line};k") for fid in range(12) for line in (1, 2, 3)]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    lines.repartitionByRange(12, "file_id").write.parquet(landing)
+    size = max(os.path.getsize(os.path.join(landing, f)) for f in os.listdir(landing))
+    expected = analyses.amount_range_by_country_year(delivered_fields(lines))
+    for limit, batches in ((1 << 30, range(1, 2)), (5 * size, range(2, 5))):
+        out, ckpt = (os.path.join(scratch_dir, f"{name}-{limit}") for name in ("out", "ckpt"))
+        delivered.run_delivered_report(spark, "amount_ranges", landing, out, ckpt, max_bytes_per_trigger=limit)
+        assert len(published_batches(spark, out)) in batches
+        assert same_rows(_rows(delivered.current_amount_ranges(spark, out).select(*expected.columns)), _rows(expected)) is None
+
+
 def test_ingest_is_exactly_once_across_restarts(spark, scratch_dir):
     landing, table, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "table", "ckpt"))
     _land_lines(spark, landing, 0, WAVES[0])

@@ -38,14 +38,18 @@ def landing_stream(
     schema: StructType,
     *,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """New Parquet files in ``landing_dir`` as a stream, oldest first.
 
+    A micro-batch may be limited by files or by bytes, not by both.
     Subfolders named ``key=value`` are discovered as partition columns.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(landing_dir).select(*schema.fieldNames())
 
 
