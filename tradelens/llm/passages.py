@@ -345,6 +345,10 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     end_word (from 0, end not included), and first_id, a document with a smaller
     doc_id that holds the passage. Null, empty and short texts have none; a
     passage that repeats only within its document is not reported.
+
+    Exact repeats are all found. A near repeat can be missed where three or more
+    documents share its centre shingle, as each window is compared with two
+    earlier ones at most.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     kind = docs.schema["doc_id"].dataType
