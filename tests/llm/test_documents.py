@@ -354,3 +354,21 @@ def test_near_repeats_are_found_behind_earlier_excerpts(spark):
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
     whole = {r["doc_id"] for r in found if r["first_id"] == r["doc_id"] - 1 and r["end_word"] - r["start_word"] >= 55}
     assert len({i for i in whole if i % 4 == 3}) >= 0.9 * n
+
+
+def test_one_changed_word_is_found_behind_many_excerpts(spark):
+    # Made up for the test: before and between two versions of each passage come documents with 40 of its words.
+    rows, changes = [], ("changed", "added", "left out")
+    for p in range(60):
+        passage, at = words(50_000 + p, 60), 8 + p % 44
+        edited = [*passage[:at], *(["new"] if p % 3 < 2 else []), *passage[at + (p % 3 != 1) :]]
+        excerpts = [passage[k : k + 40] for k in (0, 4, 8, 12, 16, 20)]
+        for k, part in enumerate((*excerpts, passage, *excerpts, edited)):
+            own = [words(100_000 + 40 * p + 2 * k + side, 60) for side in (0, 1)]
+            rows.append((14 * p + k, " ".join([*own[0], *part, *own[1]])))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    covered = {}
+    for r in found:
+        covered.setdefault(r["doc_id"], set()).update(range(r["start_word"], r["end_word"]))
+    missed = [(p, changes[p % 3]) for p in range(60) if len(covered.get(14 * p + 13, ())) < 50]
+    assert missed == []

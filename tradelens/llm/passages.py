@@ -17,7 +17,8 @@ shingle by shingle, which also tells where the passage begins and ends.
 
 The first window of a group may hold only part of what later ones share. So every
 stretch of 50 words around a centre that several documents have is also looked up
-as a whole, and no exact repeat depends on which document came first.
+as a whole, and no exact repeat depends on which document came first. Repeats with
+one changed word are looked up in the same way, by the words on both sides of it.
 """
 
 from __future__ import annotations
@@ -302,22 +303,27 @@ def _whole_stretches(stretch: int, schema: T.StructType):
     return hashed
 
 
-def _exact_repeats(docs: DataFrame, known: DataFrame, words: int) -> DataFrame:
-    """Exact repeats of ``words`` words or more that the ``known`` passages do not hold, in their columns.
-
-    Equal stretches have the same smallest shingle, so only windows whose centre
-    several documents have are looked at.
-    """
-    kind = docs.schema["doc_id"].dataType
+def _shared_windows(docs: DataFrame, words: int) -> DataFrame:
+    """Each document's compact windows, under one hash function, whose centre several documents have."""
     windows = cut_lineage(window_table(docs, words, 1).select("key", "doc_id", "centre", "reach"))
     # Materialized, so that the join can split the windows of a very common centre.
     several = cut_lineage(
         windows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
         .where("low != high").select("key")
     )
-    wanted = windows.join(several, "key", "left_semi").groupBy("doc_id").agg(
+    return windows.join(several, "key", "left_semi").groupBy("doc_id").agg(
         F.collect_list(F.struct("centre", "reach")).alias("windows")
     )
+
+
+def _exact_repeats(docs: DataFrame, known: DataFrame, words: int) -> DataFrame:
+    """Exact repeats of ``words`` words or more that the ``known`` passages do not hold, in their columns.
+
+    Equal stretches have the same smallest shingle, so only windows whose centre
+    several documents have are looked at.
+    """
+    kind = docs.schema["doc_id"].dataType
+    wanted = _shared_windows(docs, words)
     spans = known.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("spans"))
     schema = T.StructType([
         T.StructField("doc_id", kind), T.StructField("whole", T.LongType()),
@@ -338,6 +344,132 @@ def _exact_repeats(docs: DataFrame, known: DataFrame, words: int) -> DataFrame:
     ).select("doc_id", "start_word", "end_word", "first_id")
 
 
+class _Runs:
+    """Hashes of any runs of words of texts laid end to end, each from a few array lookups."""
+
+    def __init__(self, values: np.ndarray):
+        factor = np.uint64(0x9E3779B97F4A7C15)
+        self.power = np.cumprod(np.append(np.uint64(1), np.full(len(values), factor)))
+        self.inverse = np.cumprod(np.append(np.uint64(1), np.full(len(values), np.uint64(pow(int(factor), -1, 1 << 64)))))
+        self.total = np.append(np.uint64(0), np.cumsum(values * self.power[:-1]))
+
+    def __call__(self, begin: np.ndarray, length: int) -> np.ndarray:
+        return (self.total[begin + length] - self.total[begin]) * self.inverse[begin]
+
+
+def _half_runs(half: int, schema: T.StructType):
+    """Hash and place of the runs of ``half`` words in the given windows, and the words beside each."""
+    stretch = half - SHINGLE_WORDS + 1
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in shingles(batch.column(1), 1):
+                lists = batch.column(2).slice(part.row, len(part.words))
+                text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+                centre, reach = (lists.flatten().field(i).to_numpy() for i in range(2))
+                centre = centre & 0xFFFFFFFF
+                low = np.maximum(reach >> 32, centre - stretch + 1)
+                count = np.minimum(centre, (reach & 0xFFFFFFFF) - stretch + 1) - low + 1
+                at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+                text = np.repeat(text, count)
+                # Rows that share a doc_id get each other's windows; a shorter text does not have them all.
+                inside = at + half <= np.diff(part.first)[text]
+                at, text = at[inside], text[inside]
+                place, beside = at + part.first[text], np.append(part.hashes, np.uint64(0)).view(np.int64)
+                after = np.where(place + half < part.first[text + 1], beside[place + half], 0)
+                before = np.where(at > 0, beside[place - 1], 0)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(text + part.row)), pa.array(at.astype(np.int32)),
+                    pa.array(mix(_Runs(part.hashes)(place, half)).view(np.int64)),
+                    pa.array(before.astype(np.int32)), pa.array(after.astype(np.int32)),
+                ], names=schema.names)
+
+    return hashed
+
+
+def _around_changes(words: int, schema: T.StructType):
+    """Hashes of the words on both sides of each place where a shared run ends, with and without the word there."""
+    half, equal = words // 2, words - SHINGLE_WORDS
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in shingles(batch.column(1), 1):
+                lists = batch.column(2).slice(part.row, len(part.words))
+                text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+                at, ends, begins = (lists.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(3))
+                place, run = at + part.first[text], _Runs(part.hashes)
+                ranks = pc.rank(batch.column(0).slice(part.row, len(part.words)), tiebreaker="dense").to_numpy()
+                for left in range(SHINGLE_WORDS, equal - SHINGLE_WORDS + 1, SHINGLE_WORDS):
+                    right, found = equal - left, []
+                    for skipped in (0, 1):
+                        # The longer side is a part of the shared run; the change lies just beyond it.
+                        stop = place + half if left >= half else place - skipped
+                        begin, end = stop - left, stop + skipped + right
+                        inside = (begin >= part.first[text]) & (end <= part.first[text + 1]) & (ends if left >= half else begins)
+                        own, begin, stop = text[inside], begin[inside], stop[inside]
+                        key = mix(run(begin, left) + mix(run(stop + skipped, right) + np.uint64(left)))
+                        found.append((own, key, begin - part.first[own], end[inside] - part.first[own]))
+                    own, key, begin, end = (np.concatenate(column) for column in zip(*found, strict=True))
+                    rank = ranks[own]
+                    first, _ = first_of_group(key, rank)
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).take(pa.array(own + part.row)), pa.array(key.view(np.int64)),
+                        pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)),
+                        batch.column(0).take(pa.array(own[first] + part.row, mask=rank == rank[first])),
+                    ], names=schema.names)
+
+    return hashed
+
+
+def _changed_repeats(docs: DataFrame, known: DataFrame, words: int) -> DataFrame:
+    """Repeats with one word changed, added or left out that no ``known`` passage holds, in their columns.
+
+    On one side of the change half of the words are the same, and behind them the
+    documents differ. Only at such places are the words on both sides looked up
+    together. Whoever has the same ones repeats the passage, so the first document
+    is partner enough and no pairs are compared, however common a passage is.
+    """
+    kind = docs.schema["doc_id"].dataType
+    half = words // 2
+    schema = T.StructType([
+        T.StructField("doc_id", kind), T.StructField("at", T.IntegerType()), T.StructField("run", T.LongType()),
+        T.StructField("before", T.IntegerType()), T.StructField("after", T.IntegerType()),
+    ])
+    runs = cut_lineage(
+        docs.join(_shared_windows(docs, half), "doc_id").select("doc_id", "text", "windows")
+        .mapInArrow(_half_runs(half, schema), schema)
+    )
+    free_finished_steps(docs.sparkSession)
+    differing = runs.groupBy("run").agg(
+        (F.min("after") != F.max("after")).alias("ends"), (F.min("before") != F.max("before")).alias("begins")
+    ).where("ends or begins")
+    places = runs.join(cut_lineage(differing), "run").groupBy("doc_id").agg(
+        F.collect_list(F.struct("at", "ends", "begins")).alias("places")
+    )
+    schema = T.StructType([
+        T.StructField("doc_id", kind), T.StructField("key", T.LongType()),
+        T.StructField("start_word", T.IntegerType()), T.StructField("end_word", T.IntegerType()), T.StructField("near", kind),
+    ])
+    around = docs.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(_around_changes(words, schema), schema)
+    anywhere = F.when(F.col("near").isNotNull(), F.xxhash64("doc_id", "start_word")).otherwise(F.col("key"))
+    first = F.coalesce("near", F.first("doc_id").over(Window.partitionBy("key").orderBy("doc_id")))
+    repeats = around.withColumn("key", anywhere).withColumn("first_id", first).where("first_id != doc_id")
+    spans = known.select("doc_id", F.col("start_word").alias("from"), F.col("end_word").alias("to")).distinct()
+    held = F.expr("from <= start_word and to >= end_word")
+    open_ones = repeats.select("doc_id", "start_word", "end_word", "first_id").distinct().alias("r").join(
+        spans.alias("k"), (F.col("r.doc_id") == F.col("k.doc_id")) & held, "left_anti"
+    )
+    # Those that overlap make one passage.
+    order = Window.partitionBy("doc_id", "first_id").orderBy("start_word", "end_word")
+    reached = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce(F.col("start_word") > F.col("reached"), F.lit(True)).cast("int")
+    return open_ones.withColumn("reached", reached).withColumn("passage", F.sum(new).over(order)).groupBy(
+        "doc_id", "first_id", "passage"
+    ).agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word")).select(
+        "doc_id", "start_word", "end_word", "first_id"
+    )
+
+
 def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     """Passages of at least about ``words`` words of ``docs`` that an earlier document has too.
 
@@ -346,9 +478,9 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     doc_id that holds the passage. Null, empty and short texts have none; a
     passage that repeats only within its document is not reported.
 
-    Exact repeats are all found. A near repeat can be missed where three or more
-    documents share its centre shingle, as each window is compared with two
-    earlier ones at most.
+    Exact repeats are all found, and so are those with one word changed, added or
+    left out that has five words or more of the passage on either side. With a change
+    closer to an end, one can be missed where three or more documents share its centre shingle.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     kind = docs.schema["doc_id"].dataType
@@ -391,7 +523,9 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
 
     found = cut_lineage(both.mapInArrow(verify, result).distinct())
     free_finished_steps(docs.sparkSession)
-    return found.unionByName(_exact_repeats(docs, found, words))
+    found = cut_lineage(found.unionByName(_exact_repeats(docs, found, words)))
+    free_finished_steps(docs.sparkSession)
+    return found.unionByName(_changed_repeats(docs, found, words))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
