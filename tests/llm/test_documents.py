@@ -372,3 +372,15 @@ def test_one_changed_word_is_found_behind_many_excerpts(spark):
         covered.setdefault(r["doc_id"], set()).update(range(r["start_word"], r["end_word"]))
     missed = [(p, changes[p % 3]) for p in range(60) if len(covered.get(14 * p + 13, ())) < 50]
     assert missed == []
+
+
+def test_copies_that_known_passages_cover_are_not_looked_up_again(spark):
+    # Made up for the test: six copies of one text, and two texts that share 40 words of their own.
+    text, part = words(900, 300), words(901, 40)
+    rows = [(i, " ".join(text)) for i in range(6)]
+    rows += [(6 + i, " ".join([*words(902 + i, 60), *part, *words(904 + i, 60)])) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    known = spark.createDataFrame([(i, 0, 300) for i in range(1, 6)], "doc_id long, start_word int, end_word int")
+    news = lambda *run: np.logical_or(*passages._unknown_changes(*run, 50))
+    wanted = passages._shared_windows(docs, passages._known_spans(known), 25, news).collect()
+    assert {r["doc_id"] for r in wanted} == {6, 7}

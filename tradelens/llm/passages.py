@@ -23,12 +23,14 @@ one changed word are looked up in the same way, by the words on both sides of it
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -254,12 +256,124 @@ def _candidate_stretches(docs: DataFrame, words: int) -> DataFrame:
     )
 
 
-def _whole_stretches(stretch: int, schema: T.StructType):
-    """Hash and first shingle of the stretches of the given windows that no known passage holds.
+def _reached(spans: pa.ListArray, first: np.ndarray) -> np.ndarray:
+    """For each word of texts laid end to end, where the farthest known passage ends that begins there or before.
+
+    ``spans`` are the passages of each text, and ``first`` the texts' bounds in words.
+    """
+    reached, length = np.zeros(first[-1] + 1, np.int64), np.diff(first)
+    text = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
+    begin, end = (spans.flatten().field(i).to_numpy() for i in range(2))
+    # Rows that share a doc_id have each other's passages; a shorter text ends before some.
+    inside = begin < length[text]
+    text, begin, end = text[inside], begin[inside], end[inside]
+    np.maximum.at(reached, begin + first[text], np.minimum(end, length[text]) + first[text])
+    return np.maximum.accumulate(reached)
+
+
+def _window_places(windows: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and first word of every stretch in the given windows of each text."""
+    text = np.repeat(np.arange(len(windows)), windows.value_lengths().to_numpy())
+    low, high = (windows.flatten().field(i).to_numpy().astype(np.int64) for i in range(2))
+    return np.repeat(text, high - low + 1), _each(low, high)
+
+
+def _each(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All numbers from each ``low`` to its ``high``, one range after the other."""
+    count = high - low + 1
+    return np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _unknown_stretches(place: np.ndarray, begin: np.ndarray, end: np.ndarray, reached: np.ndarray, words: int) -> np.ndarray:
+    """Which stretches of ``words`` words from ``place`` on no known passage holds."""
+    return reached[place] < place + words
+
+
+def _unknown_changes(
+    place: np.ndarray, begin: np.ndarray, end: np.ndarray, reached: np.ndarray, words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For which runs of half of ``words`` from ``place`` on a change just behind, or just before, may be news.
+
+    That is where no known passage holds all the words that are looked up together
+    around the change. ``begin`` and ``end`` are the bounds of the run's text.
+    """
+    half, behind, before = words // 2, np.zeros(len(place), bool), np.zeros(len(place), bool)
+    for left, right in _sides(words):
+        if left >= half:
+            low, high = place + half - left, place + half + right
+            behind |= (low >= begin) & (high <= end) & (reached[np.maximum(low, 0)] < np.minimum(high + 1, end))
+        else:
+            low, high = place - left, place + right
+            before |= (low >= begin) & (high <= end) & (reached[np.maximum(low - 1, begin)] < high)
+    return behind, before
+
+
+def _sides(words: int) -> list[tuple[int, int]]:
+    """How many words before and behind a change are looked up together."""
+    equal = words - SHINGLE_WORDS
+    return [(left, equal - left) for left in range(SHINGLE_WORDS, equal - SHINGLE_WORDS + 1, SHINGLE_WORDS)]
+
+
+def _shared_windows(docs: DataFrame, spans: DataFrame, words: int, unknown: Callable[..., np.ndarray]) -> DataFrame:
+    """Each document's compact windows for ``words`` words whose centre may lead to a passage that is not known yet.
+
+    Such a centre is in several documents, and in one that is not the first of them
+    ``unknown`` holds for a stretch around it. Copies of a document whose known
+    passages (``spans``) cover them thus need not be looked at again. A window is given
+    by the first words of its first and last stretch.
+    """
+    schema = T.StructType([
+        T.StructField("key", T.LongType()), docs.schema["doc_id"], T.StructField("low", T.IntegerType()),
+        T.StructField("high", T.IntegerType()), T.StructField("open", T.BooleanType()),
+    ])
+    stretch = words - SHINGLE_WORDS + 1
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in shingles(batch.column(1)):
+                centre, left, right = compact_windows((part.hashes >> np.uint64(32)).astype(np.uint32), part.first, stretch)
+                if not len(centre):
+                    continue
+                text = np.searchsorted(part.first, centre, "right") - 1
+                low, high = np.maximum(left, centre - stretch + 1), np.minimum(centre, right - stretch + 1)
+                low, high = low - part.first[text], high - part.first[text]
+                first = np.append(0, np.cumsum(part.words))
+                own = np.repeat(text, high - low + 1)
+                reached = _reached(batch.column(2).slice(part.row, len(part.words)), first)
+                news = unknown(_each(low, high) + first[own], first[own], first[own + 1], reached)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(part.hashes[centre].view(np.int64)), batch.column(0).take(pa.array(text + part.row)),
+                    pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)),
+                    pa.array(np.logical_or.reduceat(news, np.cumsum(high - low + 1) - (high - low + 1))),
+                ], names=schema.names)
+
+    # Kept only until those that are wanted are written, as checkpoints of all windows would stay on disk.
+    windows = docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(marked, schema)
+    windows = windows.persist(StorageLevel.MEMORY_AND_DISK)
+    # Materialized, so that the join can split the windows of a very common centre.
+    several = cut_lineage(
+        windows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last"))
+        .where("last > first").select("key")
+    )
+    wanted = cut_lineage(
+        windows.join(several, "key", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("windows"))
+    )
+    windows.unpersist()
+    return wanted
+
+
+def _known_spans(known: DataFrame) -> DataFrame:
+    """The ``known`` passages of each document as one list."""
+    return known.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("spans"))
+
+
+def _whole_stretches(words: int, schema: T.StructType):
+    """Hash and first word of the stretches of the given windows that no known passage holds.
 
     Of equal stretches in texts that are hashed together only those of the first
     document go on to meet others, known or not; the rest have it as ``near``.
     """
+    stretch = words - SHINGLE_WORDS + 1
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -269,53 +383,27 @@ def _whole_stretches(stretch: int, schema: T.StructType):
                     step = min(width, stretch - width)
                     whole = mix(whole[: max(len(whole) - step, 0)] * np.uint64(0x9E3779B97F4A7C15) + whole[step:])
                     width += step
-                rows, starts, unknown = [], [], []
                 windows, spans = (batch.column(i).slice(part.row, len(part.words)) for i in (2, 3))
-                for t in range(len(part.words)):
-                    own, known = windows[t].values, spans[t].values
-                    centre, reach = (own.field(i).to_numpy() for i in range(2))
-                    centre = centre & 0xFFFFFFFF
-                    low = np.maximum(reach >> 32, centre - stretch + 1)
-                    count = np.minimum(centre, (reach & 0xFFFFFFFF) - stretch + 1) - low + 1
-                    at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    # Stretches inside a passage from word a to b start from a to b - 50.
-                    inside = np.zeros(part.first[t + 1] - part.first[t] + 1, np.int64)
-                    if known is not None and len(known):
-                        begin, end = (known.field(i).to_numpy() for i in range(2))
-                        end = np.maximum(end - stretch - SHINGLE_WORDS + 2, begin)
-                        np.add.at(inside, begin, 1)
-                        np.add.at(inside, end, -1)
-                    rows.append(np.full(len(at), part.row + t))
-                    starts.append(at + part.first[t])
-                    unknown.append(np.cumsum(inside)[at] == 0)
-                rows, starts, unknown = np.concatenate(rows), np.concatenate(starts), np.concatenate(unknown)
-                rank = pc.rank(batch.column(0).slice(part.row, len(part.words)), tiebreaker="dense").to_numpy()
-                rank = rank[rows - part.row]
-                first, place = first_of_group(whole[starts], rank)
+                text, at = _window_places(windows)
+                # Rows that share a doc_id get each other's windows; a shorter text does not have them all.
+                inside = at + words <= part.words[text]
+                text, at = text[inside], at[inside]
+                first = np.append(0, np.cumsum(part.words))
+                unknown = _unknown_stretches(at + first[text], first[text], first[text + 1], _reached(spans, first), words)
+                value = whole[at + part.first[text]]
+                rank = pc.rank(batch.column(0).slice(part.row, len(part.words)), tiebreaker="dense").to_numpy()[text]
+                first, place = first_of_group(value, rank)
                 kept = np.flatnonzero(unknown | (place == 0))
-                own, other = rows[kept], rows[first[kept]]
+                other = first[kept]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(own)), pa.array(whole[starts[kept]].view(np.int64)),
-                    pa.array((starts[kept] - part.first[own - part.row]).astype(np.int32)), pa.array(unknown[kept]),
-                    batch.column(0).take(pa.array(other, mask=rank[kept] == rank[first[kept]])),
+                    batch.column(0).take(pa.array(text[kept] + part.row)), pa.array(value[kept].view(np.int64)),
+                    pa.array(at[kept].astype(np.int32)), pa.array(unknown[kept]),
+                    batch.column(0).take(pa.array(text[other] + part.row, mask=rank[kept] == rank[other])),
                 ], names=schema.names)
 
     return hashed
 
 
-def _shared_windows(docs: DataFrame, words: int) -> DataFrame:
-    """Each document's compact windows, under one hash function, whose centre several documents have."""
-    windows = cut_lineage(window_table(docs, words, 1).select("key", "doc_id", "centre", "reach"))
-    # Materialized, so that the join can split the windows of a very common centre.
-    several = cut_lineage(
-        windows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        .where("low != high").select("key")
-    )
-    return windows.join(several, "key", "left_semi").groupBy("doc_id").agg(
-        F.collect_list(F.struct("centre", "reach")).alias("windows")
-    )
-
-
 def _exact_repeats(docs: DataFrame, known: DataFrame, words: int) -> DataFrame:
     """Exact repeats of ``words`` words or more that the ``known`` passages do not hold, in their columns.
 
@@ -323,15 +411,15 @@ def _exact_repeats(docs: DataFrame, known: DataFrame, words: int) -> DataFrame:
     several documents have are looked at.
     """
     kind = docs.schema["doc_id"].dataType
-    wanted = _shared_windows(docs, words)
-    spans = known.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("spans"))
+    spans = _known_spans(known)
+    wanted = _shared_windows(docs, spans, words, partial(_unknown_stretches, words=words))
     schema = T.StructType([
         T.StructField("doc_id", kind), T.StructField("whole", T.LongType()),
         T.StructField("at", T.IntegerType()), T.StructField("open", T.BooleanType()), T.StructField("near", kind),
     ])
     stretches = (
         docs.join(wanted.join(spans, "doc_id", "left"), "doc_id").select("doc_id", "text", "windows", "spans")
-        .mapInArrow(_whole_stretches(words - SHINGLE_WORDS + 1, schema), schema)
+        .mapInArrow(_whole_stretches(words, schema), schema)
     )
     anywhere = F.when(F.col("near").isNotNull(), F.xxhash64("doc_id", "at")).otherwise(F.col("whole"))
     first = F.coalesce("near", F.first("doc_id").over(Window.partitionBy("whole").orderBy("doc_id")))
@@ -357,50 +445,52 @@ class _Runs:
         return (self.total[begin + length] - self.total[begin]) * self.inverse[begin]
 
 
-def _half_runs(half: int, schema: T.StructType):
-    """Hash and place of the runs of ``half`` words in the given windows, and the words beside each."""
-    stretch = half - SHINGLE_WORDS + 1
+def _half_runs(words: int, schema: T.StructType):
+    """Hash and place of the runs of half of ``words`` in the given windows, and the words beside each.
+
+    Two more columns say where a change behind or before the run may be news.
+    """
+    half = words // 2
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in shingles(batch.column(1), 1):
-                lists = batch.column(2).slice(part.row, len(part.words))
-                text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-                centre, reach = (lists.flatten().field(i).to_numpy() for i in range(2))
-                centre = centre & 0xFFFFFFFF
-                low = np.maximum(reach >> 32, centre - stretch + 1)
-                count = np.minimum(centre, (reach & 0xFFFFFFFF) - stretch + 1) - low + 1
-                at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-                text = np.repeat(text, count)
+                windows, spans = (batch.column(i).slice(part.row, len(part.words)) for i in (2, 3))
+                text, at = _window_places(windows)
                 # Rows that share a doc_id get each other's windows; a shorter text does not have them all.
-                inside = at + half <= np.diff(part.first)[text]
+                inside = at + half <= part.words[text]
                 at, text = at[inside], text[inside]
                 place, beside = at + part.first[text], np.append(part.hashes, np.uint64(0)).view(np.int64)
                 after = np.where(place + half < part.first[text + 1], beside[place + half], 0)
                 before = np.where(at > 0, beside[place - 1], 0)
+                news = _unknown_changes(place, part.first[text], part.first[text + 1], _reached(spans, part.first), words)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(text + part.row)), pa.array(at.astype(np.int32)),
                     pa.array(mix(_Runs(part.hashes)(place, half)).view(np.int64)),
-                    pa.array(before.astype(np.int32)), pa.array(after.astype(np.int32)),
+                    pa.array(before.astype(np.int32)), pa.array(after.astype(np.int32)), *map(pa.array, news),
                 ], names=schema.names)
 
     return hashed
 
 
 def _around_changes(words: int, schema: T.StructType):
-    """Hashes of the words on both sides of each place where a shared run ends, with and without the word there."""
-    half, equal = words // 2, words - SHINGLE_WORDS
+    """Hashes of the words on both sides of each place where a shared run ends, with and without the word there.
+
+    Of equal ones in texts that are hashed together only those of the first document
+    go on to meet others if a known passage holds them.
+    """
+    half = words // 2
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in shingles(batch.column(1), 1):
-                lists = batch.column(2).slice(part.row, len(part.words))
-                text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+                lists, spans = (batch.column(i).slice(part.row, len(part.words)) for i in (2, 3))
+                text, reached = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), _reached(spans, part.first)
                 at, ends, begins = (lists.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(3))
                 place, run = at + part.first[text], _Runs(part.hashes)
                 ranks = pc.rank(batch.column(0).slice(part.row, len(part.words)), tiebreaker="dense").to_numpy()
-                for left in range(SHINGLE_WORDS, equal - SHINGLE_WORDS + 1, SHINGLE_WORDS):
-                    right, found = equal - left, []
+                for left, right in _sides(words):
+                    found = []
                     for skipped in (0, 1):
                         # The longer side is a part of the shared run; the change lies just beyond it.
                         stop = place + half if left >= half else place - skipped
@@ -408,14 +498,16 @@ def _around_changes(words: int, schema: T.StructType):
                         inside = (begin >= part.first[text]) & (end <= part.first[text + 1]) & (ends if left >= half else begins)
                         own, begin, stop = text[inside], begin[inside], stop[inside]
                         key = mix(run(begin, left) + mix(run(stop + skipped, right) + np.uint64(left)))
-                        found.append((own, key, begin - part.first[own], end[inside] - part.first[own]))
+                        found.append((own, key, begin, end[inside]))
                     own, key, begin, end = (np.concatenate(column) for column in zip(*found, strict=True))
-                    rank = ranks[own]
-                    first, _ = first_of_group(key, rank)
+                    rank, unknown = ranks[own], reached[begin] < end
+                    first, nth = first_of_group(key, rank)
+                    kept = np.flatnonzero(unknown | (nth == 0))
+                    other, start = first[kept], part.first[own[kept]]
                     yield pa.RecordBatch.from_arrays([
-                        batch.column(0).take(pa.array(own + part.row)), pa.array(key.view(np.int64)),
-                        pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)),
-                        batch.column(0).take(pa.array(own[first] + part.row, mask=rank == rank[first])),
+                        batch.column(0).take(pa.array(own[kept] + part.row)), pa.array(key[kept].view(np.int64)),
+                        pa.array((begin[kept] - start).astype(np.int32)), pa.array((end[kept] - start).astype(np.int32)),
+                        pa.array(unknown[kept]), batch.column(0).take(pa.array(own[other] + part.row, mask=rank[kept] == rank[other])),
                     ], names=schema.names)
 
     return hashed
@@ -434,36 +526,45 @@ def _changed_repeats(docs: DataFrame, known: DataFrame, words: int) -> DataFrame
     schema = T.StructType([
         T.StructField("doc_id", kind), T.StructField("at", T.IntegerType()), T.StructField("run", T.LongType()),
         T.StructField("before", T.IntegerType()), T.StructField("after", T.IntegerType()),
+        T.StructField("news_after", T.BooleanType()), T.StructField("news_before", T.BooleanType()),
     ])
-    runs = cut_lineage(
-        docs.join(_shared_windows(docs, half), "doc_id").select("doc_id", "text", "windows")
-        .mapInArrow(_half_runs(half, schema), schema)
-    )
+    spans = _known_spans(known)
+    wanted = _shared_windows(docs, spans, half, lambda *run: np.logical_or(*_unknown_changes(*run, words)))
     free_finished_steps(docs.sparkSession)
-    differing = runs.groupBy("run").agg(
-        (F.min("after") != F.max("after")).alias("ends"), (F.min("before") != F.max("before")).alias("begins")
-    ).where("ends or begins")
-    places = runs.join(cut_lineage(differing), "run").groupBy("doc_id").agg(
-        F.collect_list(F.struct("at", "ends", "begins")).alias("places")
+    runs = (
+        docs.join(wanted.join(spans, "doc_id", "left"), "doc_id").select("doc_id", "text", "windows", "spans")
+        .mapInArrow(_half_runs(words, schema), schema).persist(StorageLevel.MEMORY_AND_DISK)
     )
+
+    def differ(side: str) -> Column:
+        # Only a document behind the first one can have news.
+        news = F.max(F.when(F.col(f"news_{side}"), F.col("doc_id"))) > F.min("doc_id")
+        return (F.min(side) != F.max(side)) & F.coalesce(news, F.lit(False))
+
+    differing = runs.groupBy("run").agg(differ("after").alias("ends"), differ("before").alias("begins")).where("ends or begins")
+    places = cut_lineage(runs.join(cut_lineage(differing), "run").groupBy("doc_id").agg(
+        F.collect_list(F.struct("at", "ends", "begins")).alias("places")
+    ))
+    runs.unpersist()
+    del runs, differing
+    free_finished_steps(docs.sparkSession)
     schema = T.StructType([
         T.StructField("doc_id", kind), T.StructField("key", T.LongType()),
-        T.StructField("start_word", T.IntegerType()), T.StructField("end_word", T.IntegerType()), T.StructField("near", kind),
+        T.StructField("start_word", T.IntegerType()), T.StructField("end_word", T.IntegerType()),
+        T.StructField("open", T.BooleanType()), T.StructField("near", kind),
     ])
-    around = docs.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(_around_changes(words, schema), schema)
+    around = (
+        docs.join(places.join(spans, "doc_id", "left"), "doc_id").select("doc_id", "text", "places", "spans")
+        .mapInArrow(_around_changes(words, schema), schema)
+    )
     anywhere = F.when(F.col("near").isNotNull(), F.xxhash64("doc_id", "start_word")).otherwise(F.col("key"))
     first = F.coalesce("near", F.first("doc_id").over(Window.partitionBy("key").orderBy("doc_id")))
-    repeats = around.withColumn("key", anywhere).withColumn("first_id", first).where("first_id != doc_id")
-    spans = known.select("doc_id", F.col("start_word").alias("from"), F.col("end_word").alias("to")).distinct()
-    held = F.expr("from <= start_word and to >= end_word")
-    open_ones = repeats.select("doc_id", "start_word", "end_word", "first_id").distinct().alias("r").join(
-        spans.alias("k"), (F.col("r.doc_id") == F.col("k.doc_id")) & held, "left_anti"
-    )
+    repeats = around.withColumn("key", anywhere).withColumn("first_id", first).where("open and first_id != doc_id")
     # Those that overlap make one passage.
     order = Window.partitionBy("doc_id", "first_id").orderBy("start_word", "end_word")
     reached = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
     new = F.coalesce(F.col("start_word") > F.col("reached"), F.lit(True)).cast("int")
-    return open_ones.withColumn("reached", reached).withColumn("passage", F.sum(new).over(order)).groupBy(
+    return repeats.withColumn("reached", reached).withColumn("passage", F.sum(new).over(order)).groupBy(
         "doc_id", "first_id", "passage"
     ).agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word")).select(
         "doc_id", "start_word", "end_word", "first_id"
