@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 import corpus_pipeline
 from tradelens.llm import language, mixing, near_duplicates, packing, passages, sharding, spot_signatures
 from tradelens.llm.settings import tokenizer_file
+from tradelens.llm.shingles import shingles
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, size long"
@@ -384,3 +385,24 @@ def test_copies_that_known_passages_cover_are_not_looked_up_again(spark):
     news = lambda *run: np.logical_or(*passages._unknown_changes(*run, 50))
     wanted = passages._shared_windows(docs, passages._known_spans(known), 25, news).collect()
     assert {r["doc_id"] for r in wanted} == {6, 7}
+
+
+def test_windows_meet_known_passages_without_their_texts(spark):
+    # Made up for the test: texts that are null, blank or too short, and two that share a doc_id but not their length.
+    texts = [(0, " ".join(words(950, 200))), (1, " ".join(words(951, 90))), (1, " ".join(words(952, 40))), (2, None), (3, " \n"), (4, "one two")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(2)
+    known = [(0, 20, 120), (0, 130, 200), (1, 0, 60)]
+    spans = passages._known_spans(spark.createDataFrame(known, "doc_id long, start_word int, end_word int"))
+    marked = passages._marked_windows(docs, spans, 25, lambda *run: passages._unknown_stretches(*run, words=25))
+    expected = []
+    for doc_id, text in texts:
+        hashes = next(shingles(pa.array([text]))).hashes.tolist()
+        centres = [min(range(at, at + 21), key=lambda i: (hashes[i] >> 32, i)) for at in range(len(hashes) - 20)]
+        for centre in sorted(set(centres)):
+            inside = [at for at, c in enumerate(centres) if c == centre]
+            news = any(not any(d == doc_id and low <= at and at + 25 <= high for d, low, high in known) for at in inside)
+            expected.append((np.uint64(hashes[centre]).astype(np.int64).item(), doc_id, inside[0], inside[-1], news))
+    assert sorted(map(tuple, marked.collect())) == sorted(expected)
+    assert {row[4] for row in expected} == {True, False}
+    joined = marked._jdf.queryExecution().executedPlan().toString().partition("MapInArrow windows(")
+    assert "Join" in joined[0] and "text" in joined[2] and "text" not in joined[0]

@@ -314,42 +314,74 @@ def _sides(words: int) -> list[tuple[int, int]]:
     return [(left, equal - left) for left in range(SHINGLE_WORDS, equal - SHINGLE_WORDS + 1, SHINGLE_WORDS)]
 
 
-def _shared_windows(docs: DataFrame, spans: DataFrame, words: int, unknown: Callable[..., np.ndarray]) -> DataFrame:
-    """Each document's compact windows for ``words`` words whose centre may lead to a passage that is not known yet.
+def _document_windows(docs: DataFrame, words: int) -> DataFrame:
+    """Each text's compact windows for ``words`` words, without the text: doc_id, its number of words, and two lists.
 
-    Such a centre is in several documents, and in one that is not the first of them
-    ``unknown`` holds for a stretch around it. Copies of a document whose known
-    passages (``spans``) cover them thus need not be looked at again. A window is given
-    by the first words of its first and last stretch.
+    ``keys`` holds the centre shingles. A text's windows follow each other without a
+    gap, so ``highs``, the first words of their last stretches, say where all of them lie.
     """
     schema = T.StructType([
-        T.StructField("key", T.LongType()), docs.schema["doc_id"], T.StructField("low", T.IntegerType()),
-        T.StructField("high", T.IntegerType()), T.StructField("open", T.BooleanType()),
+        docs.schema["doc_id"], T.StructField("words", T.LongType()),
+        T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("highs", T.ArrayType(T.IntegerType())),
     ])
     stretch = words - SHINGLE_WORDS + 1
 
-    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in shingles(batch.column(1)):
-                centre, left, right = compact_windows((part.hashes >> np.uint64(32)).astype(np.uint32), part.first, stretch)
-                if not len(centre):
-                    continue
-                text = np.searchsorted(part.first, centre, "right") - 1
-                low, high = np.maximum(left, centre - stretch + 1), np.minimum(centre, right - stretch + 1)
-                low, high = low - part.first[text], high - part.first[text]
-                first = np.append(0, np.cumsum(part.words))
-                own = np.repeat(text, high - low + 1)
-                reached = _reached(batch.column(2).slice(part.row, len(part.words)), first)
-                news = unknown(_each(low, high) + first[own], first[own], first[own + 1], reached)
+                centre, _, right = compact_windows((part.hashes >> np.uint64(32)).astype(np.uint32), part.first, stretch)
+                text, count = np.unique(np.searchsorted(part.first, centre, "right") - 1, return_counts=True)
+                high = np.minimum(centre, right - stretch + 1) - np.repeat(part.first[text], count)
+                bounds = pa.array(np.append(0, np.cumsum(count)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(part.hashes[centre].view(np.int64)), batch.column(0).take(pa.array(text + part.row)),
-                    pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)),
-                    pa.array(np.logical_or.reduceat(news, np.cumsum(high - low + 1) - (high - low + 1))),
+                    batch.column(0).take(pa.array(text + part.row)), pa.array(part.words[text]),
+                    pa.ListArray.from_arrays(bounds, pa.array(part.hashes[centre].view(np.int64))),
+                    pa.ListArray.from_arrays(bounds, pa.array(high.astype(np.int32))),
                 ], names=schema.names)
 
+    return docs.select("doc_id", "text").mapInArrow(windows, schema)
+
+
+def _marked_windows(docs: DataFrame, spans: DataFrame, words: int, unknown: Callable[..., np.ndarray]) -> DataFrame:
+    """One row for each compact window: key, doc_id, the first words of its first and last stretch, and open.
+
+    ``open`` tells whether ``unknown`` holds for a stretch of the window. That follows from
+    the known passages (``spans``) and the text's length, so the texts need not meet them.
+    """
+    schema = T.StructType([
+        T.StructField("key", T.LongType()), docs.schema["doc_id"], T.StructField("low", T.IntegerType()),
+        T.StructField("high", T.IntegerType()), T.StructField("open", T.BooleanType()),
+    ])
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, highs = batch.column("keys"), batch.column("highs").flatten().to_numpy().astype(np.int64)
+            count, first = keys.value_lengths().to_numpy(), np.append(0, np.cumsum(batch.column("words").to_numpy()))
+            text, low = np.repeat(np.arange(len(keys)), count), np.append(0, highs[:-1] + 1)
+            low[np.cumsum(count) - count] = 0
+            own = np.repeat(text, highs - low + 1)
+            news = unknown(_each(low, highs) + first[own], first[own], first[own + 1], _reached(batch.column("spans"), first))
+            yield pa.RecordBatch.from_arrays([
+                keys.flatten(), batch.column("doc_id").take(pa.array(text)),
+                pa.array(low.astype(np.int32)), pa.array(highs.astype(np.int32)),
+                pa.array(np.logical_or.reduceat(news, np.cumsum(highs - low + 1) - (highs - low + 1))),
+            ], names=schema.names)
+
+    return _document_windows(docs, words).join(spans, "doc_id", "left").mapInArrow(marked, schema)
+
+
+def _shared_windows(docs: DataFrame, spans: DataFrame, words: int, unknown: Callable[..., np.ndarray]) -> DataFrame:
+    """Each document's compact windows for ``words`` words whose centre may lead to a passage that is not known yet.
+
+    Such a centre is in several documents, and in one that is not the first of them
+    ``unknown`` holds for a stretch around it. Copies of a document whose known
+    passages (``spans``) cover them thus need not be looked at again. A window is given
+    by the first words of its first and last stretch.
+    """
     # Kept only until those that are wanted are written, as checkpoints of all windows would stay on disk.
-    windows = docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(marked, schema)
-    windows = windows.persist(StorageLevel.MEMORY_AND_DISK)
+    windows = _marked_windows(docs, spans, words, unknown).persist(StorageLevel.MEMORY_AND_DISK)
     # Materialized, so that the join can split the windows of a very common centre.
     several = cut_lineage(
         windows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last"))
