@@ -59,6 +59,15 @@ def test_duplicates_need_equal_text_at_every_position(spark):
     assert got == [(2, 1), (9, 1)]
 
 
+def test_null_and_repeated_lines_never_make_a_copy(spark):
+    # Made-up deliveries: pairs of files with equal content that holds a null line, a null place, or one row twice.
+    now = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    bodies = [[(1, "h"), (2, None)], [(1, "h"), (None, "x")], [(1, "h"), (2, "x"), (2, "x")], [(1, "h"), (2, "y")]]
+    files = _files(spark, [(i, f"f{i}", "monthly", now, None) for i in range(8)])
+    lines = _lines(spark, [(2 * i + k, *row) for i, body in enumerate(bodies) for k in (0, 1) for row in body])
+    assert [tuple(r) for r in checks.duplicate_deliveries(files, lines).collect()] == [(7, 6)]
+
+
 def test_quarantine_reasons(spark):
     lines = _lines(spark, [
         (1, 1, ""), (1, 2, ""), (1, 3, " ;\t; ;;;;;;;"), (1, 4, "a;b"), (1, 5, "1;2;3;4;5;6;7;8;9;10;11"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import tables
-from tradelens.plans import delivered_reports, feed_reports, targets
+from tradelens.plans import delivered_reports, feed_reports, file_checks, targets
 
 
 def _plan(df) -> str:
@@ -34,6 +34,11 @@ def test_all_reports_scan_lines_once_and_shuffle_once(spark):
     assert "ReadSchema: struct<line_no:bigint,line:string>" in plan
 
 
+def test_copied_files_are_compared_in_one_scan(spark):
+    plan = _plan(file_checks.duplicate_file_deliveries(spark, tables("odd")))
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_targets_join_aggregated_feed(spark):
     plan = _plan(targets.target_reports(spark, tables("sf0.001")))
     assert "partial_count" in plan and "partial_sum" in plan

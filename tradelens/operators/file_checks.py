clean_trade_table: copied files are compared in one scan

Symptom: building the clean table read the delivered lines five times.
Evidence: two of the five scans only compared files that look like copies with their originals, one scan for either side of a join.
Fix: the lines of copies and originals are read together and counted where file, place and text agree. Null and repeated lines count as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1434 -> 1019 s, shuffle 2.65 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.62 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6155 -> 4119 s, shuffle 15.87 -> 15.86 GB, spill 0.00 -> 0.00 GB, read 19.51 -> 15.63 GB, longest task 39 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1236 -> 1020 s, shuffle 2.65 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.62 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -10,7 +10,7 @@ line by line against its original, so a reported copy is always exact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.numbers import is_number
@@ -78,16 +78,17 @@ def duplicate_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.col("file_id") != F.col("_first.file_id"))
         .select("file_id", F.col("_first.file_id").alias("original_file_id"), "n_lines")
     )
-    copy_lines = lines.join(candidates.select("file_id", "original_file_id"), "file_id")
-    wanted = candidates.select(F.col("original_file_id").alias("file_id")).distinct()
-    first_lines = lines.join(wanted, "file_id").select(
-        F.col("file_id").alias("original_file_id"), "line_no", F.col("line").alias("_original_line")
-    )
+    # The lines of copies and originals come from one scan and meet where place and text agree.
+    themselves = candidates.select(F.col("original_file_id").alias("file_id"), "original_file_id").distinct()
+    members = candidates.select("file_id", "original_file_id").union(themselves)
+    is_original = F.col("file_id") == F.col("original_file_id")
+    alike = Window.partitionBy("original_file_id", "line_no", "line")
     agreeing = (
-        copy_lines.join(first_lines, ["original_file_id", "line_no"])
-        .where(F.col("line") == F.col("_original_line"))
+        lines.dropna(subset=["line_no", "line"]).join(members, "file_id")
+        .withColumn("_originals", F.count(F.when(is_original, True)).over(alike))
+        .where(~is_original)
         .groupBy("file_id", "original_file_id")
-        .agg(F.count(F.lit(1)).alias("_equal"))
+        .agg(F.sum("_originals").alias("_equal"))
     )
     return (
         candidates.join(agreeing, ["file_id", "original_file_id"])
