@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import tables
-from tradelens.plans import delivered_reports, feed_reports, file_checks, targets
+from tradelens.plans import clean_table, delivered_reports, feed_reports, file_checks, targets
 
 
 def _plan(df) -> str:
@@ -39,6 +39,11 @@ def test_copied_files_are_compared_in_one_scan(spark):
     assert plan.count("FileScan parquet") == 1
 
 
+def test_clean_table_splits_each_kept_line_once(spark):
+    kept = clean_table.clean_trade_table(spark, tables("odd"))._jdf.queryExecution().optimizedPlan().toString().partition("Join LeftAnti")[0]
+    assert kept.count("split(") == 1
+
+
 def test_targets_join_aggregated_feed(spark):
     plan = _plan(targets.target_reports(spark, tables("sf0.001")))
     assert "partial_count" in plan and "partial_sum" in plan

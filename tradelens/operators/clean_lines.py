clean_trade_table: each kept line is split once

Symptom: the last stage of the clean table took most of the job's time (32 of 60 task seconds in its four longest stages, over 2.3 million lines).
Evidence: the optimized plan split the same line ten times, once for each field, as an aggregate doesn't share common parts of its results.
Fix: the split line is a column of its own, from which the ten fields and the names to respell are taken.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1434 -> 1019 s, shuffle 2.65 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.62 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6155 -> 4119 s, shuffle 15.87 -> 15.86 GB, spill 0.00 -> 0.00 GB, read 19.51 -> 15.63 GB, longest task 39 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1236 -> 1020 s, shuffle 2.65 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.62 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -22,14 +22,15 @@ MEASURES = ("price", "field_6", "amount")
 YEAR_TEXT = r"^([0-9]{4})(?:\.0)?\z"
 
 
-def _field(name: str) -> Column:
-    return fully_trimmed(F.get(F.split("line", SEPARATOR, -1), FIELDS.index(name)))
+def _field(name: str, parts: Column) -> Column:
+    return fully_trimmed(F.get(parts, FIELDS.index(name)))
 
 
 def record_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """(file_id, line, line_no) of the well-formed lines that repeat nothing delivered before them."""
     copies = cut_lineage(duplicate_deliveries(files, lines).select("file_id"))
-    is_header = (folded(_field("country")) == "country") & (folded(_field("year")) == "year")
+    parts = F.split("line", SEPARATOR, -1)
+    is_header = (folded(_field("country", parts)) == "country") & (folded(_field("year", parts)) == "year")
     return (
         classify_lines(lines).where(F.col("reason").isNull() & ~is_header)
         .join(copies, "file_id", "left_anti")
@@ -55,10 +56,11 @@ def respellings(fields: DataFrame) -> DataFrame:
 
 def clean_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One typed row for each remaining line: file_id, line_no and the ten fields, null where blank or invalid."""
-    kept = record_lines(files, lines)
-    fields = kept.select("file_id", "line_no", *[_field(name).alias(name) for name in FIELDS])
+    # A column of its own, so that a line is split once and not for each field.
+    kept = record_lines(files, lines).select("file_id", "line_no", F.split("line", SEPARATOR, -1).alias("parts"))
+    fields = kept.select("file_id", "line_no", *[_field(name, F.col("parts")).alias(name) for name in FIELDS])
     # Few spellings are to be replaced, so the lines are not shuffled by name.
-    changes = cut_lineage(respellings(kept.select(*[_field(name).alias(name) for name in NAMES])))
+    changes = cut_lineage(respellings(kept.select(*[_field(name, F.col("parts")).alias(name) for name in NAMES])))
     for name in NAMES:
         change = changes.where(F.col("field") == name).select(F.col("spelling").alias(name), F.col("chosen").alias(f"_{name}"))
         fields = fields.join(change, name, "left")
