@@ -140,6 +140,24 @@ def test_late_rows_follow_load_order_across_batches(spark, scratch_dir):
     assert counts == {t0.date(): 2, (t0 + 40 * day).date(): 1, (t0 + 5 * day).date(): 1, (t0 + 11 * day).date(): 1}
 
 
+def test_daily_counts_compute_load_times_once_per_batch(spark, scratch_dir, monkeypatch):
+    # Made-up feed rows: one comes twice, one has no time of report, and one has no load time and so is left out.
+    t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [_record(1, 1, t0, t0), _record(1, 1, t0, t0), _record(2, 1, None, t0), _record(3, 1, t0, None)]
+    landing, out, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "out", "ckpt"))
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(os.path.join(landing, "wave=0"))
+    read, write = {}, feed.write_parquet_once
+
+    def spy(df, path):
+        read[os.path.basename(os.path.dirname(path))] = df._jdf.queryExecution().withCachedData().collectLeaves().size()
+        return write(df, path)
+
+    monkeypatch.setattr(feed, "write_parquet_once", spy)
+    feed.run_daily_counts(spark, landing, out, ckpt)
+    assert read == {"counts": 1, "late": 1, "state": 1}
+    assert {r.day: r.n_rows for r in feed.daily_counts(spark, out).collect()} == {t0.date(): 2, None: 1}
+
+
 def test_dedup_stream_keeps_first_copy_only(spark, scratch_dir):
     t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
     landing, table, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "table", "ckpt"))

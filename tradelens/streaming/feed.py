streaming_daily_counts_late_rows: each micro-batch is read once

Symptom: counting 99,745 feed rows that arrive in three parts read 232,747 rows from the landed files.
Evidence: the greatest report time at each load time was computed anew in six places of a micro-batch's plans, and several of them read the landed files at the same time.
Fix: these times and the thresholds that follow from them are computed once per micro-batch and kept until it is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1199 -> 929 s, shuffle 1.44 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 12.44 -> 4.65 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 72 -> 50 MB; at 6 GB of input CPU 3808 -> 3499 s, shuffle 8.73 -> 8.04 GB, spill 0.00 -> 0.00 GB, read 64.62 -> 28.22 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 76 -> 72 MB; with hot keys, at 1 GB of input CPU 1334 -> 1107 s, shuffle 1.44 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 4.60 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 72 -> 50 MB.

@@ -85,16 +85,13 @@ def _earlier_in_batch(per_load: DataFrame) -> DataFrame:
     )
 
 
-def split_late_rows(batch: DataFrame, carried) -> tuple[DataFrame, DataFrame]:
-    """(rows with an ``is_late`` flag, the summary to carry forward).
+def load_thresholds(per_load: DataFrame, carried) -> DataFrame:
+    """Add ``_prior`` to each load time: the greatest reported_at among all rows loaded before it.
 
-    ``carried`` holds max_before_last, last_loaded_at and max_at_last from
-    earlier batches (None at the start). Within the batch, the greatest
-    reported_at strictly before each load time is a running maximum over the
-    batch's distinct load times.
+    ``per_load`` has the greatest reported_at at each load time of the batch as
+    ``_max_here``. ``carried`` holds max_before_last, last_loaded_at and
+    max_at_last from earlier batches (None at the start).
     """
-    per_load = batch.groupBy("loaded_at").agg(F.max("reported_at").alias("_max_here"))
-    prior_in_batch = _earlier_in_batch(per_load)
     if carried is None:
         prior_carried = F.lit(None).cast("timestamp")
     else:
@@ -103,19 +100,27 @@ def split_late_rows(batch: DataFrame, carried) -> tuple[DataFrame, DataFrame]:
         prior_carried = F.when(
             F.col("loaded_at") > F.lit(carried["last_loaded_at"]).cast("timestamp"), through_last
         ).otherwise(before_last)
-    thresholds = prior_in_batch.select(
+    return _earlier_in_batch(per_load).select(
         "loaded_at",
         "_max_here",
         "_prior_batch",
         F.greatest(F.col("_prior_batch"), prior_carried).alias("_prior"),
     )
-    flagged = batch.join(thresholds.select("loaded_at", "_prior"), "loaded_at").withColumn(
+
+
+def flag_late_rows(batch: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The rows of the batch with an ``is_late`` flag."""
+    return batch.join(thresholds.select("loaded_at", "_prior"), "loaded_at").withColumn(
         "is_late",
         F.coalesce(
             F.unix_micros("reported_at") < F.unix_micros("_prior") - F.lit(LATE_AFTER_DAYS * DAY_MICROS),
             F.lit(False),
         ),
     ).drop("_prior")
+
+
+def summary_to_carry(thresholds: DataFrame, carried) -> DataFrame:
+    """What the next batch needs to know of this one and all before it, in one row."""
     # The last load time's running maximum is everything strictly before it.
     summary = thresholds.agg(
         F.max("loaded_at").alias("last_loaded_at"),
@@ -137,7 +142,7 @@ def split_late_rows(batch: DataFrame, carried) -> tuple[DataFrame, DataFrame]:
         at_last = F.when(same_last, F.greatest(F.col("max_at_last"), F.lit(carried["max_at_last"]).cast("timestamp"))).otherwise(
             F.col("max_at_last")
         )
-    return flagged, summary.select(
+    return summary.select(
         before.alias("max_before_last"), "last_loaded_at", at_last.alias("max_at_last")
     )
 
@@ -156,9 +161,12 @@ def run_daily_counts(spark: SparkSession, landing_dir: str, output_dir: str, che
         session = batch.sparkSession
         carried = _carried(session, state_dir, batch_id)
         batch = batch.persist()
-        flagged, summary = split_late_rows(batch, carried)
-        flagged = flagged.persist()
+        per_load = batch.groupBy("loaded_at").agg(F.max("reported_at").alias("_max_here")).persist()
+        thresholds = load_thresholds(per_load, carried).persist()
+        flagged = flag_late_rows(batch, thresholds).persist()
         try:
+            # The thresholds use the load times in several places, each of which would read the batch.
+            per_load.count()
             on_time = flagged.where(~F.col("is_late"))
             counts = on_time.groupBy(utc_day(F.col("reported_at")).alias("day")).agg(
                 F.count(F.lit(1)).alias("n_rows")
@@ -168,10 +176,10 @@ def run_daily_counts(spark: SparkSession, landing_dir: str, output_dir: str, che
                 flagged.where(F.col("is_late")).drop("is_late"), os.path.join(late_dir, f"batch={batch_id}")
             )
             # The carried summary is written last: it marks the batch as done.
-            write_parquet_once(summary, os.path.join(state_dir, f"batch={batch_id}"))
+            write_parquet_once(summary_to_carry(thresholds, carried), os.path.join(state_dir, f"batch={batch_id}"))
         finally:
-            flagged.unpersist()
-            batch.unpersist()
+            for kept in (flagged, thresholds, per_load, batch):
+                kept.unpersist()
 
     writer = feed_stream(spark, landing_dir).writeStream.foreachBatch(process)
     run_until_caught_up(writer, checkpoint_dir)
