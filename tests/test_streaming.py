@@ -146,15 +146,23 @@ def test_daily_counts_compute_load_times_once_per_batch(spark, scratch_dir, monk
     rows = [_record(1, 1, t0, t0), _record(1, 1, t0, t0), _record(2, 1, None, t0), _record(3, 1, t0, None)]
     landing, out, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "out", "ckpt"))
     spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(os.path.join(landing, "wave=0"))
-    read, write = {}, feed.write_parquet_once
+    read, plans, write = {}, [], feed.write_parquet_once
 
     def spy(df, path):
         read[os.path.basename(os.path.dirname(path))] = df._jdf.queryExecution().withCachedData().collectLeaves().size()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
         return write(df, path)
 
     monkeypatch.setattr(feed, "write_parquet_once", spy)
-    feed.run_daily_counts(spark, landing, out, ckpt)
+    # The one threshold is below this limit, but not what a plan expects before it has been computed.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        feed.run_daily_counts(spark, landing, out, ckpt)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert read == {"counts": 1, "late": 1, "state": 1}
+    assert "BroadcastHashJoin [loaded_at" in plans[0] and "SortMergeJoin [loaded_at" not in plans[0]
     assert {r.day: r.n_rows for r in feed.daily_counts(spark, out).collect()} == {t0.date(): 2, None: 1}
 
 

streaming_daily_counts_late_rows: rows are only shuffled if load times are many

Symptom: counting 99,745 feed rows shuffled 12.9 MB, nearly all of it the rows themselves, in full width.
Evidence: the rows meet one threshold for each load time. The join was planned before the number of thresholds was known, so both sides were shuffled.
Fix: the thresholds are complete before the join is planned. Few are broadcast, under Spark's usual limit; many are joined as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1199 -> 929 s, shuffle 1.44 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 12.44 -> 4.65 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 72 -> 50 MB; at 6 GB of input CPU 3808 -> 3499 s, shuffle 8.73 -> 8.04 GB, spill 0.00 -> 0.00 GB, read 64.62 -> 28.22 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 76 -> 72 MB; with hot keys, at 1 GB of input CPU 1334 -> 1107 s, shuffle 1.44 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 4.60 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 72 -> 50 MB.

@@ -20,6 +20,7 @@ batch id, and a replayed batch keeps outputs already committed.
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -160,13 +161,20 @@ def run_daily_counts(spark: SparkSession, landing_dir: str, output_dir: str, che
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         carried = _carried(session, state_dir, batch_id)
-        batch = batch.persist()
-        per_load = batch.groupBy("loaded_at").agg(F.max("reported_at").alias("_max_here")).persist()
-        thresholds = load_thresholds(per_load, carried).persist()
-        flagged = flag_late_rows(batch, thresholds).persist()
-        try:
+        with ExitStack() as held:
+
+            def hold(rows: DataFrame) -> DataFrame:
+                held.callback(rows.persist().unpersist)
+                return rows
+
+            batch = hold(batch)
             # The thresholds use the load times in several places, each of which would read the batch.
+            per_load = hold(batch.groupBy("loaded_at").agg(F.max("reported_at").alias("_max_here")))
             per_load.count()
+            # Complete before they are joined, so that the batch is only shuffled if they are many.
+            thresholds = hold(load_thresholds(per_load, carried))
+            thresholds.count()
+            flagged = hold(flag_late_rows(batch, thresholds))
             on_time = flagged.where(~F.col("is_late"))
             counts = on_time.groupBy(utc_day(F.col("reported_at")).alias("day")).agg(
                 F.count(F.lit(1)).alias("n_rows")
@@ -177,9 +185,6 @@ def run_daily_counts(spark: SparkSession, landing_dir: str, output_dir: str, che
             )
             # The carried summary is written last: it marks the batch as done.
             write_parquet_once(summary_to_carry(thresholds, carried), os.path.join(state_dir, f"batch={batch_id}"))
-        finally:
-            for kept in (flagged, thresholds, per_load, batch):
-                kept.unpersist()
 
     writer = feed_stream(spark, landing_dir).writeStream.foreachBatch(process)
     run_until_caught_up(writer, checkpoint_dir)
